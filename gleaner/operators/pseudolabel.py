@@ -148,14 +148,16 @@ def pseudo_label(
     group_cols: Sequence[str] = (),
     on_conflict: str = "both",
     unlabeled_count: int | None = None,
+    persist_scores: bool = True,
 ) -> DataFrame:
     """Ground truth plus pseudo-labelled rows.
 
     ``rows`` holds ``label_col`` (1 / 0 / -1), the filled ``features`` and
     whatever of ``keep_cols`` and ``group_cols`` should be carried to the
     output. Returns ``keep_cols``, ``group_cols``, ``label``, ``alpha`` and
-    ``is_pseudolabel``. The unlabelled scores are persisted so that the
-    cut-offs and the votes see the same numbers.
+    ``is_pseudolabel``. The unlabelled scores are persisted (unless the
+    caller already persisted ``rows``) so that the cut-offs and the votes
+    read them once.
     """
     if on_conflict not in ("both", "drop"):
         raise ValueError("on_conflict must be 'both' or 'drop'")
@@ -177,7 +179,8 @@ def pseudo_label(
     )
     unlabeled = rows.where(lab == UNLABELED).select(*carry, *features)
     scored = with_scores(unlabeled, ensemble, features).drop(*[f for f in features if f not in carry])
-    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    if persist_scores:
+        scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
     voted = votes(
         scored, ensemble.k, low_pct, high_pct, voting, group_cols, largest_group=unlabeled_count
     )

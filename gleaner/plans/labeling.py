@@ -63,6 +63,7 @@ def label_rows(
     group_cols: Sequence[str] = (),
     batch_size: int | None = None,
     on_conflict: str = "both",
+    persist_scores: bool = True,
 ) -> LabelRun:
     """Check, fit and pseudo-label ``rows``.
 
@@ -103,6 +104,7 @@ def label_rows(
         group_cols=group_cols,
         on_conflict=on_conflict,
         unlabeled_count=unlabeled,
+        persist_scores=persist_scores,
     )
     return LabelRun(labelled, ensemble, positive, negative, unlabeled, low, high, warned)
 

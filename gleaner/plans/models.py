@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gleaner.functions.features import feature_value
 from gleaner.functions.labels import UNLABELED, int_label
+from gleaner.operators.em import fit_mixture_ensemble as fit_mixtures
 from gleaner.operators.mixture import (
     GaussianEnsemble,
     assign_member,
@@ -166,3 +167,43 @@ def pseudo_label_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, UNANIMOUS, 1.0, 1.0, group_cols=["segment"], extra=["segment"]
     )
     return out.select("point_id", "segment", "label", "alpha", "is_pseudolabel")
+
+
+# ------------------------------------------------------------------ mixtures by EM
+REPORT_SCHEMA = "member int, mean_log_likelihood double, iterations int"
+
+
+def fit_mixture_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-component full-covariance mixtures per member by EM (tolerance
+    1e-3 on the mean log-likelihood, at most 100 iterations)."""
+    rows = scoring_rows(_points(spark, data_dir), POINT_FEATURES)
+    _, reports = fit_mixtures(rows, POINT_FEATURES, "label", "point_id", k=5, n_components=2)
+    return spark.createDataFrame(
+        [(r.member, r.mean_log_likelihood, r.iterations) for r in reports], REPORT_SCHEMA
+    )
+
+
+def refit_warm_start(spark: SparkSession, data_dir: str, batches: int = 4, max_iter: int = 20) -> DataFrame:
+    """Refit the saved two-component ensemble on successive arrival batches.
+
+    The points are cut into ``batches`` consecutive ranges of ``batch_no``;
+    each range's fit starts from the parameters the previous range ended
+    with (the first from the saved ensemble). One row per range and member
+    with the iterations run and the mean log-likelihood reached.
+    """
+    pts = _points(spark, data_dir)
+    top = pts.agg(F.max("batch_no")).first()[0]
+    width = top // batches + 1
+    ensemble = load_ensemble(spark, data_dir, "double_full")
+    names = ensemble.feature_names
+    rows = scoring_rows(pts, names, ["batch_no"]).withColumn(
+        "refit_batch", (F.col("batch_no") / width).cast("int")
+    )
+    out = []
+    for b in range(batches):
+        part = rows.where(F.col("refit_batch") == b)
+        ensemble, reports = fit_mixtures(
+            part, names, "label", "point_id", k=ensemble.k, n_components=2, max_iter=max_iter, init=ensemble
+        )
+        out += [(b, r.member, r.iterations, r.mean_log_likelihood) for r in reports]
+    return spark.createDataFrame(out, "refit_batch int, member int, iterations int, mean_log_likelihood double")
