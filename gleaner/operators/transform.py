@@ -181,7 +181,9 @@ def min_max_scaled(name: str, lo: float | None, hi: float | None) -> Column:
     if hi == lo:
         return F.when(valid.isNotNull(), F.lit(0.0)).alias(name)
     scaled = (valid - F.lit(float(lo))) / F.lit(float(hi - lo))
-    return F.least(F.lit(1.0), F.greatest(F.lit(0.0), scaled)).alias(name)
+    # least/greatest skip nulls, so the clip applies only to valid values
+    clipped = F.least(F.lit(1.0), F.greatest(F.lit(0.0), scaled))
+    return F.when(valid.isNotNull(), clipped).alias(name)
 
 
 # ------------------------------------------------------------------ encoding

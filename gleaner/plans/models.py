@@ -207,3 +207,35 @@ def refit_warm_start(spark: SparkSession, data_dir: str, batches: int = 4, max_i
         )
         out += [(b, r.member, r.iterations, r.mean_log_likelihood) for r in reports]
     return spark.createDataFrame(out, "refit_batch int, member int, iterations int, mean_log_likelihood double")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names). NaN is
+# tested through its text form because DuckDB may skip NaN rows when an isnan
+# filter is pushed into a Parquet scan.
+
+_SHARD = "('0x' || substr(md5('42:shard:' || CAST(point_id AS VARCHAR)), 1, 8))::BIGINT % 5"
+_POINT_LABEL = "CASE WHEN label IN (0, 1) THEN label ELSE -1 END"
+
+SHARD_POOLED_SQL = f"""
+SELECT point_id, CAST({_SHARD} AS INTEGER) AS member, {_POINT_LABEL} AS label
+FROM points WHERE label IS NULL OR label <> 1
+"""
+
+SHARD_SHARED_NEGATIVES_SQL = f"""
+SELECT point_id, CAST({_SHARD} AS INTEGER) AS member, -1 AS label
+FROM points WHERE label IS NULL OR label NOT IN (0, 1)
+UNION ALL
+SELECT point_id, CAST(m AS INTEGER), 0 FROM points, range(5) AS t(m) WHERE label = 0
+"""
+
+FIT_GAUSSIAN_ENSEMBLE_SQL = (
+    "WITH s AS (" + SHARD_SHARED_NEGATIVES_SQL + "), x AS (SELECT s.member, "
+    + ", ".join(f"coalesce(CASE WHEN (CAST(p.{c} AS VARCHAR) = 'nan') THEN 0.0 ELSE p.{c} END, 0.0) AS {c}" for c in POINT_FEATURES)
+    + " FROM s JOIN points p USING (point_id)), "
+    "l AS (SELECT member, unnest([" + ", ".join(POINT_FEATURES) + "]) AS v, "
+    "unnest(range(1, 11)) AS i, [" + ", ".join(POINT_FEATURES) + "] AS row FROM x), "
+    "pairs AS (SELECT member, i, CAST(j AS INTEGER) AS j, v AS vi, row[j] AS vj FROM l, range(1, 11) AS t(j)) "
+    "SELECT CAST(member AS INTEGER) AS member, CAST(i AS INTEGER) AS i, j, avg(vi) AS mean_i, "
+    "covar_pop(vi, vj) + CASE WHEN i = j THEN 1e-6 ELSE 0 END AS cov_ij FROM pairs GROUP BY member, i, j"
+)

@@ -316,3 +316,146 @@ def check_label_column(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, passed in checks.label_column_checks(frame, col):
             out.append((table, name, passed))
     return spark.createDataFrame(out, "table_name string, check string, passed boolean")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names). NaN is
+# tested through its text form because DuckDB may skip NaN rows when an isnan
+# filter is pushed into a Parquet scan.
+
+
+def _h(purpose: str, ident: str) -> str:
+    """The seeded row hash in DuckDB: md5('42:purpose:id'), first 8 hex digits."""
+    return f"('0x' || substr(md5('42:{purpose}:' || CAST({ident} AS VARCHAR)), 1, 8))::BIGINT"
+
+
+_LABEL = "CASE WHEN label IN (0, 1) THEN label ELSE -1 END"
+
+FILTER_WHERE_SQL = """
+SELECT obs_id, count(*) AS copies FROM observations
+WHERE amount > 100 AND (channel = 'web' OR channel = 'app') AND item_count IS NOT NULL
+GROUP BY obs_id
+"""
+
+FILTER_LABELS_SQL = f"""
+WITH p AS (SELECT point_id, {_LABEL} AS label FROM points)
+SELECT 'keep_1' AS run, point_id, label FROM p WHERE label = 1
+UNION ALL SELECT 'exclude_1', point_id, label FROM p WHERE label <> 1
+UNION ALL SELECT 'keep_0_1', point_id, label FROM p WHERE label IN (0, 1)
+UNION ALL SELECT 'keep_all', point_id, label FROM p
+"""
+
+FILTER_SPLIT_COLUMN_SQL = """
+SELECT split, obs_id, count(*) AS copies FROM observations
+WHERE split IN ('TRAIN', 'VALIDATE', 'TEST') GROUP BY split, obs_id
+"""
+
+NORMALIZE_LABELS_SQL = """
+SELECT holdout_id, CASE WHEN outcome = '+ve' THEN 1 WHEN outcome = '-ve' THEN 0 ELSE -1 END AS label
+FROM holdout
+"""
+
+COERCE_TYPES_SQL = """
+SELECT obs_id, CAST(amount AS DOUBLE) AS amount, latency_ms, balance_delta,
+       CAST(item_count AS DOUBLE) AS item_count, CAST(retry_count AS DOUBLE) AS retry_count,
+       flagged, channel, country, count(*) AS copies
+FROM observations GROUP BY ALL
+"""
+
+FILL_NULLS_SQL = """
+SELECT obs_id,
+       coalesce(CAST(amount AS DOUBLE), 0.0) AS amount,
+       CASE WHEN latency_ms IS NULL OR (CAST(latency_ms AS VARCHAR) = 'nan') THEN 0.0 ELSE latency_ms END AS latency_ms,
+       CASE WHEN balance_delta IS NULL OR (CAST(balance_delta AS VARCHAR) = 'nan') THEN 0.0 ELSE balance_delta END AS balance_delta,
+       coalesce(item_count, 0) AS item_count, coalesce(flagged, false) AS flagged,
+       coalesce(channel, '__NULL_PLACEHOLDER__') AS channel, coalesce(country, '__NULL_PLACEHOLDER__') AS country,
+       coalesce(device, '__NULL_PLACEHOLDER__') AS device,
+       coalesce(event_timestamp, '__NULL_PLACEHOLDER__') AS event_timestamp,
+       count(*) AS copies
+FROM observations GROUP BY ALL
+"""
+
+NULL_MASK_SQL = """
+SELECT obs_id,
+       CASE WHEN latency_ms IS NULL OR (CAST(latency_ms AS VARCHAR) = 'nan') THEN 0.0 ELSE latency_ms END AS latency_ms_values,
+       latency_ms IS NULL OR (CAST(latency_ms AS VARCHAR) = 'nan') AS latency_ms_was_null,
+       coalesce(channel, '__NULL_PLACEHOLDER__') AS channel_values, channel IS NULL AS channel_was_null,
+       count(*) AS copies
+FROM observations GROUP BY ALL
+"""
+
+FORMAT_TIMESTAMPS_SQL = """
+SELECT point_id, strftime(measured_at, '%Y-%m-%d %H:%M:%S') AS measured_text,
+       strftime(ingested_at, '%Y-%m-%d %H:%M:%S') AS ingested_text
+FROM points
+"""
+
+MIN_MAX_SCALE_SQL = "WITH b AS (SELECT " + ", ".join(
+    f"min({c}) FILTER (WHERE NOT (CAST({c} AS VARCHAR) = 'nan')) AS lo_{c}, max({c}) FILTER (WHERE NOT (CAST({c} AS VARCHAR) = 'nan')) AS hi_{c}"
+    for c in POINT_FEATURES
+) + " FROM points)\nSELECT point_id, " + ", ".join(
+    f"CASE WHEN {c} IS NULL OR (CAST({c} AS VARCHAR) = 'nan') THEN NULL WHEN hi_{c} = lo_{c} THEN 0.0 "
+    f"ELSE least(1.0, greatest(0.0, ({c} - lo_{c}) / (hi_{c} - lo_{c}))) END AS {c}"
+    for c in POINT_FEATURES
+) + ", label FROM points, b"
+
+SCAN_QUERY_SQL = (
+    "SELECT point_id, " + ", ".join(POINT_FEATURES) + ", label FROM points "
+    "WHERE segment = 'retail' AND batch_no < 2000"
+)
+
+EXTERNAL_TEST_SET_SQL = (
+    "SELECT holdout_id, " + ", ".join(POINT_FEATURES)
+    + ", CASE WHEN outcome = '+ve' THEN 1 ELSE 0 END AS label FROM holdout WHERE outcome IN ('+ve', '-ve')"
+)
+
+LIMIT_ROWS_SQL = "SELECT point_id, label FROM points ORDER BY point_id LIMIT 1000"
+
+ASSIGN_BATCHES_SQL = """
+WITH r AS (SELECT point_id, (row_number() OVER (ORDER BY point_id) - 1) // 10000 AS batch_id FROM points),
+     full_batches AS (SELECT count(*) // 10000 AS f FROM points)
+SELECT 'keep' AS run, point_id, batch_id FROM r
+UNION ALL SELECT 'drop', point_id, batch_id FROM r, full_batches WHERE batch_id < f
+"""
+
+SHUFFLE_ROWS_SQL = f"""
+SELECT point_id, row_number() OVER (ORDER BY {_h('shuffle', 'point_id')}, point_id) AS position FROM points
+"""
+
+SPLIT_PNU_SQL = f"""
+WITH p AS (SELECT point_id, {_LABEL} AS label, {_h('split', 'point_id')} AS h FROM points),
+     k AS (SELECT CAST(floor(0.2 * count(*)) AS BIGINT) AS k FROM p WHERE label IN (0, 1)),
+     r AS (SELECT point_id, row_number() OVER (ORDER BY h, point_id) AS rn FROM p WHERE label IN (0, 1))
+SELECT p.point_id, p.label, coalesce(r.rn <= k.k, false) AS is_test
+FROM p LEFT JOIN r USING (point_id), k
+"""
+
+SPLIT_PU_SQL = f"""
+WITH p AS (SELECT point_id, {_LABEL} AS label, {_h('split', 'point_id')} AS h FROM points),
+     k AS (SELECT CAST(floor(0.3 * count(*)) AS BIGINT) AS k FROM p WHERE label = 1),
+     r AS (SELECT point_id, row_number() OVER (ORDER BY h, point_id) AS rn FROM p WHERE label = 1)
+SELECT p.point_id, p.label, coalesce(r.rn <= k.k, false) OR p.label = 0 AS is_test
+FROM p LEFT JOIN r USING (point_id), k
+"""
+
+SPLIT_RANDOM_SQL = f"""
+WITH r AS (SELECT point_id, row_number() OVER (ORDER BY {_h('random_split', 'point_id')}, point_id) AS rn FROM points),
+     k AS (SELECT CAST(ceil(0.2 * count(*)) AS BIGINT) AS k FROM points)
+SELECT point_id, rn <= k.k AS is_test FROM r, k
+"""
+
+MASK_LABELS_SQL = f"""
+WITH p AS (SELECT point_id, label FROM points WHERE label IS NOT NULL),
+     k AS (SELECT least(count(*), CAST(floor(0.98 * count(*)) AS BIGINT) + 1) AS k FROM p),
+     r AS (SELECT point_id, label, row_number() OVER (ORDER BY {_h('mask', 'point_id')}, point_id) AS rn FROM p)
+SELECT point_id, CASE WHEN rn <= k.k THEN -1 ELSE label END AS label, rn <= k.k AS masked FROM r, k
+"""
+
+CHECK_TRAINING_TABLE_SQL = """
+WITH c AS (SELECT count(*) AS n, count(*) FILTER (WHERE label IN (0, 1)) AS labelled FROM points)
+SELECT 'not_empty' AS "check", 'error' AS severity, n > 0 AS passed FROM c
+UNION ALL SELECT 'enough_rows', 'error', n >= 5 FROM c
+UNION ALL SELECT 'has_labels', 'error', labelled > 0 FROM c
+UNION ALL SELECT 'batch_size', 'error', n >= 1 FROM c
+UNION ALL SELECT 'size', 'warning', n >= 1000 FROM c
+"""

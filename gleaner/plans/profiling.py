@@ -258,3 +258,102 @@ def profile_json(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(kind == "bigint", F.lit("integer")).otherwise(kind).alias("value_type"),
         F.expr("variant_get(v, '$.n', 'bigint')").alias("n"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states what several of the queries above return; the tests compare them.
+# NaN is tested through its text form because DuckDB may skip NaN rows when an
+# isnan filter is pushed into a Parquet scan.
+
+
+def _union_per_column(template: str, columns: list[str]) -> str:
+    return "\nUNION ALL\n".join(template.format(c=c) for c in columns)
+
+
+_CLEAN = "(SELECT CAST({c} AS DOUBLE) AS v FROM observations WHERE {c} IS NOT NULL AND NOT (CAST(CAST({c} AS DOUBLE) AS VARCHAR) = 'nan'))"
+
+COUNT_ROWS_SQL = """
+SELECT 'all' AS predicate, count(*) AS n FROM observations
+UNION ALL
+SELECT 'flagged_positive', count(*) FROM observations WHERE flagged AND amount > 0
+"""
+
+LABEL_COUNTS_SQL = """
+SELECT count(*) FILTER (WHERE label = 1) AS positive,
+       count(*) FILTER (WHERE label = 0) AS negative,
+       count(*) FILTER (WHERE label IS NULL OR label NOT IN (0, 1)) AS unlabeled
+FROM points
+"""
+
+RAW_LABEL_COUNTS_SQL = """
+SELECT s AS raw_label, (SELECT count(*) FROM observations WHERE label = s) AS n
+FROM (VALUES ('anomalous'), ('normal'), ('unknown')) AS t(s)
+UNION ALL
+SELECT NULL, count(*) FROM observations
+WHERE label IS NULL OR label NOT IN ('anomalous', 'normal', 'unknown')
+"""
+
+LABEL_THRESHOLDS_SQL = """
+WITH c AS (SELECT count(*) FILTER (WHERE label = 1) AS p, count(*) FILTER (WHERE label = 0) AS n FROM points)
+SELECT 100.0 * p / nullif(p + n, 0) AS positive_threshold,
+       100.0 - 100.0 * p / nullif(p + n, 0) AS negative_threshold
+FROM c
+"""
+
+NUMERIC_PROFILE_SQL = _union_per_column(
+    "SELECT '{c}' AS column_name, count(v) AS n, avg(v) AS mean, var_samp(v) AS variance, "
+    "min(v) AS min, max(v) AS max, max(v) - min(v) AS range FROM " + _CLEAN,
+    NUMERIC_COLUMNS,
+)
+
+QUANTILE_PROFILE_SQL = _union_per_column(
+    "SELECT '{c}' AS column_name, unnest([0.0, 0.25, 0.5, 0.75, 1.0]) AS fraction, "
+    "unnest(quantile_cont(v, [0.0, 0.25, 0.5, 0.75, 1.0])) AS value FROM " + _CLEAN,
+    NUMERIC_COLUMNS,
+)
+
+LOG_PROFILE_SQL = _union_per_column(
+    "SELECT '{c}' AS column_name, s AS shift, count(v) AS n, avg(ln(v + s)) AS log_mean, "
+    "var_samp(ln(v + s)) AS log_variance FROM (SELECT v, 0.0001 - least(0, min(v) OVER ()) AS s FROM "
+    + _CLEAN + ") GROUP BY s",
+    NUMERIC_COLUMNS,
+)
+
+DISTINCT_COUNTS_SQL = _union_per_column(
+    "SELECT '{c}' AS column_name, count(DISTINCT {c}) AS n_distinct FROM observations",
+    ["obs_id", "account_id", "event_timestamp", "loaded_at", "channel", "country", "device", "amount",
+     "latency_ms", "balance_delta", "item_count", "retry_count", "flagged", "schema_version", "origin",
+     "tags", "note", "split", "label"],
+)
+
+TOP_K_VOCABULARY_SQL = """
+WITH v AS (
+""" + _union_per_column(
+    "SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value FROM observations WHERE {c} IS NOT NULL",
+    DISCRETE_COLUMNS,
+) + """
+), c AS (SELECT column_name, value, count(*) AS n FROM v GROUP BY ALL)
+SELECT column_name, CAST(row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS INTEGER) AS rank,
+       value, n
+FROM c QUALIFY rank <= 5000
+"""
+
+COLUMN_MODE_SQL = (
+    "SELECT column_name, value AS mode, n FROM (" + TOP_K_VOCABULARY_SQL + ") WHERE rank = 1"
+)
+
+NORMALIZATION_STATS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, 'minmax' AS mode, min(v) AS a, max(v) AS b FROM "
+    f"(SELECT {c} AS v FROM points WHERE {c} IS NOT NULL AND NOT (CAST({c} AS VARCHAR) = 'nan'))\n"
+    f"UNION ALL SELECT '{c}', 'standard', avg(v), var_samp(v) FROM "
+    f"(SELECT {c} AS v FROM points WHERE {c} IS NOT NULL AND NOT (CAST({c} AS VARCHAR) = 'nan'))"
+    for c in POINT_FEATURES
+)
+
+DROP_UNINFORMATIVE_COLUMNS_SQL = _union_per_column(
+    "SELECT '{c}' AS column_name, count(DISTINCT {c}) AS n_distinct, count(*) AS n_rows, "
+    "count(DISTINCT {c}) IN (0, 1) OR count(DISTINCT {c}) = count(*) AS dropped FROM observations",
+    ["account_id", "event_timestamp", "loaded_at", "channel", "country", "device", "amount", "latency_ms",
+     "balance_delta", "item_count", "retry_count", "flagged", "schema_version", "note", "split"],
+)
