@@ -332,3 +332,38 @@ def long_parameters(ensemble: GaussianEnsemble) -> list[tuple]:
             for j in range(d):
                 out.append((m, i + 1, j + 1, float(comp.mean[i]), float(comp.cov[i, j])))
     return out
+
+
+# ------------------------------------------------------------ per-group models
+PARAM_COLUMNS = ("_consts", "_means", "_inverses")
+
+
+def member_parameters(ensemble: GaussianEnsemble) -> tuple[list[float], list[list[float]], list[list[float]]]:
+    """Per member of a one-component ensemble: the log-density constant, the
+    mean and the inverse Cholesky factor (row-major), for joining as data."""
+    consts, means, inverses = [], [], []
+    for prepared in ensemble._prepared():
+        if len(prepared) != 1:
+            raise ValueError("parameters as data support one-component members")
+        const, mean, inv = prepared[0]
+        consts.append(float(const))
+        means.append([float(v) for v in mean])
+        inverses.append([float(v) for v in inv.reshape(-1)])
+    return consts, means, inverses
+
+
+def joined_score_columns(features: Sequence[str], k: int) -> list[Column]:
+    """K log-densities from parameters held in columns ``_consts``,
+    ``_means`` and ``_inverses`` (see ``member_parameters``), evaluated with
+    SQL higher-order functions, so every row can carry its own model."""
+    d = len(features)
+    x = "array(" + ", ".join(f"CAST(`{f}` AS DOUBLE)" for f in features) + ")"
+    out = []
+    for m in range(k):
+        inner = (
+            f"aggregate(sequence(0, i), CAST(0 AS DOUBLE), (a, j) -> a + "
+            f"element_at(_inverses[{m}], i * {d} + j + 1) * (element_at({x}, j + 1) - element_at(_means[{m}], j + 1)))"
+        )
+        quad = f"aggregate(sequence(0, {d - 1}), CAST(0 AS DOUBLE), (acc, i) -> acc + pow({inner}, 2))"
+        out.append(F.expr(f"_consts[{m}] - 0.5 * {quad}"))
+    return out

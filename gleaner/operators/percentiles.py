@@ -93,7 +93,23 @@ def _by_aggregate(df, value_cols, fractions, group_cols) -> DataFrame:
     return out.where(F.col("n") > 0)
 
 
-def _by_ranges(df, value_cols, fractions, group_cols) -> DataFrame:
+def percentiles_per_group(
+    df: DataFrame,
+    value_cols: Sequence[str],
+    group_fractions: dict[tuple, Sequence[float]],
+    group_cols: Sequence[str],
+) -> DataFrame:
+    """Exact percentiles where each group has its own fractions (keyed by the
+    tuple of group values; all groups need the same number of fractions).
+    Always the range-partitioned route, since the fractions are data."""
+    sizes = {len(v) for v in group_fractions.values()}
+    if len(sizes) > 1:
+        raise ValueError("every group needs the same number of fractions")
+    width = sizes.pop() if sizes else 0
+    return _by_ranges(df, value_cols, [0.0] * width, list(group_cols), group_fractions)
+
+
+def _by_ranges(df, value_cols, fractions, group_cols, group_fractions=None) -> DataFrame:
     spark = df.sparkSession
     long = _long(df, group_cols, value_cols)
     keys = [*group_cols, "key"]
@@ -121,7 +137,10 @@ def _by_ranges(df, value_cols, fractions, group_cols) -> DataFrame:
             for pid, c in items:
                 starts.append((pid, acc, c))
                 acc += c
-            for fi, f in enumerate(fractions):
+            own = fractions if group_fractions is None else group_fractions.get(key[:-1])
+            if own is None:
+                continue
+            for fi, f in enumerate(own):
                 pos = (n - 1) * f
                 lo = int(math.floor(pos))
                 hi = min(lo + 1, n - 1)

@@ -117,6 +117,17 @@ def votes(
     broadcasts when it is small enough.
     """
     cuts = score_cutoffs(unlabeled_scored, k, low_pct, high_pct, group_cols, largest_group)
+    return votes_from_cuts(unlabeled_scored, cuts, k, voting, group_cols)
+
+
+def votes_from_cuts(
+    unlabeled_scored: DataFrame,
+    cuts: DataFrame,
+    k: int,
+    voting: str = UNANIMOUS,
+    group_cols: Sequence[str] = (),
+) -> DataFrame:
+    """Votes against cut-offs given as (group_cols, member, low_cut, high_cut)."""
     if not group_cols:
         rows = {r["member"]: r for r in cuts.collect()}
         if not rows:
@@ -184,20 +195,24 @@ def pseudo_label(
     voted = votes(
         scored, ensemble.k, low_pct, high_pct, voting, group_cols, largest_group=unlabeled_count
     )
+    return emit_labels(truth, voted, carry, alpha, alpha_negative, on_conflict)
+
+
+def emit_labels(
+    truth: DataFrame,
+    voted: DataFrame,
+    carry: Sequence[str],
+    alpha: float,
+    alpha_negative: float,
+    on_conflict: str = "both",
+) -> DataFrame:
+    """Ground-truth rows plus one row per won vote (two for a row winning both)."""
     win_low, win_high = F.col("win_low"), F.col("win_high")
     if on_conflict == "drop":
         win_low, win_high = win_low & ~win_high, win_high & ~win_low
-    pos = F.struct(
-        F.lit(POSITIVE).alias("label"),
-        F.lit(float(alpha)).alias("alpha"),
-    )
-    neg = F.struct(
-        F.lit(NEGATIVE).alias("label"),
-        F.lit(float(alpha_negative)).alias("alpha"),
-    )
-    emitted = F.filter(
-        F.array(F.when(win_low, pos), F.when(win_high, neg)), lambda e: e.isNotNull()
-    )
+    pos = F.struct(F.lit(POSITIVE).alias("label"), F.lit(float(alpha)).alias("alpha"))
+    neg = F.struct(F.lit(NEGATIVE).alias("label"), F.lit(float(alpha_negative)).alias("alpha"))
+    emitted = F.filter(F.array(F.when(win_low, pos), F.when(win_high, neg)), lambda e: e.isNotNull())
     pseudo = voted.select(*carry, F.inline(emitted)).select(
         *carry,
         F.col("label").cast("int").alias("label"),

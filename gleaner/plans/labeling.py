@@ -25,7 +25,10 @@ from gleaner.operators.mixture import (
     gaussians_from_stats,
     shard_moments,
 )
-from gleaner.operators.pseudolabel import UNANIMOUS, pseudo_label
+from gleaner.operators.checks import TrainingTableError
+from gleaner.operators.mixture import joined_score_columns, member_parameters
+from gleaner.operators.percentiles import percentiles_per_group
+from gleaner.operators.pseudolabel import UNANIMOUS, emit_labels, pseudo_label, score_names, votes_from_cuts
 from gleaner.session import run_dir, save_table
 
 POINT_FEATURES = [f"f{i:02d}" for i in range(1, 11)]
@@ -109,6 +112,76 @@ def label_rows(
     return LabelRun(labelled, ensemble, positive, negative, unlabeled, low, high, warned)
 
 
+def label_rows_per_group(
+    rows: DataFrame,
+    *,
+    group_col: str,
+    hash_id: Column,
+    keep_cols: Sequence[str],
+    features: Sequence[str],
+    label_col: str = "label",
+    k: int = 5,
+    reg_covar: float = 1e-6,
+    shared_negatives: bool = True,
+    seed: int = 42,
+) -> tuple[DataFrame, dict]:
+    """``label_rows`` run independently within each value of ``group_col``:
+    each group gets its own checks, thresholds, ensemble and cut-offs, as if
+    it were the only data.
+
+    All groups share the same few jobs: one grouped moments aggregate, a join
+    of every row to its group's parameters (a table of K means and inverse
+    Cholesky factors per group, broadcast when small), and per-group exact
+    cut-offs by ranks. Returns the labelled rows and the groups that could
+    not be labelled, with the reason.
+    """
+    lab = F.col(label_col)
+    member = assign_member(lab, hash_id, k, shared_negatives, seed)
+    carry = list(dict.fromkeys([group_col, *keep_cols]))
+    staged = rows.select(*carry, lab.alias("label"), *[F.col(f) for f in features], member.alias("_member"))
+    stats = shard_moments(staged, features, [group_col, "label", "_member"])
+    per_group: dict = {}
+    for s in stats:
+        per_group.setdefault(s[group_col], []).append(s)
+    params, fractions, failed = [], {}, {}
+    for g, st in per_group.items():
+        pos = sum(s["n"] for s in st if s["label"] == POSITIVE)
+        neg = sum(s["n"] for s in st if s["label"] == NEGATIVE)
+        unl = sum(s["n"] for s in st if s["label"] == UNLABELED)
+        try:
+            enforce(training_table_checks(pos + neg + unl, pos, neg, k))
+            low, high = thresholds_from_counts(pos, neg)
+            ens = gaussians_from_stats(st, features, k, reg_covar, "label", "_member")
+        except (TrainingTableError, ValueError) as exc:
+            failed[g] = str(exc)
+            continue
+        consts, means, inverses = member_parameters(ens)
+        params.append((g, consts, means, inverses))
+        fractions[(g,)] = [low / 100.0, high / 100.0]
+    group_type = rows.schema[group_col].dataType.simpleString()
+    table = rows.sparkSession.createDataFrame(
+        params,
+        f"`{group_col}` {group_type}, _consts array<double>, _means array<array<double>>, _inverses array<array<double>>",
+    )
+    labelled_groups = table.select(group_col)
+    truth = staged.where(F.col("label").isin(POSITIVE, NEGATIVE)).join(F.broadcast(labelled_groups), group_col)
+    truth = truth.select(
+        *carry, F.col("label").cast("int").alias("label"), F.lit(1.0).alias("alpha"), F.lit(0).cast("bigint").alias("is_pseudolabel")
+    )
+    unlabeled = staged.where(F.col("label") == UNLABELED).join(F.broadcast(table), group_col)
+    scores = joined_score_columns(features, k)
+    scored = unlabeled.select(*carry, *[c.alias(n) for c, n in zip(scores, score_names(k))])
+    long = percentiles_per_group(scored, score_names(k), fractions, [group_col])
+    cuts = long.select(
+        group_col,
+        F.substring_index(F.col("key"), "_", -1).cast("int").alias("member"),
+        F.col("values")[0].alias("low_cut"),
+        F.col("values")[1].alias("high_cut"),
+    )
+    voted = votes_from_cuts(scored, cuts, k, UNANIMOUS, [group_col])
+    return emit_labels(truth, voted, carry, 1.0, 1.0), failed
+
+
 def point_rows(points: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Points as labelling input: normalised label, filled features."""
     return points.select(
