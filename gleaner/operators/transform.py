@@ -54,7 +54,8 @@ def where_all(df: DataFrame, clauses: Sequence[str], conjunction: str = "AND") -
     combined = conds[0]
     for c in conds[1:]:
         combined = (combined & c) if conjunction.upper() == "AND" else (combined | c)
-    return df.where(F.coalesce(combined, F.lit(False)))
+    # A filter already drops null results; no wrapper, so Parquet gets the predicates.
+    return df.where(combined)
 
 
 def filter_labels(df: DataFrame, label_col: str, values=None, exclude: bool = False) -> DataFrame:
