@@ -459,3 +459,62 @@ UNION ALL SELECT 'has_labels', 'error', labelled > 0 FROM c
 UNION ALL SELECT 'batch_size', 'error', n >= 1 FROM c
 UNION ALL SELECT 'size', 'warning', n >= 1000 FROM c
 """
+
+SCAN_TABLE_SQL = """
+SELECT obs_id, account_id, event_timestamp, loaded_at, channel, country, amount, latency_ms, balance_delta,
+       item_count, retry_count, flagged, schema_version, split,
+       CASE WHEN label = 'anomalous' THEN 1 WHEN label = 'normal' THEN 0 ELSE -1 END AS label
+FROM observations WHERE retry_count <= 3 AND label IN ('anomalous', 'normal')
+"""
+
+PARSE_TIMESTAMPS_SQL = """
+SELECT obs_id,
+       try_strptime(regexp_replace(trim(event_timestamp), '^(\\d{4}-\\d{2}-\\d{2})T', '\\1 '), '%Y-%m-%d %H:%M:%S') AS event_time,
+       count(*) AS copies
+FROM observations GROUP BY ALL
+"""
+
+BINARY_ENCODE_SQL = """
+SELECT DISTINCT obs_id,
+       CASE WHEN flagged = (SELECT max(flagged) FROM observations) THEN 1 ELSE 0 END AS flagged_bin
+FROM observations
+"""
+
+_CATEGORIES_SQL = """
+v AS (
+  SELECT 'channel' AS column_name, coalesce(channel, '__NULL_PLACEHOLDER__') AS value FROM observations
+  UNION ALL SELECT 'country', coalesce(country, '__NULL_PLACEHOLDER__') FROM observations
+),
+c AS (SELECT column_name, value, count(*) AS n FROM v GROUP BY ALL),
+f AS (SELECT *, n >= 0.05 * sum(n) OVER (PARTITION BY column_name) AS frequent FROM c),
+s AS (SELECT column_name, count(*) FILTER (WHERE frequent) AS nf, bool_or(NOT frequent) AS has_rare FROM f GROUP BY column_name),
+r AS (SELECT *, row_number() OVER (PARTITION BY column_name, frequent ORDER BY n DESC, value) AS fr FROM f),
+k AS (
+  SELECT r.column_name, r.value, 0 AS last FROM r JOIN s USING (column_name)
+  WHERE r.frequent AND (s.nf + CAST(s.has_rare AS INTEGER) <= 5 OR r.fr <= 4)
+  UNION ALL
+  SELECT column_name, 'infrequent', 1 FROM s WHERE has_rare OR s.nf + CAST(s.has_rare AS INTEGER) > 5
+),
+o AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY last, value) - 2 AS position FROM k)
+"""
+
+ONE_HOT_FIT_SQL = "WITH " + _CATEGORIES_SQL + """
+SELECT column_name, CAST(position AS INTEGER) AS position, value, column_name || '_' || value AS output_column
+FROM o WHERE position >= 0
+"""
+
+ONE_HOT_ENCODE_SQL = "WITH " + _CATEGORIES_SQL + """,
+rows AS (
+  SELECT DISTINCT obs_id, 'channel' AS column_name, coalesce(channel, '__NULL_PLACEHOLDER__') AS rv FROM observations
+  UNION ALL
+  SELECT DISTINCT obs_id, 'country', coalesce(country, '__NULL_PLACEHOLDER__') FROM observations
+)
+SELECT rows.obs_id, o.column_name || '_' || o.value AS output_column,
+       CASE
+         WHEN o.value <> 'infrequent' THEN CASE WHEN rows.rv = o.value THEN 1.0 ELSE 0.0 END
+         WHEN rows.rv IN (SELECT value FROM o AS kept WHERE kept.column_name = o.column_name AND kept.last = 0) THEN 0.0
+         ELSE 1.0
+       END AS value
+FROM rows JOIN o ON rows.column_name = o.column_name
+WHERE o.position >= 0
+"""

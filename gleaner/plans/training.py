@@ -260,3 +260,15 @@ def running_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     long = per.select("batch_id", F.inline(entries))
     return metrics.running_means(long).select("metric", "batch_id", "value", "running_mean")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+_FEATURE_LIST = ", ".join(POINT_FEATURES)
+
+EXPORT_FILES_SQL = f"SELECT {_FEATURE_LIST}, label = 1 AS label FROM points"
+
+WRITE_TYPED_TABLE_SQL = f"SELECT point_id, {_FEATURE_LIST}, label FROM points WHERE label IS NOT NULL"
+
+LOAD_FILES_INTO_TABLE_SQL = f"SELECT point_id, {_FEATURE_LIST}, label, 2 AS copies FROM points"

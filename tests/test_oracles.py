@@ -2,7 +2,7 @@
 
 import pytest
 
-from gleaner.plans import models, preparation, profiling
+from gleaner.plans import models, preparation, profiling, training
 from tests.oracle import duck, rows_of
 
 CASES = [
@@ -12,7 +12,9 @@ CASES = [
     (preparation, ["filter_where", "filter_labels", "filter_split_column", "normalize_labels", "coerce_types",
                    "fill_nulls", "null_mask", "format_timestamps", "min_max_scale", "scan_query",
                    "external_test_set", "limit_rows", "assign_batches", "shuffle_rows", "split_pnu", "split_pu",
-                   "split_random", "mask_labels", "check_training_table"]),
+                   "split_random", "mask_labels", "check_training_table", "scan_table", "parse_timestamps",
+                   "binary_encode", "one_hot_fit", "one_hot_encode"]),
+    (training, ["export_files", "write_typed_table", "load_files_into_table"]),
     (models, ["shard_pooled", "shard_shared_negatives", "fit_gaussian_ensemble"]),
 ]
 PAIRS = [(mod, name) for mod, names in CASES for name in names]
