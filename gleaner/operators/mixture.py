@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from gleaner.functions.hashing import row_hash
 from gleaner.functions.labels import NEGATIVE, POSITIVE, UNLABELED
+from gleaner.session import ship_package
 
 SHARED = -1
 EXPRESSION_MAX_DIM = 16
@@ -153,6 +154,7 @@ class GaussianEnsemble:
         if len(cols) != self.dim:
             raise ValueError(f"expected {self.dim} features, got {len(cols)}")
         if self.dim > EXPRESSION_MAX_DIM:
+            ship_package(SparkSession.getActiveSession())
             packed = self._score_udf()(F.array(*[c.cast("double") for c in cols]))
             return [packed.getItem(m) for m in range(self.k)]
         scores = []
@@ -231,11 +233,14 @@ def shard_moments(
 ) -> list[dict]:
     """Count, mean and population covariance of ``features`` per group.
 
-    One aggregate job; Spark computes partial co-moments map-side (the
-    built-in ``covar_pop`` merges them stably), so only one small row per
-    group and partition is shuffled.
+    Up to ``EXPRESSION_MAX_DIM`` features this is one aggregate job: Spark
+    computes partial co-moments map-side (the built-in ``covar_pop`` merges
+    them stably), so only one small row per group and partition is shuffled.
+    Wider feature sets use ``wide_moments``.
     """
     d = len(features)
+    if d > EXPRESSION_MAX_DIM:
+        return wide_moments(df, features, group_cols)
     aggs = [F.count(F.lit(1)).alias("_n")]
     aggs += [F.avg(f).alias(f"_m{i}") for i, f in enumerate(features)]
     for i in range(d):
@@ -255,6 +260,55 @@ def shard_moments(
     return out
 
 
+def wide_moments(df: DataFrame, features: Sequence[str], group_cols: Sequence[str]) -> list[dict]:
+    """Moments of many features in two passes: per-group means (one small
+    aggregate), then per partition and group the count and the first and
+    second moments around those means (NumPy over Arrow batches), summed on
+    the JVM with MLlib's ``Summarizer``. Shifting by the mean keeps the
+    second moments free of cancellation."""
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
+    ship_package(df.sparkSession)
+    d = len(features)
+    group_cols = list(group_cols)
+    means = df.groupBy(*group_cols).agg(*[F.avg(f).alias(f"_m{i}") for i, f in enumerate(features)]).collect()
+    shifts = {tuple(r[g] for g in group_cols): np.array([r[f"_m{i}"] for i in range(d)], dtype=float) for r in means}
+    key_fields = [f for f in df.select(*group_cols).schema.fields]
+    schema = T.StructType(key_fields + [T.StructField("stats", T.ArrayType(T.DoubleType()))])
+    names = list(features)
+
+    def per_partition(batches):
+        acc: dict[tuple, np.ndarray] = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[names].to_numpy(dtype=float)
+            for key, idx in pdf.groupby(group_cols, dropna=False, sort=False).indices.items():
+                key = key if isinstance(key, tuple) else (key,)
+                key = tuple(None if (isinstance(v, float) and np.isnan(v)) else v for v in key)
+                diff = x[idx] - shifts[key]
+                vec = np.concatenate([[len(idx)], diff.sum(axis=0), (diff.T @ diff).reshape(-1)])
+                acc[key] = acc[key] + vec if key in acc else vec
+        if acc:
+            out = {g: [k[i] for k in acc] for i, g in enumerate(group_cols)}
+            out["stats"] = [v.tolist() for v in acc.values()]
+            yield pd.DataFrame(out)
+
+    partial = df.select(*group_cols, *names).mapInPandas(per_partition, schema)
+    summed = partial.groupBy(*group_cols).agg(Summarizer.sum(array_to_vector(F.col("stats"))).alias("t"))
+    rows = summed.select(*group_cols, vector_to_array("t").alias("t")).collect()
+    out = []
+    for r in rows:
+        key = tuple(r[g] for g in group_cols)
+        t = np.asarray(r["t"], dtype=float)
+        n = int(round(t[0]))
+        delta = t[1 : 1 + d] / n
+        cov = t[1 + d :].reshape(d, d) / n - np.outer(delta, delta)
+        out.append({**dict(zip(group_cols, key)), "n": n, "mean": shifts[key] + delta, "cov": cov})
+    return out
+
+
 def merge_moments(parts: Sequence[dict]) -> tuple[int, np.ndarray, np.ndarray]:
     """Pool (n, mean, population covariance) of disjoint row sets."""
     parts = [p for p in parts if p["n"] > 0]

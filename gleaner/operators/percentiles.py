@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gleaner.session import ship_package
+
 MAX_EXACT_GROUP = 1_000_000
 ROWS_PER_RANGE_PARTITION = 1_000_000
 
@@ -111,6 +113,7 @@ def percentiles_per_group(
 
 def _by_ranges(df, value_cols, fractions, group_cols, group_fractions=None) -> DataFrame:
     spark = df.sparkSession
+    ship_package(spark)
     long = _long(df, group_cols, value_cols)
     keys = [*group_cols, "key"]
     total = long.count()

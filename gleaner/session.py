@@ -50,3 +50,37 @@ def save_table(df: DataFrame, table: str, path: str, mode: str = "overwrite") ->
     """
     df.write.mode(mode).format("parquet").option("path", path).saveAsTable(table)
     return df.sparkSession.read.table(table)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers.
+
+    Operators that run Python on executors (pandas UDFs, ``mapInPandas``)
+    call this first. The package's sources are zipped once per application
+    into its shared run folder and added with ``SparkContext.addPyFile``.
+    When the shared folder is not a local file system, the package is
+    expected to be installed on the executors already.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    folder = run_dir(spark, "package")
+    if "://" in folder and not folder.startswith("file:"):
+        _SHIPPED.add(key)
+        return
+    import zipfile
+
+    package_root = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(local_path(folder), "gleaner.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _dirs, files in os.walk(package_root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
