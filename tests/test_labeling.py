@@ -48,3 +48,24 @@ def test_majority_label_table_job(spark, small_dir):
         for r in labeling.label_table_job(spark, small_dir).collect()
     }
     assert unanimous <= {(r[0], r[1]) for r in got}
+
+
+def test_results_do_not_depend_on_partitioning(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    pts = labeling.point_rows(spark.read.parquet(f"{small_dir}/points.parquet"))
+    results = []
+    for parts in (1, 7, 23):
+        run = labeling.label_rows(
+            pts.repartition(parts), hash_id=F.col("point_id"), keep_cols=["point_id"], features=FEATURES
+        )
+        results.append(sorted(tuple(r) for r in run.labelled.collect()))
+    assert results[0] == results[1] == results[2]
+
+
+def test_ground_truth_is_never_relabelled(spark, small_dir):
+    ids, x, labels = _points(small_dir)
+    truth = {i: l for i, l in zip(ids, labels) if l in (0, 1)}
+    for r in labeling.label_table_job(spark, small_dir).collect():
+        if r.point_id in truth:
+            assert r.is_pseudolabel == 0 and r.label == truth[r.point_id]
