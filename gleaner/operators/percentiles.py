@@ -7,10 +7,12 @@ Two routes give the same numbers:
 
 * groups of at most ``max_exact_group`` rows use Spark's ``percentile``
   aggregate, which holds one group's distinct values in one task;
-* larger groups are range-partitioned on (group, value) so that a big group is
-  spread over many tasks, each partition is counted, the counts are
-  prefix-summed on the driver (one small row per partition), and one more
-  streaming pass picks the rows at the target ranks.
+* larger groups are bracketed: ``percentile_approx`` gives two values around
+  each target rank, one pass counts the rows below the bracket, and only the
+  few rows inside it are ranked exactly (range-partitioned on (group,
+  value), counted per partition, prefix-summed on the driver, picked in one
+  streaming pass). Ranking a whole group that way is the fallback, and the
+  route for per-group fractions.
 
 No route sorts a whole group in one task, so a group holding a third of all
 rows is as safe as a small one.
@@ -31,6 +33,7 @@ from gleaner.session import ship_package
 
 MAX_EXACT_GROUP = 1_000_000
 ROWS_PER_RANGE_PARTITION = 1_000_000
+BRACKET_ACCURACY = 100_000
 
 
 def _long(df: DataFrame, group_cols: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
@@ -64,7 +67,7 @@ def percentiles(
         largest_group = _largest_group(df, group_cols, value_cols)
     if largest_group <= max_exact_group:
         return _by_aggregate(df, value_cols, fractions, group_cols)
-    return _by_ranges(df, value_cols, fractions, group_cols)
+    return _by_bracket(df, value_cols, fractions, group_cols)
 
 
 def _largest_group(df: DataFrame, group_cols, value_cols) -> int:
@@ -111,11 +114,24 @@ def percentiles_per_group(
     return _by_ranges(df, value_cols, [0.0] * width, list(group_cols), group_fractions)
 
 
-def _by_ranges(df, value_cols, fractions, group_cols, group_fractions=None) -> DataFrame:
-    spark = df.sparkSession
-    ship_package(spark)
-    long = _long(df, group_cols, value_cols)
-    keys = [*group_cols, "key"]
+def _ranks_of(fractions, n):
+    """(fraction index, low rank, high rank, weight) for linear interpolation."""
+    out = []
+    for fi, f in enumerate(fractions):
+        pos = (n - 1) * f
+        lo = int(math.floor(pos))
+        out.append((fi, lo, min(lo + 1, n - 1), pos - lo))
+    return out
+
+
+def _values_at_ranks(long: DataFrame, keys: list[str], ranks_for) -> tuple[dict, dict]:
+    """Values at given 0-based ranks of ``v`` within each key.
+
+    ``ranks_for(key, n)`` names the ranks wanted for a key with n values.
+    Rows are range-partitioned on (key, v), each partition's chunk per key
+    is counted, the small chunk table is prefix-summed on the driver and one
+    streaming pass picks the rows. Returns ({key: n}, {(key, rank): value}).
+    """
     total = long.count()
     parts = max(1, math.ceil(total / ROWS_PER_RANGE_PARTITION))
     ranged = (
@@ -126,44 +142,32 @@ def _by_ranges(df, value_cols, fractions, group_cols, group_fractions=None) -> D
     )
     try:
         chunks = ranged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("c")).collect()
-        # Prefix sums over partitions give each chunk's first global rank.
         by_key: dict[tuple, list] = {}
         for r in chunks:
             by_key.setdefault(tuple(r[k] for k in keys), []).append((r["_pid"], r["c"]))
         wanted: dict[tuple, int] = {}
-        plan = []
+        sizes = {}
         for key, items in by_key.items():
             items.sort()
             n = sum(c for _, c in items)
-            starts = []
-            acc = 0
+            sizes[key] = n
+            starts, acc = [], 0
             for pid, c in items:
                 starts.append((pid, acc, c))
                 acc += c
-            own = fractions if group_fractions is None else group_fractions.get(key[:-1])
-            if own is None:
-                continue
-            for fi, f in enumerate(own):
-                pos = (n - 1) * f
-                lo = int(math.floor(pos))
-                hi = min(lo + 1, n - 1)
-                plan.append((key, n, fi, lo, hi, pos - lo))
-                for rank in (lo, hi):
-                    for pid, start, c in starts:
-                        if start <= rank < start + c:
-                            wanted[(pid, *key, rank - start)] = rank
-        picked = _pick_ranks(ranged, keys, wanted)
+            for rank in ranks_for(key, n):
+                for pid, start, c in starts:
+                    if start <= rank < start + c:
+                        wanted[(pid, *key, rank - start)] = rank
         values = {}
-        for r in picked:
+        for r in _pick_ranks(ranged, keys, wanted):
             values[(tuple(r[k] for k in keys), int(r["rank"]))] = float(r["v"])
-        out_rows = {}
-        for key, n, fi, lo, hi, frac in plan:
-            a = values[(key, lo)]
-            b = values[(key, hi)]
-            entry = out_rows.setdefault(key, {"n": n, "values": [None] * len(fractions)})
-            entry["values"][fi] = a + (b - a) * frac
     finally:
         ranged.unpersist()
+    return sizes, values
+
+
+def _result(df, group_cols, rows) -> DataFrame:
     schema = T.StructType(
         [f for f in df.select(*group_cols).schema.fields]
         + [
@@ -172,8 +176,136 @@ def _by_ranges(df, value_cols, fractions, group_cols, group_fractions=None) -> D
             T.StructField("values", T.ArrayType(T.DoubleType())),
         ]
     )
-    rows = [(*key, v["n"], v["values"]) for key, v in out_rows.items()]
-    return spark.createDataFrame(rows, schema)
+    return df.sparkSession.createDataFrame(rows, schema)
+
+
+def _by_ranges(df, value_cols, fractions, group_cols, group_fractions=None) -> DataFrame:
+    """Exact percentiles by ranking every value (range partitioning)."""
+    ship_package(df.sparkSession)
+    long = _long(df, group_cols, value_cols)
+    keys = [*group_cols, "key"]
+
+    def own(key):
+        return fractions if group_fractions is None else group_fractions.get(key[:-1])
+
+    def ranks_for(key, n):
+        f = own(key)
+        return [] if f is None else [r for _, lo, hi, _ in _ranks_of(f, n) for r in (lo, hi)]
+
+    sizes, values = _values_at_ranks(long, keys, ranks_for)
+    rows = []
+    for key, n in sizes.items():
+        f = own(key)
+        if f is None:
+            continue
+        vals = []
+        for _, lo, hi, w in _ranks_of(f, n):
+            a, b = values[(key, lo)], values[(key, hi)]
+            vals.append(a + (b - a) * w)
+        rows.append((*key, n, vals))
+    return _result(df, group_cols, rows)
+
+
+def _by_bracket(df, value_cols, fractions, group_cols, accuracy: int = BRACKET_ACCURACY) -> DataFrame:
+    """Exact percentiles of large groups without sorting them.
+
+    ``percentile_approx`` (rank error at most n / accuracy) brackets each
+    target rank between two values a <= b; one pass counts the rows below a,
+    equal to a and equal to b, and only the rows strictly between a and b (at
+    most about 8 n / accuracy of them, however many copies a value has) are
+    ranked exactly. A bracket that misses its rank falls back to ranking the
+    whole group.
+    """
+    ship_package(df.sparkSession)
+    spark = df.sparkSession
+    long = _long(df, group_cols, value_cols).persist(StorageLevel.MEMORY_AND_DISK)
+    keys = [*group_cols, "key"]
+    try:
+        eps = 3.0 / accuracy
+        probes = sorted({min(1.0, max(0.0, f + d)) for f in fractions for d in (-eps, eps)})
+        approx = long.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.percentile_approx("v", F.array(*[F.lit(p) for p in probes]), accuracy).alias("q"),
+            F.min("v").alias("lo"),
+            F.max("v").alias("hi"),
+        ).collect()
+        brackets, info = [], {}
+        for r in approx:
+            key = tuple(r[k] for k in keys)
+            q = dict(zip(probes, r["q"]))
+            for fi, f in enumerate(fractions):
+                a = r["lo"] if f - eps <= 0 else q[min(1.0, max(0.0, f - eps))]
+                b = r["hi"] if f + eps >= 1 else q[min(1.0, max(0.0, f + eps))]
+                brackets.append((*key, fi, float(a), float(b)))
+            info[key] = int(r["n"])
+        key_types = [f for f in long.select(*keys).schema.fields]
+        br = spark.createDataFrame(
+            brackets,
+            T.StructType(key_types + [T.StructField("_cut", T.IntegerType()), T.StructField("_a", T.DoubleType()), T.StructField("_b", T.DoubleType())]),
+        )
+        tagged = long.join(F.broadcast(br), keys)
+        counts = tagged.groupBy(*keys, "_cut").agg(
+            F.count_if(F.col("v") < F.col("_a")).alias("below"),
+            F.count_if(F.col("v") == F.col("_a")).alias("eq_a"),
+            F.count_if((F.col("v") == F.col("_b")) & (F.col("_b") > F.col("_a"))).alias("eq_b"),
+            F.count_if((F.col("v") > F.col("_a")) & (F.col("v") < F.col("_b"))).alias("inner"),
+        ).collect()
+        bounds = {b[:-3] + (b[-3],): (b[-2], b[-1]) for b in brackets}
+        cuts = {tuple(r[k] for k in keys) + (r["_cut"],): r for r in counts}
+        interior = tagged.where((F.col("v") > F.col("_a")) & (F.col("v") < F.col("_b"))).select(
+            *keys, "_cut", "v"
+        )
+        plans, needs, failed = {}, {}, set()
+        for key, n in info.items():
+            for fi, lo, hi, w in _ranks_of(fractions, n):
+                c = cuts[key + (fi,)]
+                a, b = bounds[key + (fi,)]
+                picks = []
+                for rank in (lo, hi):
+                    local = rank - c["below"]
+                    if local < 0 or local >= c["eq_a"] + c["inner"] + c["eq_b"]:
+                        failed.add(key)
+                        break
+                    if local < c["eq_a"]:
+                        picks.append(("value", a))
+                    elif local < c["eq_a"] + c["inner"]:
+                        picks.append(("rank", local - c["eq_a"]))
+                        needs.setdefault(key + (fi,), set()).add(local - c["eq_a"])
+                    else:
+                        picks.append(("value", b))
+                plans[(key, fi)] = (picks, w)
+        _, inner_values = _values_at_ranks(interior, [*keys, "_cut"], lambda k, n: sorted(needs.get(k, ())))
+        rows = []
+        for key, n in info.items():
+            if key in failed:
+                continue
+            vals = []
+            for fi in range(len(fractions)):
+                picks, w = plans[(key, fi)]
+                got = [v if kind == "value" else inner_values[(key + (fi,), v)] for kind, v in picks]
+                vals.append(got[0] + (got[1] - got[0]) * w)
+            rows.append((*key, n, vals))
+        result = _result(df, group_cols, rows)
+        if failed:
+            missing = spark.createDataFrame([k for k in failed], T.StructType(key_types))
+            rest = long.join(F.broadcast(missing), keys)
+            fallback = _by_ranges_long(rest, keys, fractions)
+            result = result.unionByName(_result(df, group_cols, fallback))
+        return result
+    finally:
+        long.unpersist()
+
+
+def _by_ranges_long(long: DataFrame, keys: list[str], fractions) -> list[tuple]:
+    sizes, values = _values_at_ranks(long, keys, lambda k, n: [r for _, lo, hi, _ in _ranks_of(fractions, n) for r in (lo, hi)])
+    rows = []
+    for key, n in sizes.items():
+        vals = []
+        for _, lo, hi, w in _ranks_of(fractions, n):
+            a, b = values[(key, lo)], values[(key, hi)]
+            vals.append(a + (b - a) * w)
+        rows.append((*key, n, vals))
+    return rows
 
 
 def _pick_ranks(ranged: DataFrame, keys: list[str], wanted: dict) -> list:

@@ -167,3 +167,21 @@ def test_em_beats_one_gaussian_and_is_valid(spark, small_dir):
         two = _mixture_logpdf(x[sel], [(c.weight, c.mean, c.cov) for c in comps]).mean()
         assert two >= one - 1e-6
         assert reports[m].mean_log_likelihood == pytest.approx(two, rel=1e-6)
+
+
+@pytest.mark.parametrize("accuracy", [20, 1000, 100000])
+def test_bracket_route_is_exact_with_copies(spark, accuracy):
+    from gleaner.operators.percentiles import _by_bracket
+
+    rng = np.random.default_rng(accuracy)
+    vals = rng.normal(size=4000)
+    vals[:1600] = 0.25  # a value with 40% of the rows, as repeated rows give
+    groups = rng.integers(0, 2, size=4000)
+    pdf = pd.DataFrame({"g": groups, "v": vals})
+    df = spark.createDataFrame(pdf)
+    fr = [0.0, 0.05, 0.3, 0.5, 0.9, 0.95, 1.0]
+    got = _by_bracket(df, ["v"], fr, ["g"], accuracy=accuracy).toPandas()
+    for row in got.itertuples():
+        col = pdf.loc[pdf.g == row.g, "v"].to_numpy()
+        assert row.n == len(col)
+        np.testing.assert_allclose(row.values, np.percentile(col, [f * 100 for f in fr]), rtol=1e-12)
