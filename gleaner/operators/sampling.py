@@ -49,8 +49,11 @@ def smallest_k_bound(df: DataFrame, h: Column, ident: Column, k: int):
             low = rows.groupBy("h").count().collect()
             hval, need = _locate(sorted((r["h"], r["count"]) for r in low), need)
             rows = keys.where(F.col("h") == hval)
-        ordered = sorted((r["h"], r["id"]) for r in rows.collect())
-        return ordered[need - 1]
+        # Copies of one id share its hash: count them instead of collecting
+        # them, so a hot id never brings its rows to the driver.
+        ids = rows.groupBy("h", "id").count().collect()
+        key, _ = _locate(sorted(((r["h"], r["id"]), r["count"]) for r in ids), need)
+        return key
     finally:
         keys.unpersist()
 

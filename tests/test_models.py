@@ -185,3 +185,17 @@ def test_bracket_route_is_exact_with_copies(spark, accuracy):
         col = pdf.loc[pdf.g == row.g, "v"].to_numpy()
         assert row.n == len(col)
         np.testing.assert_allclose(row.values, np.percentile(col, [f * 100 for f in fr]), rtol=1e-12)
+
+
+@pytest.mark.parametrize("limit", [0, 10**9])
+def test_smallest_k_is_exact_on_both_levels(spark, monkeypatch, limit):
+    from gleaner.operators import sampling
+
+    monkeypatch.setattr(sampling, "DIRECT_COLLECT_LIMIT", limit)
+    ids = list(range(500)) + [7] * 300  # id 7 arrives 301 times
+    df = spark.createDataFrame([(i,) for i in ids], "id long")
+    keys = sorted((brute.h("t", i), i) for i in ids)
+    for k in (1, 37, 250, 799):
+        flagged = sampling.flag_smallest(df, "t", "id", k, flag="f").where("f").count()
+        bound = keys[k - 1]
+        assert flagged == sum(1 for key in keys if key <= bound)
