@@ -1,10 +1,8 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from gleaner.operators import mixture
-from gleaner.operators.em import EnsembleEM, em_rows
-from gleaner.operators.mixture import SHARED, Component, GaussianEnsemble, shard_moments
+from gleaner.operators.em import EnsembleEM
+from gleaner.operators.mixture import SHARED, shard_moments
 
 
 def _frame(spark, x, groups):

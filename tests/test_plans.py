@@ -2,7 +2,6 @@
 labelling plan stays on the JVM, and top-k limits each partition."""
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from gleaner.functions.features import feature_value
 from gleaner.functions.labels import int_label

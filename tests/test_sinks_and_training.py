@@ -1,7 +1,6 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from gleaner.operators import classifier, metrics
 from gleaner.operators.checks import TrainingTableError, enforce, training_table_checks
