@@ -205,6 +205,7 @@ def label_points(
     voting: str = UNANIMOUS,
     alpha: float = 1.0,
     alpha_negative: float | None = None,
+    shared_negatives: bool = True,
 ) -> DataFrame:
     points = spark.read.parquet(f"{data_dir}/points.parquet")
     run = label_rows(
@@ -215,6 +216,7 @@ def label_points(
         voting=voting,
         alpha=alpha,
         alpha_negative=alpha_negative,
+        shared_negatives=shared_negatives,
     )
     out = run.labelled.select("point_id", "label", "alpha", "is_pseudolabel")
     return _write_run(spark, name, run, out)
@@ -235,6 +237,12 @@ def majority_label_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pooled_label_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``label_table_job`` but with the normal rows pooled into the hash
+    shards (each normal row trains one member) instead of shared by all."""
+    return label_points(spark, data_dir, "pooled_label_table", shared_negatives=False)
+
+
 def observation_rows(observations: DataFrame) -> DataFrame:
     """Raw observations as labelling input: 'anomalous' / 'normal' labels and
     the five numeric columns as doubles, null and NaN as 0.0."""

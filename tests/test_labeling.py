@@ -69,3 +69,13 @@ def test_ground_truth_is_never_relabelled(spark, small_dir):
     for r in labeling.label_table_job(spark, small_dir).collect():
         if r.point_id in truth:
             assert r.is_pseudolabel == 0 and r.label == truth[r.point_id]
+
+
+def test_pooled_label_table_job_matches_brute_force(spark, small_dir):
+    ids, x, labels = _points(small_dir)
+    expected = sorted(brute.label_table(x, labels, ids, shared=False))
+    got = sorted(
+        (r.point_id, r.label, r.alpha, r.is_pseudolabel)
+        for r in labeling.pooled_label_table_job(spark, small_dir).collect()
+    )
+    assert got == expected
