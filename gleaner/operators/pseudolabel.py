@@ -160,6 +160,7 @@ def pseudo_label(
     on_conflict: str = "both",
     unlabeled_count: int | None = None,
     persist_scores: bool = True,
+    cached: list | None = None,
 ) -> DataFrame:
     """Ground truth plus pseudo-labelled rows.
 
@@ -168,7 +169,8 @@ def pseudo_label(
     output. Returns ``keep_cols``, ``group_cols``, ``label``, ``alpha`` and
     ``is_pseudolabel``. The unlabelled scores are persisted (unless the
     caller already persisted ``rows``) so that the cut-offs and the votes
-    read them once.
+    read them once; pass a list as ``cached`` to receive the persisted frame
+    and release it once the result is written.
     """
     if on_conflict not in ("both", "drop"):
         raise ValueError("on_conflict must be 'both' or 'drop'")
@@ -192,6 +194,8 @@ def pseudo_label(
     scored = with_scores(unlabeled, ensemble, features).drop(*[f for f in features if f not in carry])
     if persist_scores:
         scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+        if cached is not None:
+            cached.append(scored)
     voted = votes(
         scored, ensemble.k, low_pct, high_pct, voting, group_cols, largest_group=unlabeled_count
     )

@@ -86,6 +86,7 @@ def label_csv_folder(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
         "file_name", "line_no", *FEATURES, "alpha", "is_pseudolabel", F.col("label").cast("int").alias("y")
     )
     table = save_table(out, "labelled_csv_rows", f"{out_dir}/rows")
+    run.release()
     table.select(*FEATURES, "alpha", "is_pseudolabel", "y").write.mode("overwrite").option("header", True).csv(
         f"{out_dir}/csv"
     )

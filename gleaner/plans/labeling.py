@@ -45,6 +45,13 @@ class LabelRun:
     low_pct: float
     high_pct: float
     warnings: list[str] = field(default_factory=list)
+    cached: list = field(default_factory=list)
+
+    def release(self) -> None:
+        """Drop the cached scores once the labelled rows are written."""
+        for frame in self.cached:
+            frame.unpersist()
+        self.cached.clear()
 
 
 def label_rows(
@@ -93,6 +100,7 @@ def label_rows(
     if low is None or high is None:
         raise ValueError("thresholds need labelled rows of both classes or explicit values")
     ensemble = gaussians_from_stats(stats, features, k, reg_covar, "label", "_member")
+    cached: list = []
     labelled = pseudo_label(
         staged,
         ensemble,
@@ -108,8 +116,9 @@ def label_rows(
         on_conflict=on_conflict,
         unlabeled_count=unlabeled,
         persist_scores=persist_scores,
+        cached=cached,
     )
-    return LabelRun(labelled, ensemble, positive, negative, unlabeled, low, high, warned)
+    return LabelRun(labelled, ensemble, positive, negative, unlabeled, low, high, warned, cached)
 
 
 def label_rows_per_group(
@@ -195,7 +204,9 @@ def point_rows(points: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
 def _write_run(spark: SparkSession, name: str, run: LabelRun, labelled: DataFrame) -> DataFrame:
     folder = run_dir(spark, name)
     save_table(run.ensemble.to_frame(spark, name), f"{name}_ensemble", f"{folder}/ensemble")
-    return save_table(labelled, f"{name}_labelled", f"{folder}/labelled")
+    written = save_table(labelled, f"{name}_labelled", f"{folder}/labelled")
+    run.release()
+    return written
 
 
 def label_points(

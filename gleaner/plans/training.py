@@ -85,6 +85,7 @@ def train_and_evaluate(
     labelled = sinks.write_labeled_table(
         run.labelled, f"{name}_training_rows", f"{folder}/training_rows", POINT_FEATURES, keep=["point_id"]
     )
+    run.release()
     train_data = labelled.withColumn("label", F.col("label").cast("int"))
     model = classifier.train_forest(train_data, POINT_FEATURES, num_trees=num_trees)
     model_path = classifier.save_model(model, f"{folder}/classifier")
