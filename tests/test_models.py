@@ -199,3 +199,26 @@ def test_smallest_k_is_exact_on_both_levels(spark, monkeypatch, limit):
         flagged = sampling.flag_smallest(df, "t", "id", k, flag="f").where("f").count()
         bound = keys[k - 1]
         assert flagged == sum(1 for key in keys if key <= bound)
+
+
+def test_no_unlabelled_rows_pass_ground_truth(spark):
+    from gleaner.operators.pseudolabel import pseudo_label
+
+    ens = GaussianEnsemble(["a"], [[Component(1.0, np.zeros(1), np.eye(1))] for _ in range(3)])
+    rows = spark.createDataFrame([(1, 1, 0.1), (2, 0, 0.2)], "id long, label int, a double")
+    out = sorted(tuple(r) for r in pseudo_label(rows, ens, ["a"], "label", ["id"], 10, 90).collect())
+    assert out == [(1, 1, 1.0, 0), (2, 0, 1.0, 0)]
+
+
+def test_group_without_unlabelled_rows_passes_its_ground_truth(spark):
+    from gleaner.operators.pseudolabel import pseudo_label
+
+    ens = GaussianEnsemble(["a"], [[Component(1.0, np.zeros(1), np.eye(1))]])
+    data = [(i, "x", -1, float(i)) for i in range(1, 21)] + [(100, "y", 1, 0.3), (101, "y", 0, 0.4)]
+    rows = spark.createDataFrame(data, "id long, g string, label int, a double")
+    out = pseudo_label(rows, ens, ["a"], "label", ["id"], 10, 90, group_cols=["g"]).collect()
+    ys = sorted((r.id, r.label, r.is_pseudolabel) for r in out if r.g == "y")
+    assert ys == [(100, 1, 0), (101, 0, 0)]
+    xs = {(r.id, r.label) for r in out if r.g == "x"}
+    # scores fall with |a|, so the largest values are the most anomalous
+    assert (20, 1) in xs and (19, 1) in xs and (1, 0) in xs and (2, 0) in xs
