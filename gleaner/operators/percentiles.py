@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gleaner.session import ship_package
+from gleaner.session import join_small, ship_package
 
 MAX_EXACT_GROUP = 1_000_000
 ROWS_PER_RANGE_PARTITION = 1_000_000
@@ -243,7 +243,7 @@ def _by_bracket(df, value_cols, fractions, group_cols, accuracy: int = BRACKET_A
             brackets,
             T.StructType(key_types + [T.StructField("_cut", T.IntegerType()), T.StructField("_a", T.DoubleType()), T.StructField("_b", T.DoubleType())]),
         )
-        tagged = long.join(F.broadcast(br), keys)
+        tagged = join_small(long, br, keys, len(brackets), 96)
         counts = tagged.groupBy(*keys, "_cut").agg(
             F.count_if(F.col("v") < F.col("_a")).alias("below"),
             F.count_if(F.col("v") == F.col("_a")).alias("eq_a"),
@@ -288,7 +288,7 @@ def _by_bracket(df, value_cols, fractions, group_cols, accuracy: int = BRACKET_A
         result = _result(df, group_cols, rows)
         if failed:
             missing = spark.createDataFrame([k for k in failed], T.StructType(key_types))
-            rest = long.join(F.broadcast(missing), keys)
+            rest = join_small(long, missing, keys, len(failed), 64)
             fallback = _by_ranges_long(rest, keys, fractions)
             result = result.unionByName(_result(df, group_cols, fallback))
         return result

@@ -11,7 +11,7 @@ partitioning.
   rows, no join back.
 * ``hash_positions`` gives every row its rank by (h, id): bucket counts are
   prefix-summed in a small table and rows are ranked only within their
-  bucket.
+  bucket; repeated ids are numbered per input partition.
 * ``ordered_positions`` does the same for an arbitrary order via range
   partitioning.
 """
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from gleaner.functions.hashing import row_hash
+from gleaner.session import join_small
 
 BUCKET_BITS = 16
 DIRECT_COLLECT_LIMIT = 200_000
@@ -101,18 +102,67 @@ def flag_smallest(
 def hash_positions(
     df: DataFrame, purpose: str, id_col: str, position: str = "position", seed: int = 42
 ) -> DataFrame:
-    """Add the 1-based rank of each row by (h(purpose, id), id)."""
+    """Add the 1-based rank of each row by (h(purpose, id), id).
+
+    Distinct keys are counted (map-side combined, so a hot id is one row per
+    partition before the shuffle), prefix-summed within 65,536 hash buckets,
+    and each row finds its start by a join on its key. Copies of one id tie
+    and take consecutive positions: when ids repeat, the rows are first
+    checkpointed with the partition they were read from, and the copies are
+    numbered per (id, partition), so a hot id is spread over as many tasks as
+    the input has partitions and never gathered into one.
+    """
     h = row_hash(purpose, F.col(id_col), seed)
     keyed = df.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), BUCKET_BITS))
-    return _ranked(keyed, "_b", [F.col("_h"), F.col(id_col)], position).drop("_h", "_b")
-
-
-def _ranked(keyed: DataFrame, bucket: str, order: list[Column], position: str) -> DataFrame:
+    key = ["_b", "_h", id_col]
+    largest = keyed.groupBy(*key).count().agg(F.max("count")).first()[0]
+    if largest is not None and largest > 1:
+        # The partition id is a positional salt: fix it once in a reliable
+        # checkpoint so that every later read sees the same value.
+        keyed = (
+            keyed.withColumn("_p", F.spark_partition_id())
+            .withColumn("_m", F.monotonically_increasing_id())
+            .checkpoint(eager=True)
+        )
+        key = [*key, "_p"]
+    starts = _key_starts(keyed, key, id_col)
+    joined = _join_null_safe(keyed, starts, key)
+    if "_p" in key:
+        local = F.row_number().over(Window.partitionBy(*key).orderBy("_m"))
+    else:
+        local = F.lit(1)
+    ranked = joined.withColumn(position, (F.col("_start") + local).cast("bigint"))
+    return ranked.drop("_h", "_b", "_p", "_m", "_start")
+
+
+def _key_starts(keyed: DataFrame, key: list[str], id_col: str) -> DataFrame:
+    """For each distinct key, the number of rows ordered before it."""
+    groups = keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("_c"))
+    bucket_sizes = groups.groupBy("_b").agg(F.sum("_c").alias("_c"))
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = bucket_sizes.select("_b", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
+    earlier = Window.partitionBy("_b").orderBy(*key[1:]).rowsBetween(Window.unboundedPreceding, -1)
+    starts = groups.select(*key, F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_s"))
+    # At most 2^16 buckets: the offsets table has a fixed size bound.
+    return join_small(starts, offsets, "_b", 1 << BUCKET_BITS, 16).select(
+        *key, (F.col("_off") + F.col("_s")).alias("_start")
+    )
+
+
+def _join_null_safe(rows: DataFrame, starts: DataFrame, key: list[str]) -> DataFrame:
+    """Join on ``key`` treating nulls as equal, so rows without an id keep
+    their place."""
+    starts = starts.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(key)], "_start")
+    on = [rows[c].eqNullSafe(starts[f"_k{i}"]) for i, c in enumerate(key)]
+    return rows.join(starts, on).drop(*[f"_k{i}" for i in range(len(key))])
+
+
+def _ranked(keyed: DataFrame, bucket: str, order: list[Column], position: str, buckets: int) -> DataFrame:
     counts = keyed.groupBy(bucket).agg(F.count(F.lit(1)).alias("_c"))
     prefix = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(bucket, F.coalesce(F.sum("_c").over(prefix), F.lit(0)).alias("_off"))
     local = F.row_number().over(Window.partitionBy(bucket).orderBy(*order))
-    ranked = keyed.withColumn("_r", local).join(F.broadcast(offsets), bucket)
+    ranked = join_small(keyed.withColumn("_r", local), offsets, bucket, buckets, 16)
     return ranked.withColumn(position, (F.col("_off") + F.col("_r")).cast("bigint")).drop("_r", "_off")
 
 
@@ -122,13 +172,15 @@ def ordered_positions(
     """Add the 1-based rank of each row by ``order_cols`` (ascending, unique).
 
     Rows are range-partitioned on the order, each range is counted and ranked
-    on its own, and the small table of range counts gives the offsets.
+    on its own, and the small table of range counts (one row per million
+    input rows) gives the offsets. The order must be unique (an id column):
+    range partitioning cannot split one repeated value over several tasks.
     """
     total = df.count()
     parts = max(1, math.ceil(total / rows_per_range))
     keyed = df.repartitionByRange(parts, *order_cols).withColumn("_b", F.spark_partition_id())
     # The count and rank branches share one range exchange (Spark reuses it).
-    return _ranked(keyed, "_b", [F.col(c) for c in order_cols], position).drop("_b")
+    return _ranked(keyed, "_b", [F.col(c) for c in order_cols], position, parts).drop("_b")
 
 
 def limit_rows(df: DataFrame, n: int | None, order_cols: Sequence[str] = ()) -> DataFrame:

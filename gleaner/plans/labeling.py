@@ -29,7 +29,7 @@ from gleaner.operators.checks import TrainingTableError
 from gleaner.operators.mixture import joined_score_columns, member_parameters
 from gleaner.operators.percentiles import percentiles_per_group
 from gleaner.operators.pseudolabel import UNANIMOUS, emit_labels, pseudo_label, score_names, votes_from_cuts
-from gleaner.session import run_dir, save_table
+from gleaner.session import join_small, run_dir, save_table
 
 POINT_FEATURES = [f"f{i:02d}" for i in range(1, 11)]
 OBSERVATION_FEATURES = ["amount", "latency_ms", "balance_delta", "item_count", "retry_count"]
@@ -140,7 +140,7 @@ def label_rows_per_group(
 
     All groups share the same few jobs: one grouped moments aggregate, a join
     of every row to its group's parameters (a table of K means and inverse
-    Cholesky factors per group, broadcast when small), and per-group exact
+    Cholesky factors per group, broadcast only when its size is small), and per-group exact
     cut-offs by ranks. Returns the labelled rows and the groups that could
     not be labelled, with the reason.
     """
@@ -173,11 +173,15 @@ def label_rows_per_group(
         f"`{group_col}` {group_type}, _consts array<double>, _means array<array<double>>, _inverses array<array<double>>",
     )
     labelled_groups = table.select(group_col)
-    truth = staged.where(F.col("label").isin(POSITIVE, NEGATIVE)).join(F.broadcast(labelled_groups), group_col)
+    d = len(features)
+    param_bytes = 8 * k * (1 + d + d * d) + 64
+    truth = join_small(
+        staged.where(F.col("label").isin(POSITIVE, NEGATIVE)), labelled_groups, group_col, len(params), 64
+    )
     truth = truth.select(
         *carry, F.col("label").cast("int").alias("label"), F.lit(1.0).alias("alpha"), F.lit(0).cast("bigint").alias("is_pseudolabel")
     )
-    unlabeled = staged.where(F.col("label") == UNLABELED).join(F.broadcast(table), group_col)
+    unlabeled = join_small(staged.where(F.col("label") == UNLABELED), table, group_col, len(params), param_bytes)
     scores = joined_score_columns(features, k)
     scored = unlabeled.select(*carry, *[c.alias(n) for c, n in zip(scores, score_names(k))])
     long = percentiles_per_group(scored, score_names(k), fractions, [group_col])

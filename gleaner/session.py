@@ -7,20 +7,27 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at shared storage and is used as is.
-    Only when it is unset (a local session, as in tests) a private folder is
-    created and registered as the checkpoint folder.
+    On a cluster this setting points at shared storage and is used as is;
+    when it is unset there, the job stops with an error rather than write to
+    one machine's disk. Only a local session (``local[...]`` master, as in
+    tests) falls back to a private folder of its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
+            if not sc.master.startswith("local"):
+                raise RuntimeError(
+                    "spark.checkpoint.dir is unset: point it at a folder on shared storage "
+                    "(it holds checkpoints and the working tables of each run)"
+                )
             current = tempfile.mkdtemp(prefix="gleaner-checkpoints-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current
@@ -52,6 +59,24 @@ def save_table(df: DataFrame, table: str, path: str, mode: str = "overwrite") ->
     return df.sparkSession.read.table(table)
 
 
+# Largest table (estimated in bytes) that is sent whole to every executor.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
+def join_small(
+    big: DataFrame, small: DataFrame, on, rows: int, row_bytes: int, how: str = "inner"
+) -> DataFrame:
+    """Join ``big`` with a table built from a known number of rows.
+
+    The broadcast hint is given only when ``rows * row_bytes`` stays under
+    ``BROADCAST_LIMIT_BYTES``; above that the join shuffles both sides (and
+    adaptive execution may still broadcast once it has measured the table).
+    """
+    if rows * row_bytes <= BROADCAST_LIMIT_BYTES:
+        small = F.broadcast(small)
+    return big.join(small, on, how)
+
+
 _SHIPPED: set[str] = set()
 
 
