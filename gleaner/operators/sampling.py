@@ -112,7 +112,9 @@ def hash_positions(
     numbered per (id, partition), so a hot id is spread over as many tasks as
     the input has partitions and never gathered into one.
     """
-    h = row_hash(purpose, F.col(id_col), seed)
+    # Rows without an id hash to -1: they rank first and keep a bucket, so
+    # the equi-join with the bucket offsets never drops them.
+    h = F.coalesce(row_hash(purpose, F.col(id_col), seed), F.lit(-1).cast("bigint"))
     keyed = df.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), BUCKET_BITS))
     key = ["_b", "_h", id_col]
     largest = keyed.groupBy(*key).count().agg(F.max("count")).first()[0]

@@ -43,7 +43,15 @@ def test_hash_positions_do_not_depend_on_partitioning(spark):
 
 
 def test_hot_id_is_numbered_by_many_tasks(spark):
-    df = _rows(spark)
-    got = sampling.hash_positions(df, "shuffle", "id", "position")
-    tasks = got.where(F.col("id") == 7).select(F.spark_partition_id().alias("p")).distinct().count()
+    # Adaptive execution would merge these few rows into one partition and
+    # hide how the work is split, so merging is off for this check.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        df = _rows(spark)
+        got = sampling.hash_positions(df, "shuffle", "id", "position")
+        tasks = got.where(F.col("id") == 7).select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        spark.conf.set(key, before)
     assert tasks > 1
