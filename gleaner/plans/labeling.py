@@ -74,6 +74,7 @@ def label_rows(
     batch_size: int | None = None,
     on_conflict: str = "both",
     persist_scores: bool = True,
+    fit_rows: DataFrame | None = None,
 ) -> LabelRun:
     """Check, fit and pseudo-label ``rows``.
 
@@ -81,6 +82,11 @@ def label_rows(
     filled doubles. One aggregate pass yields both the class counts (for the
     checks and the automatic thresholds) and the per-shard moments of the
     fit; percentiles the caller fixes are used as given.
+
+    ``fit_rows``, when given, is a table of the same columns on which the
+    ensemble is fitted instead (one more aggregate pass); ``rows`` are still
+    the ones checked, cut and voted on. A training run uses it to fit on
+    every row before the test rows are held out.
     """
     lab = F.col(label_col)
     member = assign_member(lab, hash_id, k, shared_negatives, seed)
@@ -89,6 +95,10 @@ def label_rows(
         *carry, lab.alias("label"), *[F.col(f) for f in features], member.alias("_member")
     )
     stats = shard_moments(staged, features, ["label", "_member"])
+    fit_stats = stats
+    if fit_rows is not None:
+        fit_staged = fit_rows.select(lab.alias("label"), *[F.col(f) for f in features], member.alias("_member"))
+        fit_stats = shard_moments(fit_staged, features, ["label", "_member"])
     positive = sum(s["n"] for s in stats if s["label"] == POSITIVE)
     negative = sum(s["n"] for s in stats if s["label"] == NEGATIVE)
     unlabeled = sum(s["n"] for s in stats if s["label"] == UNLABELED)
@@ -99,7 +109,7 @@ def label_rows(
     low, high = thresholds_from_counts(positive, negative, low_pct, high_pct)
     if low is None or high is None:
         raise ValueError("thresholds need labelled rows of both classes or explicit values")
-    ensemble = gaussians_from_stats(stats, features, k, reg_covar, "label", "_member")
+    ensemble = gaussians_from_stats(fit_stats, features, k, reg_covar, "label", "_member")
     cached: list = []
     labelled = pseudo_label(
         staged,

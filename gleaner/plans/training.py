@@ -49,12 +49,18 @@ def train_and_evaluate(
     holdout_fraction: float = 0.2,
     test_rows: DataFrame | None = None,
     num_trees: int = classifier.NUM_TREES,
+    fit_before_split: bool = False,
 ) -> TrainRun:
     """Split (unless ``test_rows`` is given), pseudo-label the training rows,
     train, save, reload, predict the test rows and compute the metrics.
 
     ``rows`` holds ``point_id``, ``label`` (1 / 0 / -1) and the filled point
-    features. Thresholds come from the whole table's class counts.
+    features. Thresholds come from the whole table's class counts. The
+    ensemble is fitted on the training rows only, so no held-out row shapes
+    the pseudo-labels; ``fit_before_split=True`` fits it on every row of
+    ``rows`` instead (the original method's order, in which held-out normal
+    rows reach the ensemble even in the PU setting), while cut-offs and
+    votes still use the training rows.
     """
     folder = run_dir(spark, name)
     c = label_counts(rows).first()
@@ -81,6 +87,7 @@ def train_and_evaluate(
         features=POINT_FEATURES,
         low_pct=low,
         high_pct=high,
+        fit_rows=rows if fit_before_split else None,
     )
     labelled = sinks.write_labeled_table(
         run.labelled, f"{name}_training_rows", f"{folder}/training_rows", POINT_FEATURES, keep=["point_id"]
@@ -110,6 +117,16 @@ def train_evaluate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_and_evaluate(spark, _point_rows(spark, data_dir), "train_evaluate", "PNU", 0.2).metrics
 
 
+def train_evaluate_fit_before_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PNU run in the original method's order: the ensemble is fitted on
+    every point, the later test rows included, and only then are 20% of the
+    labelled points held out; cut-offs, votes and the forest use the
+    training rows. Compared with ``train_evaluate_job`` it shows how much
+    the held-out rows leaking into the ensemble moves the metrics."""
+    rows = _point_rows(spark, data_dir)
+    return train_and_evaluate(spark, rows, "train_evaluate_fit_first", "PNU", 0.2, fit_before_split=True).metrics
+
+
 def pu_train_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """PU run: all normal points and 30% of the anomalous ones form the test
     set; the ensemble sees only unlabelled training rows."""

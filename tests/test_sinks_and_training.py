@@ -118,3 +118,41 @@ def test_label_observations_matches_brute_force(spark, small_dir):
     expected = sorted(tuple(r) for r in expected.itertuples(index=False))
     got = sorted(tuple(r) for r in labeling.label_observations_job(spark, small_dir).collect())
     assert got == expected
+
+
+def _split_labelling(x, labels, ids, fit_on_all):
+    """Brute force of a PNU run's training rows: the test rows are the
+    floor(0.2 (P+N)) labelled rows with the smallest (h('split', id), id);
+    the ensemble is fitted on the training rows or on every row; cut-offs
+    and votes use the training rows; thresholds the whole table's counts."""
+    labelled = np.flatnonzero(np.isin(labels, [0, 1]))
+    k = len(labelled) // 5
+    order = sorted(labelled, key=lambda i: (brute.h("split", ids[i]), ids[i]))
+    is_test = np.zeros(len(ids), dtype=bool)
+    is_test[order[:k]] = True
+    train = ~is_test
+    p_count, n_count = int((labels == 1).sum()), int((labels == 0).sum())
+    p = 100.0 * p_count / (p_count + n_count)
+    fit = np.ones(len(ids), dtype=bool) if fit_on_all else train
+    members = brute.fit_members(x[fit], labels[fit], ids[fit])
+    unl = train & (labels == -1)
+    scores = np.stack([brute.gaussian_logpdf(x[unl], m, c) for m, c in members], axis=1)
+    return sorted(brute.vote_rows(ids[train], labels[train], scores, p, 100 - p))
+
+
+def test_fit_before_split_fits_on_every_row(spark, small_dir):
+    pdf = pd.read_parquet(f"{small_dir}/points.parquet")
+    feats = [f"f{i:02d}" for i in range(1, 11)]
+    x = np.nan_to_num(pdf[feats].astype(float).to_numpy(), nan=0.0)
+    labels = brute.normal_label(pdf["label"].tolist())
+    ids = pdf["point_id"].to_numpy()
+    rows = labeling.point_rows(spark.read.parquet(f"{small_dir}/points.parquet"))
+    for fit_on_all in (False, True):
+        run = training.train_and_evaluate(
+            spark, rows, f"fit_order_{int(fit_on_all)}", "PNU", 0.2, num_trees=5, fit_before_split=fit_on_all
+        )
+        got = sorted(
+            (r.point_id, int(r.label), r.alpha, r.is_pseudolabel)
+            for r in run.labelled.select("point_id", "label", "alpha", "is_pseudolabel").collect()
+        )
+        assert got == _split_labelling(x, labels, ids, fit_on_all)
