@@ -1,8 +1,10 @@
 import numpy as np
+import pandas as pd
 import pytest
 
 from gleaner.operators.em import EnsembleEM
 from gleaner.operators.mixture import SHARED, shard_moments
+from tests import brute
 
 
 def _frame(spark, x, groups):
@@ -100,3 +102,31 @@ def test_em_recovers_planted_clusters(spark):
         np.testing.assert_allclose(found, centres, atol=0.1)
     scores = ens.score_numpy(data).min(axis=1)
     assert set(np.argsort(scores)[:8]) == set(range(800, 808))
+
+
+def test_components_per_member(spark):
+    from gleaner.operators.em import components_per_member, fit_mixture_ensemble
+
+    assert components_per_member(2, 3) == {0: 2, 1: 2, 2: 2}
+    assert components_per_member((3,), 2) == {0: 3, 1: 3}
+    assert components_per_member([1, 2, 3], 3) == {0: 1, 1: 2, 2: 3}
+    with pytest.raises(ValueError):
+        components_per_member([1, 2], 3)
+    with pytest.raises(ValueError):
+        components_per_member([0], 3)
+
+    rng = np.random.default_rng(7)
+    x = np.vstack([rng.normal(0.0, 1.0, (300, 2)), rng.normal(6.0, 1.0, (300, 2))])
+    ids = np.arange(len(x))
+    labels = np.where(ids % 10 == 0, 0, -1)
+    pdf = pd.DataFrame({"id": ids, "a": x[:, 0], "b": x[:, 1], "label": labels})
+    df = spark.createDataFrame(pdf)
+    ens, reports = fit_mixture_ensemble(df, ["a", "b"], "label", "id", k=3, n_components=[1, 2, 3])
+    assert [len(comps) for comps in ens.members] == [1, 2, 3]
+    assert all(abs(sum(c.weight for c in comps) - 1.0) < 1e-9 for comps in ens.members)
+    # A one-component member is the plain Gaussian fit of its rows: its own
+    # shard plus the shared normal rows.
+    (mean, cov), *_ = brute.fit_members(x, labels, ids, k=3)
+    only = ens.members[0][0]
+    np.testing.assert_allclose(only.mean, mean, rtol=1e-6, atol=1e-9)
+    np.testing.assert_allclose(only.cov, cov, rtol=1e-5, atol=1e-8)
