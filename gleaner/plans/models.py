@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gleaner.functions.features import feature_value
 from gleaner.functions.labels import UNLABELED, int_label
+from gleaner.operators.em import COVARIANCE_TYPES
 from gleaner.operators.em import fit_mixture_ensemble as fit_mixtures
 from gleaner.operators.mixture import (
     GaussianEnsemble,
@@ -183,6 +184,21 @@ def fit_mixture_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fit_mixture_ensemble_by_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-component mixtures per member by EM under each covariance type
+    (full, tied, diag, spherical) on the same hash shards: one row per type
+    and member with the mean log-likelihood of the member's training rows
+    and the iterations used, to choose the covariance family."""
+    rows = scoring_rows(_points(spark, data_dir), POINT_FEATURES)
+    out = []
+    for cov_type in COVARIANCE_TYPES:
+        _, reports = fit_mixtures(
+            rows, POINT_FEATURES, "label", "point_id", k=5, n_components=2, covariance_type=cov_type
+        )
+        out += [(cov_type, r.member, r.mean_log_likelihood, r.iterations) for r in reports]
+    return spark.createDataFrame(out, "covariance_type string, " + REPORT_SCHEMA)
+
+
 def refit_warm_start(spark: SparkSession, data_dir: str, batches: int = 4, max_iter: int = 20) -> DataFrame:
     """Refit the saved two-component ensemble on successive arrival batches.
 

@@ -130,3 +130,17 @@ def test_components_per_member(spark):
     only = ens.members[0][0]
     np.testing.assert_allclose(only.mean, mean, rtol=1e-6, atol=1e-9)
     np.testing.assert_allclose(only.cov, cov, rtol=1e-5, atol=1e-8)
+
+
+def test_fit_by_covariance_type(spark, small_dir):
+    from gleaner.plans import models
+
+    got = models.fit_mixture_ensemble_by_covariance(spark, small_dir).collect()
+    assert sorted({r.covariance_type for r in got}) == ["diag", "full", "spherical", "tied"]
+    assert len(got) == 20
+    assert all(np.isfinite(r.mean_log_likelihood) and r.iterations >= 1 for r in got)
+    # The full-covariance rows are the plain two-component fit.
+    full = sorted((r.member, r.mean_log_likelihood, r.iterations) for r in got if r.covariance_type == "full")
+    plain = sorted(tuple(r) for r in models.fit_mixture_ensemble(spark, small_dir).collect())
+    assert [(m, i) for m, _, i in full] == [(m, i) for m, _, i in plain]
+    np.testing.assert_allclose([v for _, v, _ in full], [v for _, v, _ in plain], rtol=1e-9)
