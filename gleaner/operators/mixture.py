@@ -157,6 +157,11 @@ class GaussianEnsemble:
             ship_package(SparkSession.getActiveSession())
             packed = self._score_udf()(F.array(*[c.cast("double") for c in cols]))
             return [packed.getItem(m) for m in range(self.k)]
+        if all(isinstance(c, str) for c in features):
+            # The same arithmetic as SQL text: one call per member instead
+            # of one per operator, which costs seconds on the driver.
+            names = [f"`{c.replace('`', '``')}`" for c in features]
+            return [F.expr(_member_sql(prepared, names)) for prepared in self._prepared()]
         scores = []
         for prepared in self._prepared():
             logs = []
@@ -227,6 +232,43 @@ def explode_shards(df: DataFrame, member_col: str, k: int) -> DataFrame:
     return df.where(F.col(member_col).isNotNull()).withColumn(member_col, F.explode(members))
 
 
+def _sql_double(v: float) -> str:
+    """A double literal that reads back as exactly ``v``."""
+    return f"({float(v)!r}D)"
+
+
+def _member_sql(prepared, names: Sequence[str]) -> str:
+    """One member's log-density as SQL over feature identifiers: per
+    component, const - 0.5 * |L^-1 (x - mean)|^2, then log-sum-exp of the
+    components. Additions keep the left-to-right order of the column form."""
+    logs = []
+    for const, mean, inv in prepared:
+        centred = [f"({names[j]} - {_sql_double(mean[j])})" for j in range(len(names))]
+        quad = None
+        for i in range(len(names)):
+            z = None
+            for j in range(i + 1):
+                coef = float(inv[i, j])
+                if coef == 0.0:
+                    continue
+                term = f"({centred[j]} * {_sql_double(coef)})"
+                z = term if z is None else f"({z} + {term})"
+            if z is None:
+                continue
+            sq = f"({z} * {z})"
+            quad = sq if quad is None else f"({quad} + {sq})"
+        quad = quad if quad is not None else _sql_double(0.0)
+        logs.append(f"({_sql_double(const)} - ({_sql_double(0.5)} * {quad}))")
+    if len(logs) == 1:
+        return logs[0]
+    top = f"greatest({', '.join(logs)})"
+    total = None
+    for lg in logs:
+        e = f"exp(({lg} - {top}))"
+        total = e if total is None else f"({total} + {e})"
+    return f"({top} + ln({total}))"
+
+
 # --------------------------------------------------------------------- fitting
 def shard_moments(
     df: DataFrame, features: Sequence[str], group_cols: Sequence[str]

@@ -37,7 +37,7 @@ def score_names(k: int) -> list[str]:
 
 def with_scores(df: DataFrame, ensemble: GaussianEnsemble, features: Sequence[str]) -> DataFrame:
     """Add ``score_0 .. score_{K-1}``: each member's log-density of the row."""
-    cols = ensemble.score_columns([F.col(f) for f in features])
+    cols = ensemble.score_columns(list(features))
     return df.select("*", *[c.alias(n) for c, n in zip(cols, score_names(ensemble.k))])
 
 

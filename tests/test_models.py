@@ -1,6 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from gleaner.operators import metrics
 from gleaner.operators.mixture import Component, GaussianEnsemble
@@ -222,3 +223,18 @@ def test_group_without_unlabelled_rows_passes_its_ground_truth(spark):
     xs = {(r.id, r.label) for r in out if r.g == "x"}
     # scores fall with |a|, so the largest values are the most anomalous
     assert (20, 1) in xs and (19, 1) in xs and (1, 0) in xs and (2, 0) in xs
+
+
+@pytest.mark.parametrize("model_name", ["single_full", "double_full"])
+def test_score_text_equals_column_form(spark, small_dir, model_name):
+    ens = GaussianEnsemble.from_frame(spark.read.parquet(f"{small_dir}/mixture_params.parquet"), model_name)
+    pts = spark.read.parquet(f"{small_dir}/points.parquet").fillna(0.0)
+    names = list(ens.feature_names)
+    by_text = ens.score_columns(names)
+    by_column = ens.score_columns([F.col(n) for n in names])
+    cols = [c.alias(f"t{m}") for m, c in enumerate(by_text)] + [c.alias(f"c{m}") for m, c in enumerate(by_column)]
+    rows = pts.select("point_id", *cols).collect()
+    assert rows
+    for r in rows:
+        for m in range(ens.k):
+            assert r[f"t{m}"] == r[f"c{m}"]
