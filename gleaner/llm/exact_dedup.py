@@ -19,6 +19,9 @@ from gleaner.session import BROADCAST_LIMIT_BYTES, join_small, run_dir
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Stores with few keys would otherwise reserve megabytes of disk each.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
 EXACT_COPIES_SQL = r"""
@@ -49,7 +52,8 @@ def smallest_id() -> Column:
 def stream_groups(prints_dir: str, schema, work_dir: str, spark: SparkSession) -> DataFrame:
     """Run the keyed stream over landed digests: digest, keep_id, keep_file, group_size."""
     session = spark.newSession()
-    for name, value in STATE_STORE.items():
+    partitions = {"spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions")}
+    for name, value in (STATE_STORE | partitions).items():
         session.conf.set(name, value)
     groups = (
         session.readStream.schema(schema)
