@@ -9,9 +9,11 @@ under a common key. At a similarity of 0.8, one pair in ten thousand differs in
 more than 25 symbols; pairs of higher similarity are safer still.
 
 Candidates are confirmed on the full shingle sets. To keep large groups cheap,
-documents with equal sets are one node, every node is first linked with the
-closest of the pivots of its keys, and only keys that still hold several
-components are searched pair by pair, in blocks of bounded size.
+documents with equal sets are one node, every node is first linked with one of
+the pivots of its keys, and only keys that still hold several components are
+searched pair by pair, in blocks of bounded size. Of the pairs between the same
+two components the closest go first, since one link joins them; the others
+follow as long as none is found.
 """
 
 from __future__ import annotations
@@ -36,7 +38,14 @@ SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 MAX_DIFFERENCES = 2 * CHUNKS - 1
 
 BLOCK_ROWS = 512
-PAIR = T.StructType().add("a", "long").add("b", "long").add("apart", "integer")
+# Pairs this close are almost always similar.
+SAFE_DIFFERENCES = 8
+# Pairs tried between two components in each round; the last round tries all.
+ROUNDS = (4, 64, 2**31 - 1)
+PAIR = "a long, b long, apart int, c_a long, c_b long, more boolean"
+PAIR_TYPE = (
+    T.StructType().add("a", "long").add("b", "long").add("apart", "integer").add("c_a", "long").add("c_b", "long").add("more", "boolean")
+)
 SAMPLES = "id long, n_shingles long, digest binary, signature binary"
 
 
@@ -96,7 +105,7 @@ def with_signatures(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFra
         pairs.join(side.toDF("a", "n_a", "s_a"), "a")
         .join(side.toDF("b", "n_b", "s_b"), "b")
         .where(sizes_fit(percent))
-        .select("a", "b", differences("s_a", "s_b").alias("apart"))
+        .select("a", "b", "size", differences("s_a", "s_b").alias("apart"))
         .where(F.col("apart") <= MAX_DIFFERENCES)
     )
 
@@ -106,9 +115,11 @@ def confirm(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Data
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        found = []
-        for left, right in zip(a, b):
-            left, right = shingle_set(left, width), shingle_set(right, width)
+        found, last, right = [], None, None
+        for left_text, right_text in zip(a, b):
+            left = shingle_set(left_text, width)
+            if right is None or right_text != last:  # the join leaves equal ones together
+                last, right = right_text, shingle_set(right_text, width)
             common = len(np.intersect1d(left, right, assume_unique=True))
             found.append(100 * common >= percent * (len(left) + len(right) - common))
         return pd.Series(found, dtype=bool)
@@ -124,28 +135,45 @@ def confirm(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Data
     )
 
 
-@F.pandas_udf(T.ArrayType(PAIR))
-def close_pairs(ids: pd.Series, components: pd.Series, signatures: pd.Series) -> pd.Series:
-    """Within each block: pairs of different components that signatures leave possible."""
-    out = []
-    for own, component, signs in zip(ids, components, signatures):
-        table = np.frombuffer(b"".join(signs), dtype=np.uint8).reshape(len(own), -1)
-        component = np.asarray(component)
-        found = []
-        for i in range(len(own) - 1):
-            apart = (table[i + 1 :] != table[i]).sum(axis=1)
-            for j in np.flatnonzero((apart <= MAX_DIFFERENCES) & (component[i + 1 :] != component[i])):
-                x, y = int(own[i]), int(own[i + 1 + j])
-                found.append((min(x, y), max(x, y), int(apart[j])))
-        out.append(found)
-    return pd.Series(out)
+def block_pairs(ids: np.ndarray, components: np.ndarray, signatures: np.ndarray, most: int) -> list[tuple]:
+    """Pairs of different components that the signatures leave possible, at most
+    ``most`` for each two components, closest first; ``more`` marks the cut."""
+    found = []
+    for i in range(len(ids) - 1):
+        others = i + 1 + np.flatnonzero(components[i + 1 :] != components[i])
+        apart = (signatures[others] != signatures[i]).sum(axis=1)
+        close = apart <= MAX_DIFFERENCES
+        for j, distance in zip(others[close], apart[close]):
+            a, b = (i, j) if ids[i] < ids[j] else (j, i)
+            found.append((int(components[a]), int(components[b]), int(distance), int(ids[a]), int(ids[b])))
+    by: dict[tuple, list] = {}
+    for c_a, c_b, *pair in found:
+        by.setdefault((min(c_a, c_b), max(c_a, c_b)), []).append((*pair, c_a, c_b))
+    return [
+        (a, b, distance, c_a, c_b, len(pairs) > most)
+        for pairs in by.values()
+        for distance, a, b, c_a, c_b in sorted(pairs)[:most]
+    ]
+
+
+def close_pairs(most: int):
+    @F.pandas_udf(T.ArrayType(PAIR_TYPE))
+    def compare(ids: pd.Series, components: pd.Series, signatures: pd.Series) -> pd.Series:
+        out = []
+        for own, component, signs in zip(ids, components, signatures):
+            table = np.frombuffer(b"".join(signs), dtype=np.uint8).reshape(len(own), -1)
+            out.append(block_pairs(np.asarray(own), np.asarray(component), table, most))
+        return pd.Series(out)
+
+    return compare
 
 
 def nearest_pivots(nodes: DataFrame, work_dir: str, percent: int) -> tuple[DataFrame, DataFrame]:
     """Put nodes under their keys and compare each with one pivot per key.
 
     Returns the keys that several nodes share (key, id, size) and the pairs of
-    node and pivot that the signatures leave possible (a, b, apart).
+    node and pivot that the signatures leave possible (a, b, apart, size: that of
+    the smallest key they share).
     """
     spark = nodes.sparkSession
     keys = chunk_keys(nodes)
@@ -158,9 +186,10 @@ def nearest_pivots(nodes: DataFrame, work_dir: str, percent: int) -> tuple[DataF
     pivots = spark.read.schema("key long, pivot long, size long").parquet(f"{work_dir}/pivots")
     keys.join(pivots, "key").write.parquet(f"{work_dir}/shared")
     shared = spark.read.schema("key long, id long, pivot long, size long").parquet(f"{work_dir}/shared")
-    pairs = shared.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
+    pairs = shared.where("id != pivot").groupBy(F.col("id").alias("a"), F.col("pivot").alias("b")).agg(F.min("size").alias("size"))
     with_signatures(pairs, nodes, percent).write.parquet(f"{work_dir}/near")
-    return shared.select("key", "id", "size"), spark.read.schema("a long, b long, apart int").parquet(f"{work_dir}/near")
+    near = spark.read.schema("a long, b long, size long, apart int").parquet(f"{work_dir}/near")
+    return shared.select("key", "id", "size"), near
 
 
 def label(rows: DataFrame, labels: DataFrame, column: str, name: str) -> DataFrame:
@@ -169,7 +198,7 @@ def label(rows: DataFrame, labels: DataFrame, column: str, name: str) -> DataFra
     return rows.join(named, column, "left").withColumn(name, F.coalesce("_found", column)).drop("_found")
 
 
-def open_pairs(shared: DataFrame, nodes: DataFrame, labels: DataFrame, work_dir: str) -> DataFrame:
+def open_pairs(shared: DataFrame, nodes: DataFrame, labels: DataFrame, work_dir: str, most: int) -> DataFrame:
     """Possible pairs between different components that share a key.
 
     Pivots have met every node of a key of two, so only larger keys count. The
@@ -191,42 +220,46 @@ def open_pairs(shared: DataFrame, nodes: DataFrame, labels: DataFrame, work_dir:
         .groupBy("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
         .agg(F.collect_list(F.struct("id", "component", "signature")).alias("rows"))
     )
-    found = rows.select(F.explode(close_pairs("rows.id", "rows.component", "rows.signature")).alias("pair"))
-    return found.select("pair.*").distinct()
+    found = rows.select(F.explode(close_pairs(most)("rows.id", "rows.component", "rows.signature")).alias("pair"))
+    return found.select("pair.*")
 
 
 def link_nodes(nodes: DataFrame, docs: DataFrame, work_dir: str, width: int, percent: int) -> DataFrame:
     """Components of the nodes that have a link: id, component."""
     spark = nodes.sparkSession
     shared, near = nearest_pivots(nodes, work_dir, percent)
-    chosen = near.groupBy("a").agg(F.min(F.struct("apart", "b")).alias("best")).select("a", "best.b")
-    labels = spark.createDataFrame([], "id long, component long")
+    # The smallest of the safe pivots, so that a group gathers around few of
+    # them; else the closest.
+    safe = F.col("apart") <= SAFE_DIFFERENCES
+    pivot = F.coalesce(F.min(F.when(safe, F.col("b"))), F.min(F.struct("apart", "b"))["b"])
     tried = links = None
-    per_component = 1
-    step = 0
-    while True:
-        here = f"{work_dir}/step-{step}"
-        chosen.write.parquet(f"{here}/tried")
-        chosen = spark.read.schema("a long, b long").parquet(f"{here}/tried")
-        if step and chosen.isEmpty():
-            return labels
-        confirm(chosen, docs, width, percent).write.parquet(f"{here}/links")
+
+    def attempt(pairs: DataFrame, here: str) -> DataFrame:
+        """Confirm pairs and return the components of all links so far."""
+        nonlocal tried, links
+        pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().write.parquet(f"{here}/tried")
+        pairs = spark.read.schema("a long, b long").parquet(f"{here}/tried")
+        confirm(pairs, docs, width, percent).write.parquet(f"{here}/links")
         new = spark.read.schema("a long, b long").parquet(f"{here}/links")
+        tried = tried.unionByName(pairs) if tried else pairs
         links = links.unionByName(new) if links else new
-        chosen = chosen.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        tried = tried.unionByName(chosen) if tried else chosen
-        labels = connected_components(links, f"{here}/components")
-
-        # What is left: possible pairs between components, not tried so far. Each
-        # node first tries its closest ones in every other component, then more.
-        left = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "apart")
-        left = left.unionByName(open_pairs(shared, nodes, labels, here)).distinct()
-        left = label(label(left, labels, "a", "c_a"), labels, "b", "c_b").where("c_a != c_b")
-        left = left.join(tried, ["a", "b"], "left_anti")
-        best = F.row_number().over(Window.partitionBy("a", "c_b").orderBy("apart", "b"))
-        chosen = left.withColumn("place", best).where(F.col("place") <= per_component).select("a", "b")
-        per_component *= 8
-        step += 1
+        return connected_components(links, f"{here}/components")
+
+    labels = attempt(near.groupBy("a").agg(pivot.alias("b")), f"{work_dir}/pivot-links")
+    small = near.where("size = 2").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "apart")
+    for most in ROUNDS:
+        here = f"{work_dir}/most-{most}"
+        left = label(label(small, labels, "a", "c_a"), labels, "b", "c_b").where("c_a != c_b").withColumn("more", F.lit(False))
+        left = left.unionByName(open_pairs(shared, nodes, labels, here, most))
+        left.groupBy("a", "b", "apart", "c_a", "c_b").agg(F.max("more").alias("more")).write.parquet(f"{here}/left")
+        left = spark.read.schema(PAIR).parquet(f"{here}/left")
+        between = Window.partitionBy(F.least("c_a", "c_b"), F.greatest("c_a", "c_b"))
+        ranked = left.join(tried, ["a", "b"], "left_anti").withColumn("place", F.row_number().over(between.orderBy("apart", "a", "b")))
+        cut = not left.where("more").isEmpty() or not ranked.where(F.col("place") > most).isEmpty()
+        labels = attempt(ranked.where(F.col("place") <= most), here)
+        if not cut:
+            break
+    return labels
 
 
 def near_duplicates(
