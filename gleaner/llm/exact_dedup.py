@@ -160,9 +160,21 @@ def exact_copies(
     )
 
 
-def keep_documents(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` without the ids in ``dropped``, which has one column and no repeats."""
-    return join_small(docs, dropped.toDF(id_col), id_col, dropped.count(), 16, "left_anti")
+def keep_rows(docs: DataFrame, decisions: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``docs`` with one row for every id that ``decisions`` keeps.
+
+    ``decisions`` has ``id_col`` and the boolean column kept, one row per row of
+    ``docs``. Rows without an id cannot be told apart and stay.
+    """
+    ids = decisions.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.count(F.lit(1)).alias("_rows"), F.max("kept").alias("_kept"))
+    dropped = ids.where("not _kept").select(id_col)
+    repeated = ids.where("_kept and _rows > 1").select(id_col)
+    kept = join_small(docs, dropped, id_col, dropped.count(), 16, "left_anti")
+    count = repeated.count()
+    if count:
+        once = join_small(kept, repeated, id_col, count, 16, "left_semi").dropDuplicates([id_col])
+        kept = join_small(kept, repeated, id_col, count, 16, "left_anti").unionByName(once)
+    return kept.select(docs.columns)
 
 
 def exact_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
