@@ -159,15 +159,18 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
-def top_k_vocabulary(df: DataFrame, cols: Sequence[str], k: int = 5000) -> DataFrame:
-    """The k most frequent non-null values per column, ties by smaller text.
+def top_k_vocabulary(df: DataFrame, cols: Sequence[str], k: int = 5000, ties_by_number: bool = False) -> DataFrame:
+    """The k most frequent non-null values per column, ties by smaller text, or
+    by smaller number in integer columns with ``ties_by_number``.
 
     The ``rank <= k`` filter lets Spark limit each group per partition before
     the final shuffle, so a long-tailed column never ships all its values to
     one task.
     """
     counts = value_counts(df, cols)
-    w = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value").asc())
+    numbers = [f.name for f in df.schema.fields if ties_by_number and isinstance(f.dataType, INTEGER_TYPES)]
+    number = F.when(F.col("column_name").isin(numbers), F.col("value").try_cast("bigint"))
+    w = Window.partitionBy("column_name").orderBy(F.col("n").desc(), number.asc(), F.col("value").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= k).select("column_name", "rank", "value", "n")
 
@@ -179,9 +182,9 @@ def column_mode(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def top_k_vocabulary_approx(df: DataFrame, col: str, k: int = 100, max_items_tracked: int = 10000) -> DataFrame:
-    """Approximate top-k values of one column with estimated counts, from a
-    mergeable frequent-items sketch (one pass, no shuffle of values)."""
-    sketch = df.select(
+    """Approximate top-k non-null values of one column with estimated counts, from
+    a mergeable frequent-items sketch (one pass, no shuffle of values)."""
+    sketch = df.where(F.col(f"`{col}`").isNotNull()).select(
         F.expr(f"approx_top_k(`{col}`, {int(k)}, {int(max_items_tracked)})").alias("top")
     )
     return sketch.select(F.inline("top")).select(

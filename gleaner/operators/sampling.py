@@ -180,8 +180,12 @@ def ordered_positions(
     """
     total = df.count()
     parts = max(1, math.ceil(total / rows_per_range))
-    keyed = df.repartitionByRange(parts, *order_cols).withColumn("_b", F.spark_partition_id())
-    # The count and rank branches share one range exchange (Spark reuses it).
+    if parts == 1:
+        keyed = df.withColumn("_b", F.lit(0))
+    else:
+        # Counts and ranks must see the same ranges, so the range that a row is
+        # in is fixed once in a reliable checkpoint.
+        keyed = df.repartitionByRange(parts, *order_cols).withColumn("_b", F.spark_partition_id()).checkpoint(eager=True)
     return _ranked(keyed, "_b", [F.col(c) for c in order_cols], position, parts).drop("_b")
 
 

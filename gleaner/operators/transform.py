@@ -139,11 +139,12 @@ def null_mask(df: DataFrame, names: Sequence[str], nested: bool = False) -> list
     return out
 
 
-def parse_timestamp(col: str | Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Text to TIMESTAMP_NTZ; a 'T' separator is accepted; invalid text gives null."""
+def parse_timestamp(col: str | Column) -> Column:
+    """Text 'yyyy-MM-dd HH:mm:ss' to TIMESTAMP_NTZ, as written whatever the session's
+    time zone; a 'T' separator is accepted; invalid text gives null."""
     c = F.col(col) if isinstance(col, str) else col
-    text = F.regexp_replace(F.trim(c), r"^(\d{4}-\d{2}-\d{2})T", "$1 ")
-    return F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
+    text = F.trim(c)
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"), text).try_cast("timestamp_ntz")
 
 
 def timestamp_columns(df: DataFrame) -> list[str]:
@@ -153,7 +154,7 @@ def timestamp_columns(df: DataFrame) -> list[str]:
 def format_timestamp(col: str | Column) -> Column:
     """Timestamp as 'yyyy-MM-dd HH:mm:ss' text, fractions of a second dropped."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+    return F.substring(c.cast("string"), 1, 19)
 
 
 def assemble(names: Sequence[str]) -> Column:

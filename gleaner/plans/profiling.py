@@ -239,7 +239,7 @@ def profile_json(spark: SparkSession, data_dir: str) -> DataFrame:
     type (string, boolean or integer) is restored with the value."""
     obs = _observations(spark, data_dir)
     cols = ["channel", "flagged", "item_count"]
-    top = profile.top_k_vocabulary(obs, cols, 5)
+    top = profile.top_k_vocabulary(obs, cols, 5, ties_by_number=True)
     lines = None
     for c in cols:
         typed = _typed(F.col("value"), obs.schema[c].dataType)

@@ -249,11 +249,15 @@ def load_files_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Points with a non-null label written as a typed table and read back."""
+    """Points with a non-null label written as a typed table and read back. The
+    number of points left out is kept as the table property ``rows_without_label``."""
     pts = spark.read.parquet(f"{data_dir}/points.parquet").select("point_id", *POINT_FEATURES, "label")
     kept = pts.where(F.col("label").isNotNull())
     folder = run_dir(spark, "typed_table")
-    return sinks.write_typed_table(kept, "typed_points", f"{folder}/table", ["point_id", "label"])
+    table = sinks.write_typed_table(kept, "typed_points", f"{folder}/table", ["point_id", "label"])
+    removed = pts.where(F.col("label").isNull()).count()
+    spark.sql(f"ALTER TABLE typed_points SET TBLPROPERTIES ('rows_without_label' = '{removed}')")
+    return table
 
 
 def labeling_summary(spark: SparkSession, data_dir: str) -> DataFrame:
