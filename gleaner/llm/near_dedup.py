@@ -8,23 +8,24 @@ listing each chunk with one symbol left out, in turn, puts every such pair
 under a common key. At a similarity of 0.8, one pair in ten thousand differs in
 more than 25 symbols; pairs of higher similarity are safer still.
 
-Candidates are confirmed on the full shingle sets. To keep large groups cheap,
-documents with equal sets are one node, every node is first linked with one of
-the pivots of its keys, and only keys that still hold several components are
-searched pair by pair, in blocks of bounded size. Of the pairs between the same
-two components the closest go first, since one link joins them; the others
-follow as long as none is found.
+No step writes out the pairs of a group. Documents with equal sets are one node.
+The nodes under a key are compared by signature and only a spanning forest of
+the close ones is kept; its components are clusters outside which no node has a
+possible partner. Within a cluster the full shingle sets are compared, and again
+only links that join something are kept. Large keys and clusters are dealt into
+blocks of bounded size, and every two blocks meet in one place.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gleaner.llm.components import connected_components
 from gleaner.llm.shingles import shingle_set, signature
@@ -37,15 +38,8 @@ SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 # With two differences in every chunk, a pair has 26 at least.
 MAX_DIFFERENCES = 2 * CHUNKS - 1
 
-BLOCK_ROWS = 512
-# Pairs this close are almost always similar.
-SAFE_DIFFERENCES = 8
-# Pairs tried between two components in each round; the last round tries all.
-ROUNDS = (4, 64, 2**31 - 1)
-PAIR = "a long, b long, apart int, c_a long, c_b long, more boolean"
-PAIR_TYPE = (
-    T.StructType().add("a", "long").add("b", "long").add("apart", "integer").add("c_a", "long").add("c_b", "long").add("more", "boolean")
-)
+BLOCK_ROWS = 1000  # signatures
+BLOCK_SHINGLES = 200_000
 SAMPLES = "id long, n_shingles long, digest binary, signature binary"
 
 
@@ -54,8 +48,6 @@ def sample_sets(docs: DataFrame, width: int) -> DataFrame:
 
     @F.pandas_udf("n_shingles long, digest binary, signature binary")
     def sample(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        import hashlib
-
         for batch in texts:
             rows = []
             for text in batch:
@@ -84,182 +76,100 @@ def chunk_keys(nodes: DataFrame) -> DataFrame:
     return nodes.select("id", F.explode(F.array(*keys)).alias("key"))
 
 
-@F.pandas_udf(T.IntegerType())
-def differences(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Symbols in which two signatures differ."""
-    if not len(a):
-        return pd.Series([], dtype="int32")
-    left, right = (np.frombuffer(b"".join(s), dtype=np.uint8).reshape(len(s), -1) for s in (a, b))
-    return pd.Series((left != right).sum(axis=1).astype("int32"))
+def forest(count: int, partners) -> list[tuple[int, int]]:
+    """Pairs that join 0..count-1 into the components of a relation.
+    ``partners(i, others)`` says which of ``others`` are related to i; nodes that
+    are joined already are not compared."""
+    root = np.arange(count)
+    found = []
+    for i in range(count - 1):
+        others = i + 1 + np.flatnonzero(root[i + 1 :] != root[i])
+        for j in others[partners(i, others)] if len(others) else ():
+            if root[i] != root[j]:
+                root[root == root[j]] = root[i]
+                found.append((i, int(j)))
+    return found
 
 
-def sizes_fit(percent: int):
-    """A pair can only reach the similarity if the smaller set is large enough."""
-    return F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
+def close_signatures(rows: list[tuple]) -> list[tuple[int, int]]:
+    """Rows of (id, signature) that differ in few enough symbols."""
+    table = np.frombuffer(b"".join(row[1] for row in rows), dtype=np.uint8).reshape(len(rows), -1)
+    return forest(len(rows), lambda i, others: (table[others] != table[i]).sum(axis=1) <= MAX_DIFFERENCES)
 
 
-def with_signatures(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs a, b that the signatures leave possible, with their differences."""
-    side = nodes.select("id", "n_shingles", "signature")
-    return (
-        pairs.join(side.toDF("a", "n_a", "s_a"), "a")
-        .join(side.toDF("b", "n_b", "s_b"), "b")
-        .where(sizes_fit(percent))
-        .select("a", "b", "size", differences("s_a", "s_b").alias("apart"))
-        .where(F.col("apart") <= MAX_DIFFERENCES)
-    )
+def similar_texts(rows: list[tuple], width: int, percent: int) -> list[tuple[int, int]]:
+    """Rows of (id, text) whose full shingle sets reach the similarity."""
+    sets = [shingle_set(text, width) for _, text in rows]
+    sizes = np.array([len(shingles) for shingles in sets])
+    starts = np.r_[0, np.cumsum(sizes)[:-1]]
+    distinct, place = np.unique(np.concatenate(sets), return_inverse=True)
+    mine = np.zeros(len(distinct), dtype=np.int64)
+
+    def partners(i: int, others: np.ndarray) -> np.ndarray:
+        own = place[starts[i] : starts[i] + sizes[i]]
+        mine[own] = 1
+        common = np.add.reduceat(mine[place], starts)[others]
+        mine[own] = 0
+        return 100 * common >= percent * (sizes[i] + sizes[others] - common)
 
+    return forest(len(rows), partners)
 
-def confirm(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs a, b whose full shingle sets reach the similarity."""
 
-    @F.pandas_udf("boolean")
-    def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        found, last, right = [], None, None
-        for left_text, right_text in zip(a, b):
-            left = shingle_set(left_text, width)
-            if right is None or right_text != last:  # the join leaves equal ones together
-                last, right = right_text, shingle_set(right_text, width)
-            common = len(np.intersect1d(left, right, assume_unique=True))
-            found.append(100 * common >= percent * (len(left) + len(right) - common))
-        return pd.Series(found, dtype=bool)
+def joined_in_blocks(rows: DataFrame, group: str, blocks: Column, value: str, compare) -> DataFrame:
+    """Apply ``compare`` to all rows of each group: links a, b.
 
-    needed = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    texts = join_small(docs, needed, "id", needed.count(), 16, "left_semi")
+    ``rows`` has ``group``, id and ``value``. A group's rows are dealt into
+    ``blocks`` blocks; every two of them, and each with itself, form one cell,
+    and cells are read one after the other.
+    """
+
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        every = (row for batch in batches for row in batch.itertuples(index=False, name=None))
+        links: list[tuple] = []
+        for _, cell in groupby(every, key=lambda row: row[:3]):
+            members = [row[3:] for row in cell]
+            if len(members) > 1:
+                links += [(members[i][0], members[j][0]) for i, j in compare(members)]
+            if len(links) > 10_000:
+                yield pd.DataFrame(links, columns=["a", "b"])
+                links = []
+        yield pd.DataFrame(links, columns=["a", "b"])
+
+    cell = [group, "low", "high"]
     return (
-        pairs.select("a", "b")
-        .join(texts.toDF("a", "text_a"), "a")
-        .join(texts.toDF("b", "text_b"), "b")
-        .where(similar("text_a", "text_b"))
-        .select("a", "b")
+        rows.withColumn("blocks", blocks.cast("int"))
+        .withColumn("own", F.pmod(F.hash("id"), F.col("blocks")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(group, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", value)
+        .repartition(*cell)
+        .sortWithinPartitions(*cell)
+        .mapInPandas(link, "a long, b long")
     )
 
 
-def block_pairs(ids: np.ndarray, components: np.ndarray, signatures: np.ndarray, most: int) -> list[tuple]:
-    """Pairs of different components that the signatures leave possible, at most
-    ``most`` for each two components, closest first; ``more`` marks the cut."""
-    found = []
-    for i in range(len(ids) - 1):
-        others = i + 1 + np.flatnonzero(components[i + 1 :] != components[i])
-        apart = (signatures[others] != signatures[i]).sum(axis=1)
-        close = apart <= MAX_DIFFERENCES
-        for j, distance in zip(others[close], apart[close]):
-            a, b = (i, j) if ids[i] < ids[j] else (j, i)
-            found.append((int(components[a]), int(components[b]), int(distance), int(ids[a]), int(ids[b])))
-    by: dict[tuple, list] = {}
-    for c_a, c_b, *pair in found:
-        by.setdefault((min(c_a, c_b), max(c_a, c_b)), []).append((*pair, c_a, c_b))
-    return [
-        (a, b, distance, c_a, c_b, len(pairs) > most)
-        for pairs in by.values()
-        for distance, a, b, c_a, c_b in sorted(pairs)[:most]
-    ]
-
-
-def close_pairs(most: int):
-    @F.pandas_udf(T.ArrayType(PAIR_TYPE))
-    def compare(ids: pd.Series, components: pd.Series, signatures: pd.Series) -> pd.Series:
-        out = []
-        for own, component, signs in zip(ids, components, signatures):
-            table = np.frombuffer(b"".join(signs), dtype=np.uint8).reshape(len(own), -1)
-            out.append(block_pairs(np.asarray(own), np.asarray(component), table, most))
-        return pd.Series(out)
-
-    return compare
-
-
-def nearest_pivots(nodes: DataFrame, work_dir: str, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Put nodes under their keys and compare each with one pivot per key.
-
-    Returns the keys that several nodes share (key, id, size) and the pairs of
-    node and pivot that the signatures leave possible (a, b, apart, size: that of
-    the smallest key they share).
-    """
+def find_clusters(nodes: DataFrame, work_dir: str) -> DataFrame:
+    """Nodes that have a possible partner, by cluster: id, component."""
     spark = nodes.sparkSession
     keys = chunk_keys(nodes)
-    # Which node is the pivot differs from key to key, so that a node of a large
-    # group meets many of its members.
-    pivots = keys.groupBy("key").agg(
-        F.min(F.struct(F.xxhash64("key", "id").alias("draw"), "id")).alias("pivot"), F.count(F.lit(1)).alias("size")
-    )
-    pivots.where("size > 1").select("key", F.col("pivot.id").alias("pivot"), "size").write.parquet(f"{work_dir}/pivots")
-    pivots = spark.read.schema("key long, pivot long, size long").parquet(f"{work_dir}/pivots")
-    keys.join(pivots, "key").write.parquet(f"{work_dir}/shared")
-    shared = spark.read.schema("key long, id long, pivot long, size long").parquet(f"{work_dir}/shared")
-    pairs = shared.where("id != pivot").groupBy(F.col("id").alias("a"), F.col("pivot").alias("b")).agg(F.min("size").alias("size"))
-    with_signatures(pairs, nodes, percent).write.parquet(f"{work_dir}/near")
-    near = spark.read.schema("a long, b long, size long, apart int").parquet(f"{work_dir}/near")
-    return shared.select("key", "id", "size"), near
-
-
-def label(rows: DataFrame, labels: DataFrame, column: str, name: str) -> DataFrame:
-    """Add the component of the node in ``column``; an unlinked node is its own."""
-    named = labels.toDF(column, "_found")
-    return rows.join(named, column, "left").withColumn(name, F.coalesce("_found", column)).drop("_found")
-
-
-def open_pairs(shared: DataFrame, nodes: DataFrame, labels: DataFrame, work_dir: str, most: int) -> DataFrame:
-    """Possible pairs between different components that share a key.
-
-    Pivots have met every node of a key of two, so only larger keys count. The
-    rows of a key are dealt into blocks, and every two blocks of a key are
-    compared in one place.
-    """
-    spark = shared.sparkSession
-    label(shared.where("size > 2"), labels, "id", "component").write.parquet(f"{work_dir}/labelled")
-    labelled = spark.read.schema("id long, key long, size long, component long").parquet(f"{work_dir}/labelled")
-    split = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    split.where("low != high").select("key").write.parquet(f"{work_dir}/split")
-    split = spark.read.schema("key long").parquet(f"{work_dir}/split")
-    blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
-    rows = (
-        labelled.join(split, "key")
-        .join(nodes.select("id", "signature"), "id")
-        .withColumn("own", F.pmod(F.hash("id"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .groupBy("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-        .agg(F.collect_list(F.struct("id", "component", "signature")).alias("rows"))
-    )
-    found = rows.select(F.explode(close_pairs(most)("rows.id", "rows.component", "rows.signature")).alias("pair"))
-    return found.select("pair.*")
+    keys.groupBy("key").count().where("count > 1").write.parquet(f"{work_dir}/keys")
+    shared = spark.read.schema("key long, count long").parquet(f"{work_dir}/keys")
+    rows = keys.join(shared, "key").join(nodes.select("id", "signature"), "id")
+    close = joined_in_blocks(rows, "key", F.ceil(F.col("count") / BLOCK_ROWS), "signature", close_signatures)
+    return connected_components(close, f"{work_dir}/clusters")
 
 
-def link_nodes(nodes: DataFrame, docs: DataFrame, work_dir: str, width: int, percent: int) -> DataFrame:
-    """Components of the nodes that have a link: id, component."""
+def find_links(clusters: DataFrame, nodes: DataFrame, docs: DataFrame, work_dir: str, width: int, percent: int) -> DataFrame:
+    """Components of the nodes with a similar partner: id, component."""
     spark = nodes.sparkSession
-    shared, near = nearest_pivots(nodes, work_dir, percent)
-    # The smallest of the safe pivots, so that a group gathers around few of
-    # them; else the closest.
-    safe = F.col("apart") <= SAFE_DIFFERENCES
-    pivot = F.coalesce(F.min(F.when(safe, F.col("b"))), F.min(F.struct("apart", "b"))["b"])
-    tried = links = None
-
-    def attempt(pairs: DataFrame, here: str) -> DataFrame:
-        """Confirm pairs and return the components of all links so far."""
-        nonlocal tried, links
-        pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().write.parquet(f"{here}/tried")
-        pairs = spark.read.schema("a long, b long").parquet(f"{here}/tried")
-        confirm(pairs, docs, width, percent).write.parquet(f"{here}/links")
-        new = spark.read.schema("a long, b long").parquet(f"{here}/links")
-        tried = tried.unionByName(pairs) if tried else pairs
-        links = links.unionByName(new) if links else new
-        return connected_components(links, f"{here}/components")
-
-    labels = attempt(near.groupBy("a").agg(pivot.alias("b")), f"{work_dir}/pivot-links")
-    small = near.where("size = 2").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "apart")
-    for most in ROUNDS:
-        here = f"{work_dir}/most-{most}"
-        left = label(label(small, labels, "a", "c_a"), labels, "b", "c_b").where("c_a != c_b").withColumn("more", F.lit(False))
-        left = left.unionByName(open_pairs(shared, nodes, labels, here, most))
-        left.groupBy("a", "b", "apart", "c_a", "c_b").agg(F.max("more").alias("more")).write.parquet(f"{here}/left")
-        left = spark.read.schema(PAIR).parquet(f"{here}/left")
-        between = Window.partitionBy(F.least("c_a", "c_b"), F.greatest("c_a", "c_b"))
-        ranked = left.join(tried, ["a", "b"], "left_anti").withColumn("place", F.row_number().over(between.orderBy("apart", "a", "b")))
-        cut = not left.where("more").isEmpty() or not ranked.where(F.col("place") > most).isEmpty()
-        labels = attempt(ranked.where(F.col("place") <= most), here)
-        if not cut:
-            break
-    return labels
+    sized = clusters.join(nodes.select("id", "n_shingles"), "id")
+    sizes = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("parts"))
+    sizes.write.parquet(f"{work_dir}/cluster-sizes")
+    sizes = spark.read.schema("component long, parts long").parquet(f"{work_dir}/cluster-sizes")
+    clusters.join(sizes, "component").write.parquet(f"{work_dir}/members")
+    members = spark.read.schema("component long, id long, parts long").parquet(f"{work_dir}/members")
+    texts = join_small(docs, members, "id", members.count(), 48)
+    similar = joined_in_blocks(texts, "component", F.col("parts"), "text", lambda rows: similar_texts(rows, width, percent))
+    return connected_components(similar, f"{work_dir}/links")
 
 
 def near_duplicates(
@@ -295,11 +205,13 @@ def near_duplicates(
     nodes.write.parquet(f"{work_dir}/nodes")
     nodes = spark.read.schema("digest binary, " + SAMPLES.replace("digest binary, ", "")).parquet(f"{work_dir}/nodes")
 
-    labels = link_nodes(nodes, docs, work_dir, width, percent)
-    label(nodes.select("digest", "id"), labels, "id", "component").write.parquet(f"{work_dir}/groups")
-    groups = spark.read.schema("id long, digest binary, component long").parquet(f"{work_dir}/groups")
+    clusters = find_clusters(nodes, work_dir)
+    links = find_links(clusters, nodes, docs, work_dir, width, percent)
+    groups = nodes.select("digest", "id").join(links, "id", "left")
+    groups.select("digest", F.coalesce("component", "id").alias("component")).write.parquet(f"{work_dir}/groups")
+    groups = spark.read.schema("digest binary, component long").parquet(f"{work_dir}/groups")
     component = F.coalesce("component", "id")
-    return samples.join(groups.drop("id"), "digest", "left").select(
+    return samples.join(groups, "digest", "left").select(
         F.col("id").alias(id_col),
         "n_shingles",
         component.alias("component_id"),

@@ -56,7 +56,8 @@ def test_matches_all_pairs(spark, sf_dir):
 def test_one_large_group_with_members_that_do_not_all_match(spark, monkeypatch):
     # Made-up texts: each copy changes some words of one text, so many pairs of
     # copies fall below the similarity although the group hangs together.
-    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", 32)
+    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 10_000)
     draw = random.Random(3)
     base = [f"w{draw.randrange(10_000)}" for _ in range(120)]
     rows = []
