@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["observations", "points", "holdout", "feed_lines", "mixture_params"]
+TABLES = ["observations", "points", "holdout", "feed_lines", "mixture_params", "documents", "pages"]
 
 
 def duck(data_dir, sql):
