@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from gleaner.functions.features import feature_value
 from gleaner.operators.profile import INTEGER_TYPES, TIME_TYPES
 
 NULL_PLACEHOLDER = "__NULL_PLACEHOLDER__"
@@ -188,6 +189,15 @@ def min_max_scaled(name: str, lo: float | None, hi: float | None) -> Column:
     return F.when(valid.isNotNull(), clipped).alias(name)
 
 
+def min_max_scaled_filled(name: str, lo: float | None, hi: float | None) -> Column:
+    """``name`` scaled to [0, 1] by fitted bounds, null and NaN taken as 0 before
+    scaling; 0 where the bounds are equal or missing."""
+    if lo is None or hi is None or lo == hi:
+        return F.lit(0.0)
+    scaled = (feature_value(name) - F.lit(float(lo))) / F.lit(float(hi) - float(lo))
+    return F.least(F.lit(1.0), F.greatest(F.lit(0.0), scaled))
+
+
 # ------------------------------------------------------------------ encoding
 def binary_indicator(df: DataFrame, name: str, out: str | None = None) -> Column:
     """1 where the value equals the column's larger value, else 0 (null gives 0)."""

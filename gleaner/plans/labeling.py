@@ -75,6 +75,7 @@ def label_rows(
     on_conflict: str = "both",
     persist_scores: bool = True,
     fit_rows: DataFrame | None = None,
+    ensemble: GaussianEnsemble | None = None,
 ) -> LabelRun:
     """Check, fit and pseudo-label ``rows``.
 
@@ -87,6 +88,9 @@ def label_rows(
     ensemble is fitted instead (one more aggregate pass); ``rows`` are still
     the ones checked, cut and voted on. A training run uses it to fit on
     every row before the test rows are held out.
+
+    ``ensemble``, when given, is used as it is and nothing is fitted; this is
+    how members with several components, fitted by EM, take part.
     """
     lab = F.col(label_col)
     member = assign_member(lab, hash_id, k, shared_negatives, seed)
@@ -108,8 +112,8 @@ def label_rows(
         warnings.warn(f"training table warnings: {', '.join(warned)}", stacklevel=2)
     low, high = thresholds_from_counts(positive, negative, low_pct, high_pct)
     if low is None or high is None:
-        raise ValueError("thresholds need labelled rows of both classes or explicit values")
-    ensemble = gaussians_from_stats(fit_stats, features, k, reg_covar, "label", "_member")
+        raise ValueError("thresholds need labelled rows or explicit values")
+    ensemble = ensemble or gaussians_from_stats(fit_stats, features, k, reg_covar, "label", "_member")
     cached: list = []
     labelled = pseudo_label(
         staged,
@@ -268,6 +272,18 @@ def pooled_label_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_points(spark, data_dir, "pooled_label_table", shared_negatives=False)
 
 
+WIDE_FEATURES = [f"f{i:02d}" for i in range(1, 65)]
+
+
+def label_wide_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``label_table_job`` over ``wide_points`` and its 64 features, of which
+    24 are one-hot columns; moments and scores take the route for wide tables."""
+    points = spark.read.parquet(f"{data_dir}/wide_points.parquet")
+    rows = points.select("wide_id", int_label("label").alias("label"), *[feature_value(f).alias(f) for f in WIDE_FEATURES])
+    run = label_rows(rows, hash_id=F.col("wide_id"), keep_cols=["wide_id"], features=WIDE_FEATURES)
+    return _write_run(spark, "label_wide_features", run, run.labelled.select("wide_id", "label", "alpha", "is_pseudolabel"))
+
+
 def observation_rows(observations: DataFrame) -> DataFrame:
     """Raw observations as labelling input: 'anomalous' / 'normal' labels and
     the five numeric columns as doubles, null and NaN as 0.0."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.functions.features import feature_value
-from gleaner.functions.labels import UNLABELED, int_label
+from gleaner.functions.labels import NEGATIVE, POSITIVE, UNLABELED, int_label
 from gleaner.operators.em import COVARIANCE_TYPES
 from gleaner.operators.em import fit_mixture_ensemble as fit_mixtures
 from gleaner.operators.mixture import (
@@ -20,6 +20,7 @@ from gleaner.operators.mixture import (
     fit_gaussian_ensemble as fit_members,
     long_parameters,
 )
+from gleaner.operators.percentiles import percentiles
 from gleaner.operators.pseudolabel import (
     MAJORITY,
     UNANIMOUS,
@@ -118,6 +119,43 @@ def ensemble_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+SWEEP = {"positive": (0.1, 1.0, 10.0), "negative": (50.0, 90.0, 95.0)}
+
+
+def threshold_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For several percentiles on each side: how many unlabelled points would be
+    pseudo-labelled, and how the same votes agree with the known labels. All
+    cuts come from one pass over the scores, all counts from another."""
+    ens = load_ensemble(spark, data_dir, "single_full")
+    rows = scoring_rows(_points(spark, data_dir), ens.feature_names)
+    scored = with_scores(rows, ens, ens.feature_names).select("label", *score_names(ens.k)).persist()
+    try:
+        steps = [(side, pct) for side, pcts in SWEEP.items() for pct in pcts]
+        cuts = percentiles(scored.where(F.col("label") == UNLABELED), score_names(ens.k), [pct / 100 for _, pct in steps])
+        by_member = {r["key"]: r["values"] for r in cuts.collect()}
+        counts = []
+        for i, (side, _) in enumerate(steps):
+            own, other = (POSITIVE, NEGATIVE) if side == "positive" else (NEGATIVE, POSITIVE)
+            voted = F.lit(bool(by_member))
+            for name, values in by_member.items():
+                voted = voted & (F.col(name) < values[i] if side == "positive" else F.col(name) > values[i])
+            counts += [F.count_if(voted & (F.col("label") == c)) for c in (UNLABELED, own, other)]
+            counts.append(F.count_if(F.col("label") == own))
+        found = list(scored.agg(*[c.alias(f"c{i}") for i, c in enumerate(counts)]).first())
+    finally:
+        scored.unpersist()
+    share = lambda part, whole: part / whole if whole else 0.0
+    out = []
+    for i, (side, pct) in enumerate(steps):
+        pseudo, agreeing, opposing, known = found[4 * i : 4 * i + 4]
+        out.append((side, pct, pseudo, agreeing, opposing, share(agreeing, agreeing + opposing), share(agreeing, known)))
+    return spark.createDataFrame(
+        out,
+        "side string, percentile double, pseudo_rows bigint, agreeing bigint, opposing bigint, "
+        "vote_precision double, vote_recall double",
+    )
+
+
 def _saved_pseudo_label(
     spark: SparkSession,
     data_dir: str,

@@ -9,6 +9,7 @@ loaded back from storage, so they are the saved model's own numbers.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -19,11 +20,20 @@ from pyspark.sql import types as T
 from gleaner.functions.labels import NEGATIVE, POSITIVE
 from gleaner.operators import classifier, metrics
 from gleaner.operators.counts import label_counts, thresholds_from_counts
+from gleaner.operators.em import fit_mixture_ensemble
 from gleaner.operators.mixture import GaussianEnsemble
+from gleaner.operators.pseudolabel import MAJORITY, UNANIMOUS
 from gleaner.operators.pseudolabel import labeling_summary as summarize_labels
 from gleaner.operators.pseudolabel import votes, with_scores
 from gleaner.operators.sampling import flag_smallest
-from gleaner.plans.labeling import POINT_FEATURES, label_points, label_rows, point_rows
+from gleaner.plans.labeling import (
+    OBSERVATION_FEATURES,
+    POINT_FEATURES,
+    label_points,
+    label_rows,
+    observation_rows,
+    point_rows,
+)
 from gleaner.plans.preparation import external_test_rows
 from gleaner.session import run_dir, save_table
 from gleaner.sources import sinks
@@ -50,12 +60,21 @@ def train_and_evaluate(
     test_rows: DataFrame | None = None,
     num_trees: int = classifier.NUM_TREES,
     fit_before_split: bool = False,
+    id_col: str = "point_id",
+    features: Sequence[str] = tuple(POINT_FEATURES),
+    n_components: int = 1,
+    covariance_type: str = "full",
+    voting: str = UNANIMOUS,
+    alpha: float = 1.0,
+    alpha_negative: float | None = None,
 ) -> TrainRun:
     """Split (unless ``test_rows`` is given), pseudo-label the training rows,
     train, save, reload, predict the test rows and compute the metrics.
 
-    ``rows`` holds ``point_id``, ``label`` (1 / 0 / -1) and the filled point
-    features. Thresholds come from the whole table's class counts. The
+    ``rows`` holds ``id_col``, ``label`` (1 / 0 / -1; see ``label_from_spellings``
+    for other spellings) and ``features`` as filled doubles. Members have
+    ``n_components`` Gaussians each; ``voting`` and the weights are those of
+    ``label_rows``. Thresholds come from the whole table's class counts. The
     ensemble is fitted on the training rows only, so no held-out row shapes
     the pseudo-labels; ``fit_before_split=True`` fits it on every row of
     ``rows`` instead (the original method's order, in which held-out normal
@@ -69,10 +88,10 @@ def train_and_evaluate(
     if test_rows is None:
         if setting == "PNU":
             k = math.floor(_exact(holdout_fraction) * (positive + negative))
-            split = flag_smallest(rows, "split", "point_id", k, among=F.col("label").isin(POSITIVE, NEGATIVE), flag="is_test")
+            split = flag_smallest(rows, "split", id_col, k, among=F.col("label").isin(POSITIVE, NEGATIVE), flag="is_test")
         elif setting == "PU":
             k = math.floor(_exact(holdout_fraction) * positive)
-            split = flag_smallest(rows, "split", "point_id", k, among=F.col("label") == POSITIVE, flag="is_test")
+            split = flag_smallest(rows, "split", id_col, k, among=F.col("label") == POSITIVE, flag="is_test")
             split = split.withColumn("is_test", F.col("is_test") | (F.col("label") == NEGATIVE))
         else:
             raise ValueError("setting must be 'PU' or 'PNU'")
@@ -80,25 +99,52 @@ def train_and_evaluate(
         test = split.where(F.col("is_test")).drop("is_test")
     else:
         train, test = rows, test_rows
+    features = list(features)
+    fit_rows = rows if fit_before_split else None
+    ensemble = None
+    if n_components > 1:
+        source = train if fit_rows is None else fit_rows
+        ensemble, _ = fit_mixture_ensemble(
+            source, features, "label", id_col, n_components=n_components, covariance_type=covariance_type
+        )
     run = label_rows(
         train,
-        hash_id=F.col("point_id"),
-        keep_cols=["point_id", *POINT_FEATURES],
-        features=POINT_FEATURES,
+        hash_id=F.col(id_col),
+        keep_cols=[id_col, *features],
+        features=features,
         low_pct=low,
         high_pct=high,
-        fit_rows=rows if fit_before_split else None,
+        voting=voting,
+        alpha=alpha,
+        alpha_negative=alpha_negative,
+        fit_rows=fit_rows,
+        ensemble=ensemble,
     )
     labelled = sinks.write_labeled_table(
-        run.labelled, f"{name}_training_rows", f"{folder}/training_rows", POINT_FEATURES, keep=["point_id"]
+        run.labelled, f"{name}_training_rows", f"{folder}/training_rows", features, keep=[id_col]
     )
     run.release()
+    return fit_and_test(spark, labelled, test, features, name, folder, num_trees)
+
+
+def fit_and_test(
+    spark: SparkSession,
+    labelled: DataFrame,
+    test: DataFrame,
+    features: Sequence[str],
+    name: str,
+    folder: str,
+    num_trees: int = classifier.NUM_TREES,
+) -> TrainRun:
+    """Train the forest on ``labelled`` (weights in ``alpha``), save it, load it
+    back, and write its predictions and metrics for ``test``, whose first
+    column is its id."""
     train_data = labelled.withColumn("label", F.col("label").cast("int"))
-    model = classifier.train_forest(train_data, POINT_FEATURES, num_trees=num_trees)
+    model = classifier.train_forest(train_data, features, num_trees=num_trees)
     model_path = classifier.save_model(model, f"{folder}/classifier")
     saved = classifier.load_model(model_path)
-    id_col = "point_id" if "point_id" in test.columns else "holdout_id"
-    preds = classifier.predict_proba(saved, test.select(id_col, "label", *POINT_FEATURES))
+    id_col = test.columns[0]
+    preds = classifier.predict_proba(saved, test.select(id_col, "label", *features))
     preds = save_table(preds.select(id_col, "label", "prob"), f"{name}_predictions", f"{folder}/predictions")
     rows_out = metrics.metrics_rows(preds, "label", "prob")
     table = save_table(
@@ -142,6 +188,41 @@ def evaluate_on_external_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.metrics
 
 
+def train_observations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the raw observations as a user would on any table: own label
+    spellings and numeric columns, two-component members, majority votes and
+    half weight for pseudo-normal rows. Re-delivered copies count once.
+    Returns the saved classifier's probability for each held-out row."""
+    observations = spark.read.parquet(f"{data_dir}/observations.parquet")
+    rows = observation_rows(observations).drop("account_id").distinct()
+    run = train_and_evaluate(
+        spark, rows, "train_observations", id_col="obs_id", features=OBSERVATION_FEATURES,
+        n_components=2, voting=MAJORITY, alpha=1.0, alpha_negative=0.5,
+    )
+    return run.predictions.select("obs_id", F.col("label").cast("int").alias("label"), "prob")
+
+
+def pseudo_label_gain_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What pseudo-labels add: the same forest trained on the labelled points
+    alone and on all rows of the labelling run, both tested on the separately
+    labelled source (an error if it lacks a class)."""
+    test = external_test_rows(spark.read.parquet(f"{data_dir}/holdout.parquet"))
+    rows = _point_rows(spark, data_dir)
+    known = rows.where(F.col("label").isin(POSITIVE, NEGATIVE)).withColumn("alpha", F.lit(1.0))
+    runs = {
+        "labelled_only": fit_and_test(
+            spark, known, test, POINT_FEATURES, "labelled_only", run_dir(spark, "labelled_only")
+        ),
+        "with_pseudo_labels": train_and_evaluate(spark, rows, "with_pseudo_labels", test_rows=test),
+    }
+    out = []
+    for name, run in runs.items():
+        total, positive = run.labelled.agg(F.count(F.lit(1)), F.count_if(F.col("label").cast("int") == POSITIVE)).first()
+        auc = run.metrics.where("metric = 'auc'").first()["value"]
+        out.append((name, total, positive, auc))
+    return spark.createDataFrame(out, "run string, training_rows bigint, training_positives bigint, auc double")
+
+
 def score_saved_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of label 1 for every point from the classifier that the
     PNU training run saved, loaded back from storage."""
