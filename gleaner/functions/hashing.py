@@ -19,10 +19,3 @@ def row_hash(purpose: str, id_col: Column | str, seed: int = DEFAULT_SEED) -> Co
     ident = F.col(id_col) if isinstance(id_col, str) else id_col
     key = F.concat(F.lit(f"{seed}:{purpose}:"), ident.cast("string"))
     return F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("bigint")
-
-
-def row_hash_sql(purpose: str, id_sql: str, seed: int = DEFAULT_SEED) -> str:
-    """The same hash as DuckDB SQL text, for oracle queries."""
-    return (
-        f"('0x' || substr(md5('{seed}:{purpose}:' || CAST({id_sql} AS VARCHAR)), 1, 8))::BIGINT"
-    )

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from gleaner.functions.labels import NEGATIVE, POSITIVE, UNLABELED
 from gleaner.operators.mixture import GaussianEnsemble
 from gleaner.operators.percentiles import percentiles
+from gleaner.session import join_small, run_dir
 
 UNANIMOUS = "unanimous"
 MAJORITY = "majority"
@@ -113,8 +114,7 @@ def votes(
     """Add vote counts and decisions to scored unlabelled rows.
 
     Global cut-offs (2K numbers) are inlined as literals; per-group cut-offs
-    are a small table joined on the group columns, which adaptive execution
-    broadcasts when it is small enough.
+    are a table joined on the group columns, broadcast when it is small.
     """
     cuts = score_cutoffs(unlabeled_scored, k, low_pct, high_pct, group_cols, largest_group)
     return votes_from_cuts(unlabeled_scored, cuts, k, voting, group_cols)
@@ -137,7 +137,13 @@ def votes_from_cuts(
             highs = [F.lit(float(rows[m]["high_cut"])) for m in range(k)]
         frame = unlabeled_scored
     else:
-        frame = unlabeled_scored.join(_wide_cuts(cuts, k, group_cols), list(group_cols), "left")
+        # Written first, so that its size is known: a small table goes to the
+        # scored rows, which then need no shuffle on a group that holds most of them.
+        spark = unlabeled_scored.sparkSession
+        wide, path = _wide_cuts(cuts, k, group_cols), f"{run_dir(spark, 'cutoffs')}/cuts"
+        wide.write.parquet(path)
+        wide = spark.read.schema(wide.schema).parquet(path)
+        frame = join_small(unlabeled_scored, wide, list(group_cols), wide.count(), 16 * k + 64, "left")
         lows = [F.col(f"_low_{m}") for m in range(k)]
         highs = [F.col(f"_high_{m}") for m in range(k)]
     cols = vote_columns(k, lows, highs, voting)

@@ -69,12 +69,6 @@ def filter_labels(df: DataFrame, label_col: str, values=None, exclude: bool = Fa
     return df.where(~cond if exclude else cond)
 
 
-def split_condition(split_col: str, name: str) -> Column:
-    if name not in SPLIT_NAMES:
-        raise ValueError(f"split must be one of {SPLIT_NAMES}")
-    return F.col(split_col) == F.lit(name)
-
-
 def clean_name(name: str) -> str:
     """Every character other than a letter, digit or underscore becomes '_'."""
     return re.sub(r"[^0-9A-Za-z_]", "_", name)
@@ -95,11 +89,6 @@ def clean_column_names(names: Sequence[str]) -> list[tuple[int, str, str]]:
 
 
 # ---------------------------------------------------------------- types, nulls
-def to_double(col: str | Column) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return c.cast("double")
-
-
 def fill_value(df: DataFrame, name: str) -> Column:
     """Null (and NaN) replacement by type: 0 for numbers, false for booleans,
     a placeholder for text."""

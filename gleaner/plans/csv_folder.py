@@ -7,6 +7,8 @@ are read by position. Row ids are ``file_name:line_no``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -93,6 +95,46 @@ def label_csv_folder(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     return table
 
 
+def label_quoted_folder(
+    spark: SparkSession,
+    root: str,
+    out_dir: str,
+    *,
+    id_col: str,
+    label_col: str,
+    features: Sequence[str],
+    keep: Sequence[str] = (),
+    positive="1",
+    negative="0",
+) -> DataFrame:
+    """Pseudo-label CSV files with any header and quoted fields.
+
+    Columns are found by name. Rows with a feature that is empty or not a number
+    are quarantined as read; the others are labelled like a table. The result is
+    written as headed CSV with all fields quoted, and returned as a table of
+    ``id_col`` (a number), ``keep``, label, alpha and is_pseudolabel.
+    """
+    names = {f: f"_f{i}" for i, f in enumerate(features)}
+    text = csv.read_quoted(spark, root, [id_col, *features, *keep, label_col])
+    numbers = [F.col(f"`{f}`").try_cast("double").alias(n) for f, n in names.items()]
+    rows = text.select("*", *numbers, F.col(f"`{id_col}`").cast("bigint").alias("_id"))
+    bad = F.lit(False)
+    for n in names.values():
+        bad = bad | F.col(n).isNull() | F.isnan(n)
+    rows.where(bad).select(*[f"`{c}`" for c in text.columns]).write.options(**csv.QUOTED).csv(f"{out_dir}/quarantine")
+    good = rows.where(~bad).withColumn("_label", label_from_spellings(F.col(f"`{label_col}`"), positive, negative))
+    run = label_rows(
+        good, hash_id=F.col("_id"), keep_cols=["_id", *keep], features=list(names.values()), label_col="_label"
+    )
+    out = run.labelled.select(
+        F.col("_id").alias(id_col), *keep, F.col("label").cast("int").alias("label"), "alpha", "is_pseudolabel"
+    )
+    table = save_table(out, "labelled_quoted_rows", f"{out_dir}/rows")
+    run.release()
+    table.write.options(**csv.QUOTED, quoteAll=True).csv(f"{out_dir}/csv")
+    return table
+
+
 LOAD_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType())]
     + [T.StructField(f, T.DoubleType()) for f in FEATURES]

@@ -179,6 +179,7 @@ def _saved_pseudo_label(
         alpha=alpha,
         alpha_negative=alpha_negative,
         group_cols=group_cols,
+        persist_scores=False,
     )
 
 
@@ -195,7 +196,7 @@ def pseudo_label_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     ens = load_ensemble(spark, data_dir, "double_full")
     rows = scoring_rows(pts, ens.feature_names, ["batch_id"])
     out = pseudo_label_rows(
-        rows, ens, ens.feature_names, "label", ["point_id"], 5.0, 95.0, group_cols=["batch_id"]
+        rows, ens, ens.feature_names, "label", ["point_id"], 5.0, 95.0, group_cols=["batch_id"], persist_scores=False
     )
     return out.select("point_id", "batch_id", "label", "alpha", "is_pseudolabel")
 

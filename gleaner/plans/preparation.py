@@ -225,12 +225,9 @@ def assign_batches(spark: SparkSession, data_dir: str, batch_size: int = 10000)
     pts = _points(spark, data_dir).select("point_id")
     ranked = sampling.ordered_positions(pts, ["point_id"], "rank")
     batched = ranked.select("point_id", ((F.col("rank") - 1) / batch_size).cast("bigint").alias("batch_id"))
-    batched = batched.persist()
-    n = batched.count()
-    full = n // batch_size
-    keep = batched.select(F.lit("keep").alias("run"), "point_id", "batch_id")
-    drop = batched.where(F.col("batch_id") < full).select(F.lit("drop").alias("run"), "point_id", "batch_id")
-    return keep.unionByName(drop)
+    whole = F.col("batch_id") < pts.count() // batch_size
+    runs = F.when(whole, F.array(F.lit("keep"), F.lit("drop"))).otherwise(F.array(F.lit("keep")))
+    return batched.select(F.explode(runs).alias("run"), "point_id", "batch_id")
 
 
 def shuffle_rows(spark: SparkSession, data_dir: str) -> DataFrame:

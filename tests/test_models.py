@@ -188,11 +188,9 @@ def test_bracket_route_is_exact_with_copies(spark, accuracy):
         np.testing.assert_allclose(row.values, np.percentile(col, [f * 100 for f in fr]), rtol=1e-12)
 
 
-@pytest.mark.parametrize("limit", [0, 10**9])
-def test_smallest_k_is_exact_on_both_levels(spark, monkeypatch, limit):
+def test_smallest_k_is_exact_with_repeated_ids(spark):
     from gleaner.operators import sampling
 
-    monkeypatch.setattr(sampling, "DIRECT_COLLECT_LIMIT", limit)
     ids = list(range(500)) + [7] * 300  # id 7 arrives 301 times
     df = spark.createDataFrame([(i,) for i in ids], "id long")
     keys = sorted((brute.h("t", i), i) for i in ids)

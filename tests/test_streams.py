@@ -53,3 +53,13 @@ def test_positions_over_many_ranges_with_other_columns_in_use(spark):
     got = sampling.ordered_positions(rows, ["id"], rows_per_range=3000)
     assert got.where("position != id + 1 OR other IS NULL OR text IS NULL").count() == 0
     assert got.select("position").distinct().count() == 40_000
+
+
+def test_quoted_files_are_read_by_their_own_headers(spark, tmp_path):
+    # Made-up files with their columns in different orders.
+    (tmp_path / "a b.csv").write_text('"id","note, long","x"\n1,"say ""hi"", ok",2\n2,,\n')
+    (tmp_path / "b.csv").write_text('x,id,"note, long"\n3,4,"two\nlines"\n')
+    got = csv.read_quoted(spark, str(tmp_path), ["id", "note, long", "x"]).collect()
+    assert sorted(map(tuple, got)) == [("1", 'say "hi", ok', "2"), ("2", None, None), ("4", "two\nlines", "3")]
+    with pytest.raises(ValueError, match="label"):
+        csv.read_quoted(spark, str(tmp_path), ["id", "label"])
