@@ -117,13 +117,18 @@ def fit_quality(
 
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), whole_text(F.col(f"`{text_col}`")).alias("text"))
     rows = texts.join(F.broadcast(chosen), "id").select("id", "label", sample("text").alias("s")).select("id", "label", "s.*")
-    found = sorted(rows.collect(), key=lambda row: (row["id"], row["found"], row["shares"]))
-    return train(
-        [
-            (np.frombuffer(row["found"], dtype=np.uint32), np.frombuffer(row["shares"], dtype=np.float32), row["label"])
-            for row in found
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        samples = [
+            (np.frombuffer(found, dtype=np.uint32), np.frombuffer(weights, dtype=np.float32), label)
+            for batch in batches
+            for found, weights, label in zip(batch["found"], batch["shares"], batch["label"])
         ]
-    )
+        yield pd.DataFrame({"weights": [train(samples).weights.tobytes()]})
+
+    # The sample is bounded, so one task trains on it; the order of steps follows the ids.
+    ordered = rows.repartition(1).sortWithinPartitions("id", "found", "shares")
+    return QualityModel(np.frombuffer(ordered.mapInPandas(fit, "weights binary").first()["weights"], dtype=np.float32))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "quality_score") -> DataFrame:
