@@ -128,7 +128,9 @@ def fit_quality(
 
     # The sample is bounded, so one task trains on it; the order of steps follows the ids.
     ordered = rows.repartition(1).sortWithinPartitions("id", "found", "shares")
-    return QualityModel(np.frombuffer(ordered.mapInPandas(fit, "weights binary").first()["weights"], dtype=np.float32))
+    trained = ordered.mapInPandas(fit, "weights binary").first()
+    # Without rows there may be no task at all.
+    return QualityModel(np.frombuffer(trained["weights"], dtype=np.float32)) if trained else train([])
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "quality_score") -> DataFrame:
