@@ -9,10 +9,11 @@ Two routes give the same numbers:
   aggregate, which holds one group's distinct values in one task;
 * larger groups are bracketed: ``percentile_approx`` gives two values around
   each target rank, one pass counts the rows below the bracket, and only the
-  few rows inside it are ranked exactly (range-partitioned on (group,
-  value), counted per partition, prefix-summed on the driver, picked in one
-  streaming pass). Ranking a whole group that way is the fallback, and the
-  route for per-group fractions.
+  few values inside it are ranked exactly.
+
+Ranking a whole group (range-partitioned on (group, value), counted per
+partition, prefix-summed on the driver, picked in one streaming pass) is the
+fallback, and the route for per-group fractions.
 
 No route sorts a whole group in one task, so a group holding a third of all
 rows is as safe as a small one.
@@ -28,8 +29,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
-from gleaner.session import join_small, ship_package
+from gleaner.session import join_small, run_dir, ship_package
 
 MAX_EXACT_GROUP = 1_000_000
 ROWS_PER_RANGE_PARTITION = 1_000_000
@@ -209,91 +211,97 @@ def _by_ranges(df, value_cols, fractions, group_cols, group_fractions=None) -> D
 def _by_bracket(df, value_cols, fractions, group_cols, accuracy: int = BRACKET_ACCURACY) -> DataFrame:
     """Exact percentiles of large groups without sorting them.
 
-    ``percentile_approx`` (rank error at most n / accuracy) brackets each
-    target rank between two values a <= b; one pass counts the rows below a,
-    equal to a and equal to b, and only the rows strictly between a and b (at
-    most about 8 n / accuracy of them, however many copies a value has) are
-    ranked exactly. A bracket that misses its rank falls back to ranking the
+    ``percentile_approx`` (rank error at most n / accuracy) brackets each target
+    rank between two values a <= b. One aggregate counts the rows below each a,
+    and only the values from a to b, about 6 n / accuracy of them, are counted
+    by value and ranked. Columns stay side by side throughout, so no row is
+    copied per column. A bracket that misses its rank falls back to ranking the
     whole group.
     """
-    ship_package(df.sparkSession)
     spark = df.sparkSession
-    long = _long(df, group_cols, value_cols).persist(StorageLevel.MEMORY_AND_DISK)
-    keys = [*group_cols, "key"]
-    try:
-        eps = 3.0 / accuracy
-        probes = sorted({min(1.0, max(0.0, f + d)) for f in fractions for d in (-eps, eps)})
-        approx = long.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile_approx("v", F.array(*[F.lit(p) for p in probes]), accuracy).alias("q"),
-            F.min("v").alias("lo"),
-            F.max("v").alias("hi"),
-        ).collect()
-        brackets, info = [], {}
-        for r in approx:
-            key = tuple(r[k] for k in keys)
-            q = dict(zip(probes, r["q"]))
-            for fi, f in enumerate(fractions):
-                a = r["lo"] if f - eps <= 0 else q[min(1.0, max(0.0, f - eps))]
-                b = r["hi"] if f + eps >= 1 else q[min(1.0, max(0.0, f + eps))]
-                brackets.append((*key, fi, float(a), float(b)))
-            info[key] = int(r["n"])
-        key_types = [f for f in long.select(*keys).schema.fields]
-        br = spark.createDataFrame(
-            brackets,
-            T.StructType(key_types + [T.StructField("_cut", T.IntegerType()), T.StructField("_a", T.DoubleType()), T.StructField("_b", T.DoubleType())]),
-        )
-        tagged = join_small(long, br, keys, len(brackets), 96)
-        counts = tagged.groupBy(*keys, "_cut").agg(
-            F.count_if(F.col("v") < F.col("_a")).alias("below"),
-            F.count_if(F.col("v") == F.col("_a")).alias("eq_a"),
-            F.count_if((F.col("v") == F.col("_b")) & (F.col("_b") > F.col("_a"))).alias("eq_b"),
-            F.count_if((F.col("v") > F.col("_a")) & (F.col("v") < F.col("_b"))).alias("inner"),
-        ).collect()
-        bounds = {b[:-3] + (b[-3],): (b[-2], b[-1]) for b in brackets}
-        cuts = {tuple(r[k] for k in keys) + (r["_cut"],): r for r in counts}
-        interior = tagged.where((F.col("v") > F.col("_a")) & (F.col("v") < F.col("_b"))).select(
-            *keys, "_cut", "v"
+    work = run_dir(spark, "percentiles")
+    eps = 3.0 / accuracy
+    cuts = [(i, j) for i in range(len(value_cols)) for j in range(len(fractions))]
+    rows = df.select(*group_cols, *[F.col(v).cast("double").alias(f"_v{i}") for i, v in enumerate(value_cols)])
+
+    probes = F.array(*[F.lit(min(1.0, max(0.0, f + d))) for f in fractions for d in (-eps, eps)])
+    aggs = []
+    for i in range(len(value_cols)):
+        v = F.col(f"_v{i}")
+        aggs += [F.min(v).alias(f"_low{i}"), F.max(v).alias(f"_high{i}"), F.percentile_approx(v, probes, accuracy).alias(f"_q{i}")]
+    ends = []
+    for i, j in cuts:
+        first = F.col(f"_low{i}") if fractions[j] <= eps else F.col(f"_q{i}")[2 * j]
+        last = F.col(f"_high{i}") if fractions[j] >= 1 - eps else F.col(f"_q{i}")[2 * j + 1]
+        ends += [first.alias(f"_a{i}_{j}"), last.alias(f"_b{i}_{j}")]
+    brackets = rows.groupBy(*group_cols).agg(*aggs).select(*group_cols, *ends)
+    brackets.write.parquet(f"{work}/brackets")
+    brackets = spark.read.schema(brackets.schema).parquet(f"{work}/brackets")
+    if group_cols:
+        rows = join_small(rows, brackets, group_cols, brackets.count(), 16 * len(cuts) + 64)
+    else:
+        only = brackets.first()
+        rows = rows.select("*", *[F.lit(only[c]).cast("double").alias(c) for c in brackets.columns])
+
+    def v(i):
+        return F.col(f"_v{i}")
+
+    below = rows.groupBy(*group_cols).agg(
+        *[F.count(v(i)).alias(f"_n{i}") for i in range(len(value_cols))],
+        *[F.count_if(v(i) < F.col(f"_a{i}_{j}")).alias(f"_c{i}_{j}") for i, j in cuts],
+    )
+    below = below.select(
+        *group_cols,
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(value_cols[i]).alias("key"),
+                        F.lit(j).alias("cut"),
+                        F.col(f"_n{i}").alias("n"),
+                        F.col(f"_c{i}_{j}").alias("below"),
+                        ((F.col(f"_n{i}") - 1) * F.lit(fractions[j])).alias("at"),
+                    )
+                    for i, j in cuts
+                ]
+            )
+        ),
+    ).where("n > 0")
+    inside = [
+        F.when(
+            v(i).between(F.col(f"_a{i}_{j}"), F.col(f"_b{i}_{j}")),
+            F.struct(F.lit(value_cols[i]).alias("key"), F.lit(j).alias("cut"), v(i).alias("v")),
         )
-        plans, needs, failed = {}, {}, set()
-        for key, n in info.items():
-            for fi, lo, hi, w in _ranks_of(fractions, n):
-                c = cuts[key + (fi,)]
-                a, b = bounds[key + (fi,)]
-                picks = []
-                for rank in (lo, hi):
-                    local = rank - c["below"]
-                    if local < 0 or local >= c["eq_a"] + c["inner"] + c["eq_b"]:
-                        failed.add(key)
-                        break
-                    if local < c["eq_a"]:
-                        picks.append(("value", a))
-                    elif local < c["eq_a"] + c["inner"]:
-                        picks.append(("rank", local - c["eq_a"]))
-                        needs.setdefault(key + (fi,), set()).add(local - c["eq_a"])
-                    else:
-                        picks.append(("value", b))
-                plans[(key, fi)] = (picks, w)
-        _, inner_values = _values_at_ranks(interior, [*keys, "_cut"], lambda k, n: sorted(needs.get(k, ())))
-        rows = []
-        for key, n in info.items():
-            if key in failed:
-                continue
-            vals = []
-            for fi in range(len(fractions)):
-                picks, w = plans[(key, fi)]
-                got = [v if kind == "value" else inner_values[(key + (fi,), v)] for kind, v in picks]
-                vals.append(got[0] + (got[1] - got[0]) * w)
-            rows.append((*key, n, vals))
-        result = _result(df, group_cols, rows)
-        if failed:
-            missing = spark.createDataFrame([k for k in failed], T.StructType(key_types))
-            rest = join_small(long, missing, keys, len(failed), 64)
-            fallback = _by_ranges_long(rest, keys, fractions)
-            result = result.unionByName(_result(df, group_cols, fallback))
+        for i, j in cuts
+    ]
+    inner = rows.select(*group_cols, F.inline(F.array_compact(F.array(*inside))))
+    inner = inner.groupBy(*group_cols, "key", "cut", "v").agg(F.count(F.lit(1)).alias("c"))
+    upto = F.sum("c").over(Window.partitionBy(*group_cols, "key", "cut").orderBy("v"))
+    keys = [*group_cols, "key", "cut"]
+    ranked = below.join(inner.withColumn("upto", upto), keys, "left")
+
+    def value_at(rank):
+        local = rank - F.col("below")
+        return F.max(F.when((local >= F.col("upto") - F.col("c")) & (local < F.col("upto")), F.col("v")))
+
+    low = F.floor("at")
+    found = ranked.groupBy(*keys, "n", "at").agg(
+        value_at(low).alias("lo"), value_at(F.least(low + 1, F.col("n") - 1)).alias("hi")
+    )
+    value = F.col("lo") + (F.col("hi") - F.col("lo")) * (F.col("at") - F.floor("at"))
+    result = found.groupBy(*group_cols, "key", "n").agg(
+        F.array(*[F.max(F.when(F.col("cut") == j, value)) for j in range(len(fractions))]).alias("values")
+    )
+    result.write.parquet(f"{work}/result")
+    result = spark.read.schema(result.schema).parquet(f"{work}/result")
+    missed = result.where(F.exists("values", lambda x: x.isNull())).select(*group_cols, "key")
+    count = missed.count()
+    if not count:
         return result
-    finally:
-        long.unpersist()
+    ship_package(spark)
+    long = join_small(_long(df, group_cols, value_cols), missed, [*group_cols, "key"], count, 64)
+    whole = _result(df, group_cols, _by_ranges_long(long, [*group_cols, "key"], fractions))
+    return result.where(~F.exists("values", lambda x: x.isNull())).unionByName(whole)
 
 
 def _by_ranges_long(long: DataFrame, keys: list[str], fractions) -> list[tuple]:

@@ -101,6 +101,15 @@ def test_percentile_routes_agree(spark):
         np.testing.assert_allclose(row.values, np.percentile(col, [f * 100 for f in fr]), rtol=1e-12)
 
 
+def test_bracket_route_without_groups(spark):
+    values = np.random.default_rng(3).normal(size=(5000, 2)).round(2)
+    df = spark.createDataFrame(pd.DataFrame(values, columns=["v", "w"]))
+    got = {r.key: r for r in percentiles(df, ["v", "w"], [0.001, 0.37, 0.9], max_exact_group=10).collect()}
+    for i, name in enumerate(["v", "w"]):
+        assert got[name].n == 5000
+        np.testing.assert_allclose(got[name]["values"], np.percentile(values[:, i], [0.1, 37, 90]), rtol=1e-12)
+
+
 def test_constant_scores_give_no_pseudo_labels(spark):
     ens = GaussianEnsemble(["a"], [[Component(1.0, np.zeros(1), np.eye(1))]])
     from gleaner.operators.pseudolabel import pseudo_label
