@@ -9,10 +9,10 @@ under a common key. At a similarity of 0.8, one pair in ten thousand differs in
 more than 25 symbols; pairs of higher similarity are safer still.
 
 No step writes out the pairs of a group. Documents with equal sets are one node.
-The nodes under a key are compared by signature and only a spanning forest of
-the close ones is kept; its components are clusters outside which no node has a
-possible partner. Within a cluster the full shingle sets are compared, and again
-only links that join something are kept. Large keys and clusters are dealt into
+The nodes under a key are compared by signature, and only one link per node, to
+the smallest id it is joined with, is kept; the components of these links are
+clusters outside which no node has a possible partner. Within a cluster the full
+shingle sets are compared, and again one link per node is kept. Large keys and clusters are dealt into
 blocks of bounded size, and every two blocks meet in one place.
 """
 
@@ -76,29 +76,36 @@ def chunk_keys(nodes: DataFrame) -> DataFrame:
     return nodes.select("id", F.explode(F.array(*keys)).alias("key"))
 
 
-def forest(count: int, partners) -> list[tuple[int, int]]:
-    """Pairs that join 0..count-1 into the components of a relation.
-    ``partners(i, others)`` says which of ``others`` are related to i; nodes that
-    are joined already are not compared."""
+def joined(count: int, partners) -> np.ndarray:
+    """Component of each of 0..count-1 under a relation. ``partners(i, others)``
+    says which of ``others`` are related to i; nodes that are joined already are
+    not compared."""
     root = np.arange(count)
-    found = []
     for i in range(count - 1):
         others = i + 1 + np.flatnonzero(root[i + 1 :] != root[i])
         for j in others[partners(i, others)] if len(others) else ():
             if root[i] != root[j]:
                 root[root == root[j]] = root[i]
-                found.append((i, int(j)))
-    return found
+    return root
 
 
-def close_signatures(rows: list[tuple]) -> list[tuple[int, int]]:
-    """Rows of (id, signature) that differ in few enough symbols."""
+def stars(ids: list[int], roots: np.ndarray) -> list[tuple[int, int]]:
+    """Links from the members of each component to its smallest id. Blocks that
+    share members then mostly report the same links."""
+    least: dict[int, int] = {}
+    for i, root in zip(ids, roots.tolist()):
+        least[root] = min(i, least.get(root, i))
+    return [(i, least[root]) for i, root in zip(ids, roots.tolist()) if i != least[root]]
+
+
+def close_signatures(rows: list[tuple]) -> np.ndarray:
+    """Components of rows (id, signature) that differ in few enough symbols."""
     table = np.frombuffer(b"".join(row[1] for row in rows), dtype=np.uint8).reshape(len(rows), -1)
-    return forest(len(rows), lambda i, others: (table[others] != table[i]).sum(axis=1) <= MAX_DIFFERENCES)
+    return joined(len(rows), lambda i, others: (table[others] != table[i]).sum(axis=1) <= MAX_DIFFERENCES)
 
 
-def similar_texts(rows: list[tuple], width: int, percent: int) -> list[tuple[int, int]]:
-    """Rows of (id, text) whose full shingle sets reach the similarity."""
+def similar_texts(rows: list[tuple], width: int, percent: int) -> np.ndarray:
+    """Components of rows (id, text) whose full shingle sets reach the similarity."""
     sets = [shingle_set(text, width) for _, text in rows]
     sizes = np.array([len(shingles) for shingles in sets])
     starts = np.r_[0, np.cumsum(sizes)[:-1]]
@@ -112,7 +119,7 @@ def similar_texts(rows: list[tuple], width: int, percent: int) -> list[tuple[int
         mine[own] = 0
         return 100 * common >= percent * (sizes[i] + sizes[others] - common)
 
-    return forest(len(rows), partners)
+    return joined(len(rows), partners)
 
 
 def joined_in_blocks(rows: DataFrame, group: str, blocks: Column, value: str, compare) -> DataFrame:
@@ -129,7 +136,7 @@ def joined_in_blocks(rows: DataFrame, group: str, blocks: Column, value: str, co
         for _, cell in groupby(every, key=lambda row: row[:3]):
             members = [row[3:] for row in cell]
             if len(members) > 1:
-                links += [(members[i][0], members[j][0]) for i, j in compare(members)]
+                links += stars([member[0] for member in members], compare(members))
             if len(links) > 10_000:
                 yield pd.DataFrame(links, columns=["a", "b"])
                 links = []
