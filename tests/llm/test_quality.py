@@ -3,7 +3,6 @@
 import zlib
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from gleaner.llm import quality
 
