@@ -47,3 +47,12 @@ def odd_dir(data_root):
     if not os.path.isdir(path):
         pytest.skip("no odd tables")
     return path
+
+
+@pytest.fixture
+def few_trees(monkeypatch):
+    """Train small forests where only the run around them is tested."""
+    from gleaner.operators import classifier
+
+    fit = classifier.train_forest
+    monkeypatch.setattr(classifier, "train_forest", lambda rows, names, **kw: fit(rows, names, **(kw | {"num_trees": 20})))

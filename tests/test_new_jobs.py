@@ -2,7 +2,6 @@
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from gleaner.plans import labeling, models, prepare, training
 from tests import brute
@@ -78,12 +77,6 @@ def auc(labels, prob):
     return float(np.sum(np.diff(x) * (y[1:] + y[:-1]) / 2))
 
 
-@pytest.fixture
-def few_trees(monkeypatch):
-    fit = training.classifier.train_forest
-    monkeypatch.setattr(training.classifier, "train_forest", lambda rows, names, **kw: fit(rows, names, **(kw | {"num_trees": 20})))
-
-
 def test_training_on_observations(spark, data_root, few_trees):
     folder = f"{data_root}/sf0.01"
     obs = table(folder, "observations").drop_duplicates("obs_id")

@@ -9,7 +9,7 @@ import pytest
 
 from gleaner.plans import labeling, models, preparation, prepare, profiling, training
 from tests import brute
-from tests.test_new_jobs import POINTS, auc, features, few_trees, table
+from tests.test_new_jobs import POINTS, auc, features, table
 
 NUMERIC = ["amount", "latency_ms", "balance_delta", "item_count", "retry_count"]
 
