@@ -40,6 +40,9 @@ APART_NAMES = set(
     "cookies copyright disqus footer menu modal nav navbar navigation newsletter notice notification pagination popup promo "
     "promoted related respond share sharing sidebar skip social sponsor sponsored subscribe toolbar widget".split()
 )
+COMMENT_NAMES = {"comment", "comments", "disqus", "respond"}
+# A name such as has-sidebar or no-comments tells of the layout, not of the element: it is one word here.
+WORDS = re.compile("(?:has|no|with|without)[-_]+[a-z]+|[a-z]+")
 ARTICLE = {"article", "main"}
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 
@@ -47,30 +50,63 @@ SMOOTHING = 1.5  # standard deviation, in lines
 REACH = 4
 
 
+class Region:
+    """An open or closed element that says what its content is: an article, or one named like a menu or advert."""
+
+    def __init__(self, tag: str, parent: int, comments: bool = False):
+        self.tag, self.parent, self.comments = tag, parent, comments
+        self.depth = 1
+        self.number = -1  # among the named elements
+        self.title = False
+        self.chars = 0
+
+
 class PageLines(HTMLParser):
-    """Collects the lines of one page: text, tags, whether apart, whether in an article."""
+    """Collects the lines of one page: text, tags, whether apart, outermost article, innermost named element."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, bool, bool]] = []
+        self.lines: list[tuple[str, int, bool, Region | None, int]] = []
         self.pieces: list[str] = []
         self.tags = 0
         self.apart, self.apart_depth = "", 0
-        self.article, self.article_depth = "", 0
+        self.named: list[Region] = []  # in page order
+        self.open: list[Region] = []
+        self.articles: list[Region] = []  # the open ones
+        self.within = -1  # number of the innermost open named element
+        self.own_article = False  # an article has text outside all named elements
 
     def end_line(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            self.lines.append((text, self.tags, bool(self.apart), bool(self.article)))
+            article = self.articles[0] if self.articles else None
+            self.lines.append((text, self.tags, bool(self.apart), article, self.within))
+            if not self.apart and self.within < 0:
+                self.own_article |= any(region.tag == "article" for region in self.articles)
         self.pieces, self.tags = [], 0
 
-    def stands_apart(self, tag: str, attrs: list) -> bool:
-        if tag in APART or tag == "header" and not self.article:
-            return True
-        if tag in ("html", "body", *ARTICLE):
-            return False
+    def begin(self, tag: str, attrs: list) -> Region | None:
+        """The region that the element begins, if any."""
+        if tag in ARTICLE:
+            return None if any(region.tag == tag for region in self.articles) else Region(tag, -1)
+        if tag in ("html", "body"):
+            return None
         names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
-        return bool(names) and not APART_NAMES.isdisjoint(re.findall("[a-z]+", names.lower()))
+        words = APART_NAMES.intersection(WORDS.findall(names.lower())) if names else ()
+        return Region(tag, self.within, not COMMENT_NAMES.isdisjoint(words)) if words else None
+
+    def close_region(self, at: int) -> None:
+        """Ends an open region and the named elements left open in it."""
+        self.open[at:] = [region for region in self.open[at + 1 :] if region.tag in ARTICLE]
+        self.settle()
+
+    def settle(self) -> None:
+        self.articles = [region for region in self.open if region.tag in ARTICLE]
+        named = next((region for region in reversed(self.open) if region.tag not in ARTICLE), None)
+        self.within = named.number if named else -1
+
+    def innermost(self, tag: str) -> int:
+        return next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i].tag == tag), -1)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCKS:
@@ -78,37 +114,69 @@ class PageLines(HTMLParser):
         self.tags += 1
         if tag in VOID:
             return
-        if self.apart:
+        if tag in ARTICLE:
             # An article does not lie in a menu or header: that one was left open.
-            if tag in ARTICLE and self.apart in ("nav", "header", "menu", "ul"):
+            if self.apart in ("nav", "header", "menu"):
                 self.apart = ""
-            else:
-                self.apart_depth += tag == self.apart
-                return
-        if self.stands_apart(tag, attrs):
+            if self.open and self.open[-1].tag == "ul":
+                self.close_region(len(self.open) - 1)
+        if self.apart:
+            self.apart_depth += tag == self.apart
+        elif tag in APART or tag == "header" and not self.articles:
             self.end_line()
             self.apart, self.apart_depth = tag, 1
-        elif self.article:
-            self.article_depth += tag == self.article
-        elif tag in ARTICLE:
-            self.article, self.article_depth = tag, 1
+        elif region := self.begin(tag, attrs):
+            self.end_line()
+            if tag not in ARTICLE:
+                region.number = len(self.named)
+                self.named.append(region)
+            self.open.append(region)
+            self.settle()
+        elif (at := self.innermost(tag)) >= 0:
+            self.open[at].depth += 1
+        if tag == "h1" and not self.apart and self.within >= 0:
+            self.named[self.within].title = True
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCKS or tag == self.apart:
+        at = -1 if self.apart else self.innermost(tag)
+        if tag in BLOCKS or tag == self.apart or at >= 0:
             self.end_line()
         self.tags += 1
         if tag == self.apart:
             self.apart_depth -= 1
             if not self.apart_depth:
                 self.apart = ""
-        elif tag == self.article and not self.apart:
-            self.article_depth -= 1
-            if not self.article_depth:
-                self.article = ""
+        elif at >= 0:
+            self.open[at].depth -= 1
+            if not self.open[at].depth:
+                self.close_region(at)
 
     def handle_data(self, data: str) -> None:
         self.pieces.append(data)
 
+    def set_apart(self) -> list[bool]:
+        """Whether each line stands apart, by its element or by the name of one around it.
+
+        Layout wrappers are often named after what they hold besides the story. So a
+        name does not count on an element with half of the page's text or more, if
+        the page's title is in it or no article lies outside the named elements.
+        Comments can be longer than the story: for them only the title counts."""
+        total = 0
+        for text, _, apart, _, within in self.lines:
+            if not apart:
+                total += len(text)
+                if within >= 0:
+                    self.named[within].chars += len(text)
+        for region in reversed(self.named):
+            if region.parent >= 0:
+                self.named[region.parent].chars += region.chars
+                self.named[region.parent].title |= region.title
+        stands: list[bool] = []
+        for region in self.named:
+            wrapper = region.chars * 2 >= total and (region.title or not region.comments and not self.own_article)
+            stands.append(not wrapper or region.parent >= 0 and stands[region.parent])
+        return [apart or within >= 0 and stands[within] for _, _, apart, _, within in self.lines]
+
 
 def clusters(smooth: np.ndarray, ratios: np.ndarray) -> np.ndarray:
     """Runs of lines above the threshold, the standard deviation of the page's
@@ -136,15 +204,16 @@ def main_text(html: str) -> str:
     lines = page.lines
     if not lines:
         return ""
-    ratios = np.array([0.0 if apart else len(text) / max(tags, 1) for text, tags, apart, _ in lines])
+    apart = page.set_apart()
+    ratios = np.array([0.0 if out else len(line[0]) / max(line[1], 1) for line, out in zip(lines, apart)])
     weights = np.exp(-0.5 * (np.arange(-REACH, REACH + 1) / SMOOTHING) ** 2)
     smooth = np.convolve(np.pad(ratios, REACH), weights / weights.sum(), "valid")
     # A page with an article element says itself where its content is.
-    if any(article and not apart for _, _, apart, article in lines):
-        content = [article for *_, article in lines]
+    if any(line[3] and not out for line, out in zip(lines, apart)):
+        content = [line[3] is not None for line in lines]
     else:
         content = clusters(smooth, ratios)
-    return " ".join([line[0] for line, take in zip(lines, content) if take and not line[2]])
+    return " ".join([line[0] for line, take, out in zip(lines, content, apart) if take and not out])
 
 
 def extract_text(

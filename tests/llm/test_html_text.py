@@ -35,6 +35,21 @@ def test_what_stands_apart_is_left_out(around):
     assert html_text.main_text(page) == "Title One bold word Two lines"
 
 
+@pytest.mark.parametrize("names", ["content has-sidebar", "no-sidebar", "with-comments", "left-sidebar-layout", "widget page"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_names_of_layout_wrappers_do_not_hide_the_story(names, tag):
+    comments = f"<div class='comments'><article><p>{LONG}</p></article></div>"
+    page = f"<body>{MENU}<div class='{names}'><{tag}><p>{LONG}</p><p>{LONG}</p></{tag}><div class=sidebar>{LONG}</div>{comments}</div></body>"
+    assert html_text.main_text(page) == f"{LONG} {LONG}"
+
+
+def test_comments_longer_than_the_story_stay_out():
+    comments = "<div id=comments>" + f"<article><p>{LONG}</p></article>" * 9 + "</div>"
+    for story in (f"<article><p>{LONG}</p></article>", f"<div><p>{LONG}</p></div>"):
+        assert html_text.main_text(f"<body>{story}{comments}</body>") == LONG
+        assert html_text.main_text(f"<body><div class=with-comments>{story}{comments}</div></body>") == LONG
+
+
 @pytest.mark.parametrize("page,text", [("", ""), ("plain text", "plain text"), ("<p", ""), ("<nav>x", ""), ("<p>a &eacute;&#x41;&nbsp; b", "a éA b"), ("a < b", "a < b")])
 def test_odd_pages(page, text):
     assert html_text.main_text(page) == text
