@@ -3,15 +3,17 @@
 The standard library's parser streams a page's events into lines, one for each
 block element. A line's ratio is its characters per tag. Ratios are smoothed
 with a Gaussian over neighbouring lines and compared with the page's threshold,
-which clusters the lines into content and the rest; the smoothing keeps short
-paragraphs between long ones. Elements that name their purpose take part in
-the weighing: menus, footers, forms, adverts, notices and comments have a ratio
-of zero and are never text, lines of an article element are always content.
+their standard deviation, which clusters the lines into content and the rest; the
+smoothing keeps short paragraphs between long ones. Elements that name their
+purpose take part in the weighing: menus, footers, forms, adverts, notices and
+comments have a ratio of zero and are never text, lines of an article element
+weigh more than others, and an article that is mostly content is kept whole.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -46,6 +48,7 @@ WORDS = re.compile("(?:has|no|with|without)[-_]+[a-z]+|[a-z]+")
 ARTICLE = {"article", "main"}
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 
+ARTICLE_WEIGHT = 2  # of a line in an article or main element, against any other line
 SMOOTHING = 1.5  # standard deviation, in lines
 REACH = 4
 
@@ -178,11 +181,10 @@ class PageLines(HTMLParser):
         return [apart or within >= 0 and stands[within] for _, _, apart, _, within in self.lines]
 
 
-def clusters(smooth: np.ndarray, ratios: np.ndarray) -> np.ndarray:
-    """Runs of lines above the threshold, the standard deviation of the page's
-    smoothed ratios. Smoothing also lifts the last menu entry before a story and
-    the first one after it, so runs end at lines that have some text themselves."""
-    threshold = min(smooth.std(), smooth.max())
+def clusters(smooth: np.ndarray, ratios: np.ndarray, threshold: float) -> np.ndarray:
+    """Runs of lines above the threshold. Smoothing also lifts the last menu entry
+    before a story and the first one after it, so runs end at lines that have some
+    text themselves."""
     content = smooth >= threshold
     for order in (range(len(content)), range(len(content) - 1, -1, -1)):
         inside = False
@@ -208,11 +210,17 @@ def main_text(html: str) -> str:
     ratios = np.array([0.0 if out else len(line[0]) / max(line[1], 1) for line, out in zip(lines, apart)])
     weights = np.exp(-0.5 * (np.arange(-REACH, REACH + 1) / SMOOTHING) ** 2)
     smooth = np.convolve(np.pad(ratios, REACH), weights / weights.sum(), "valid")
-    # A page with an article element says itself where its content is.
-    if any(line[3] and not out for line, out in zip(lines, apart)):
-        content = [line[3] is not None for line in lines]
-    else:
-        content = clusters(smooth, ratios)
+    content = clusters(smooth * [ARTICLE_WEIGHT if line[3] else 1 for line in lines], ratios, min(smooth.std(), smooth.max()))
+    # An article is one text: with half of it in content lines, or half of the page's
+    # text in it, its short lines are content too.
+    size, found, total = Counter(), Counter(), 0
+    for (text, _, _, article, _), take, out in zip(lines, content, apart):
+        if not out:
+            total += len(text)
+            size[article] += len(text)
+            found[article] += len(text) * bool(take)
+    whole = {article for article in size if article and 2 * max(found[article] / size[article], size[article] / total) >= 1}
+    content = [take or line[3] in whole for line, take in zip(lines, content)]
     return " ".join([line[0] for line, take, out in zip(lines, content, apart) if take and not out])
 
 

@@ -50,6 +50,18 @@ def test_comments_longer_than_the_story_stay_out():
         assert html_text.main_text(f"<body><div class=with-comments>{story}{comments}</div></body>") == LONG
 
 
+def test_story_outside_the_only_article_element():
+    card = "<article><a href='/x'><b>More</b></a> <a href='/y'><i>news</i></a></article>"
+    page = f"<body>{MENU}<div><h1>The title of the story</h1>{f'<p>{LONG}</p>' * 5}</div>{MENU}{card}{MENU}</body>"
+    assert html_text.main_text(page) == " ".join(["The title of the story"] + [LONG] * 5)
+
+
+@pytest.mark.parametrize("lines", [[LONG * 40, *["Yes."] * 12, LONG * 5, "No."], [LONG * 60, *[LONG] * 100]])
+def test_short_lines_of_an_article_stay(lines):
+    page = f"<body>{MENU}<article>{''.join(f'<p>{line}</p>' for line in lines)}</article>{MENU}</body>"
+    assert html_text.main_text(page) == " ".join(lines)
+
+
 @pytest.mark.parametrize("page,text", [("", ""), ("plain text", "plain text"), ("<p", ""), ("<nav>x", ""), ("<p>a &eacute;&#x41;&nbsp; b", "a éA b"), ("a < b", "a < b")])
 def test_odd_pages(page, text):
     assert html_text.main_text(page) == text
