@@ -1,16 +1,17 @@
 """Packing documents into training sequences of several permitted lengths.
 
 Documents longer than the largest sequence are cut into pieces. Pieces are dealt
-at random into groups of bounded size, and each group is packed by itself,
-longest piece first: a piece goes into the open sequence that it fills best. If
-none has room, a new one is opened, of the length whose cost per position is
-least among those that can hold the piece. At the end every sequence shrinks to
-the smallest permitted length that holds its contents.
+at random into groups of bounded size, and each group is packed by itself. A
+sequence begins with the longest piece that is left and takes, again and again,
+the piece that fits its room best. This is tried at every permitted length; the
+sequence gets the length that costs least per position in use, after shrinking
+to the smallest one that holds its contents. So pieces of just over half a
+length share a longer sequence, unless enough short ones are left to fill up.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left
 from collections.abc import Sequence
 
 import numpy as np
@@ -36,26 +37,45 @@ def best_fit(lengths: Sequence[int], sizes: Sequence[int]) -> tuple[np.ndarray,
     """Sequence number, start in the sequence and sequence length of every piece.
     ``lengths`` come longest first, and none exceeds the largest of ``sizes``."""
     sizes = sorted(sizes)
-    # Per piece length, the size to open: the cheapest per position that fits.
-    cheapest = [min(sizes[i:], key=lambda size: sequence_cost(size) / size) for i in range(len(sizes))]
-    open_bins: list[tuple[int, int]] = []  # (room left, number), in order
-    used: list[int] = []
-    opened: list[int] = []
-    place, start = np.empty(len(lengths), dtype=np.int64), np.empty(len(lengths), dtype=np.int64)
-    for i, length in enumerate(lengths):
-        at = bisect_left(open_bins, (length, -1))
-        if at < len(open_bins):
-            room, number = open_bins.pop(at)
-        else:
-            number, room = len(used), cheapest[bisect_left(sizes, length)]
-            used.append(0)
-            opened.append(room)
-        place[i], start[i] = number, used[number]
-        used[number] += length
-        if room > length:
-            insort(open_bins, (room - length, number))
-    final = np.array([sizes[bisect_left(sizes, length)] for length in used], dtype=np.int64)
-    return place, start, final[place] if len(lengths) else place
+    count = len(lengths)
+    order = [-length for length in lengths]
+    following = list(range(count + 1))  # a free piece leads to itself, a packed one towards the next free one
+
+    def free(i: int) -> int:
+        while following[i] != i:
+            following[i] = following[following[i]]
+            i = following[i]
+        return i
+
+    def shrunk(used: int) -> int:
+        return sizes[bisect_left(sizes, used)]
+
+    def fill(first: int, size: int) -> tuple[list[int], int]:
+        """Pieces of a sequence that begins with ``first``, and the positions they use."""
+        at, pieces, used = first, [first], lengths[first]
+        while used < size:
+            at = free(max(at + 1, bisect_left(order, used - size)))
+            if at == count or not lengths[at]:
+                break
+            pieces.append(at)
+            used += lengths[at]
+        return pieces, used
+
+    # Pieces without a length take no room: they stay at the start of the first sequence.
+    place, start = np.zeros(count, dtype=np.int64), np.zeros(count, dtype=np.int64)
+    final: list[int] = []
+    first = free(0)
+    while first < count and lengths[first]:
+        tries = [fill(first, size) for size in reversed(sizes) if size >= lengths[first]]
+        pieces, used = min(tries, key=lambda found: sequence_cost(shrunk(found[1])) / found[1])
+        at = 0
+        for i in pieces:
+            place[i], start[i] = len(final), at
+            at += lengths[i]
+            following[i] = i + 1
+        final.append(shrunk(used))
+        first = free(first)
+    return place, start, np.array(final or sizes[:1], dtype=np.int64)[place]
 
 
 def pack_sequences(

@@ -10,18 +10,27 @@ from gleaner.llm import packing
 
 
 def plain(lengths, sizes):
-    """Best fit by looking at every open sequence."""
-    bins, out = [], []
-    for length in lengths:
-        fits = [(room - used, n) for n, (room, used) in enumerate(bins) if room - used >= length and room > used]
-        if fits:
-            n = min(fits)[1]
-        else:
-            n = len(bins)
-            bins.append([min((s for s in sizes if s >= length), key=lambda s: packing.sequence_cost(s) / s), 0])
-        out.append((n, bins[n][1]))
-        bins[n][1] += length
-    return [(n, start, min(s for s in sizes if s >= bins[n][1])) for n, start in out]
+    """Fill one sequence after the other, looking at every piece that is left."""
+    left, out, number = [i for i, length in enumerate(lengths) if length], {}, 0
+    while left:
+        options = []
+        for size in sorted(sizes, reverse=True):
+            taken, used = [], 0
+            for i in left:
+                if used + lengths[i] <= size:
+                    taken.append(i)
+                    used += lengths[i]
+                elif not taken:
+                    break
+            if taken:
+                final = min(s for s in sizes if s >= used)
+                options.append((packing.sequence_cost(final) / used, len(options), taken, final))
+        _, _, taken, final = min(options)
+        for n, i in enumerate(taken):
+            out[i] = (number, sum(lengths[j] for j in taken[:n]), final)
+        left = [i for i in left if i not in out]
+        number += 1
+    return [out.get(i, (0, 0, out[0][2] if out else min(sizes))) for i in range(len(lengths))]
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -32,6 +41,21 @@ def test_matches_plain_best_fit(seed):
     assert list(got) == plain(lengths, (25, 50, 100))
 
 
+def cost_per_position(lengths):
+    number, _, size = packing.best_fit(lengths, packing.SEQUENCE_BYTES)
+    return sum(packing.sequence_cost(n) for n in dict(zip(number.tolist(), size.tolist())).values()) / sum(lengths)
+
+
+def test_pieces_over_half_a_length_share_longer_sequences():
+    """Alone in 4,096 positions each, they would cost 2.07 per position."""
+    assert cost_per_position([2100] * 700) < 1.4
+    assert cost_per_position([2100] * 700 + [900] * 7) < 1.4
+    size = packing.best_fit([2100] * 8, packing.SEQUENCE_BYTES)[2]
+    assert size.tolist() == [16384] * 7 + [4096]
+    # With short pieces enough, the cheap short sequences are full.
+    assert set(packing.best_fit([2100] * 50 + [1996] * 50, packing.SEQUENCE_BYTES)[2].tolist()) == {4096}
+
+
 def check(rows, lengths, sizes):
     """Every position of every document once, and no two pieces in one place."""
     pieces, sequences = defaultdict(list), defaultdict(list)
