@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleaner.llm.exact_dedup import exact_copies, keep_rows
+from gleaner.llm.exact_dedup import drop_copies, exact_copies
 from gleaner.llm.near_dedup import near_duplicates
 from gleaner.llm.packing import pack_sequences
 from gleaner.llm.quality import KEEP_SCORE, fit_document_quality, score_quality
@@ -26,14 +26,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of all that have the same text. Empty and null
-    texts are one group; repeated rows are kept once, rows without an id all stay."""
-    return keep_rows(docs, exact_copies(docs))
+    texts are one group; repeated rows are kept once, rows without an id all stay, and
+    so do different texts with one id."""
+    return drop_copies(docs, exact_copies)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group linked by sharing four in five of their five-word
-    shingles. Texts without words stay; repeated rows are kept once, rows without an id stay."""
-    return keep_rows(docs, near_duplicates(docs))
+    shingles. Texts without words stay; repeated rows are kept once, rows without an id stay.
+    Different texts with one id are compared like any others."""
+    return drop_copies(docs, near_duplicates)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ one digest never count as copies.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -164,7 +166,8 @@ def keep_rows(docs: DataFrame, decisions: DataFrame, id_col: str = "doc_id") ->
     """``docs`` with one row for every id that ``decisions`` keeps.
 
     ``decisions`` has ``id_col`` and the boolean column kept, one row per row of
-    ``docs``. Rows without an id cannot be told apart and stay.
+    ``docs``. Rows with the same id must be the same document. Rows without an id
+    cannot be told apart and stay.
     """
     ids = decisions.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.count(F.lit(1)).alias("_rows"), F.max("kept").alias("_kept"))
     dropped = ids.where("not _kept").select(id_col)
@@ -177,6 +180,29 @@ def keep_rows(docs: DataFrame, decisions: DataFrame, id_col: str = "doc_id") ->
     return kept.select(docs.columns)
 
 
+def drop_copies(docs: DataFrame, find: Callable[[DataFrame, str], DataFrame], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without the copies that ``find(docs, id_col)`` reports, see ``keep_rows``.
+
+    Only rows with the same id and the same normalised text are one document. If
+    an id repeats, every document gets a number in the order of the ids, and
+    copies are found by these numbers, so different texts with one id all count.
+    """
+    ident = F.col(f"`{id_col}`")
+    if docs.where(ident.isNotNull()).groupBy(ident).count().where("count > 1").isEmpty():
+        return keep_rows(docs, find(docs, id_col), id_col)
+    spark = docs.sparkSession
+    work_dir = run_dir(spark, "numbered")
+    key = [ident.alias("_id"), sha256(normal_text(F.col(f"`{text_col}`"))).alias("_digest")]
+    numbers = docs.where(ident.isNotNull()).select(key).distinct().repartitionByRange("_id", "_digest").sortWithinPartitions("_id", "_digest")
+    numbers = numbers.withColumn("_number", F.monotonically_increasing_id())
+    numbers.write.parquet(f"{work_dir}/numbers")
+    numbers = spark.read.schema(numbers.schema).parquet(f"{work_dir}/numbers")
+    numbered = docs.select("*", *key).join(numbers, ["_id", "_digest"], "left").drop("_id", "_digest")
+    numbered.write.parquet(f"{work_dir}/docs")
+    numbered = spark.read.schema(numbered.schema).parquet(f"{work_dir}/docs")
+    return keep_rows(numbered, find(numbered, "_number"), "_number").select(docs.columns)
+
+
 def exact_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of equal texts that every document belongs to."""
     return exact_copies(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("keep_file")

@@ -31,3 +31,13 @@ def test_odd_rows(spark, small_dir, monkeypatch):
             assert got.columns == docs.columns
         else:
             got.collect()
+
+
+def test_different_texts_with_one_id(spark, small_dir):
+    # Made-up rows: two texts under id 1, one of them repeated, and copies of both under larger ids.
+    first, second = (" ".join(f"{word}{i}" for i in range(60)) for word in ("one", "two"))
+    rows = [(1, first), (1, second), (1, second.replace(" ", "  ")), (2, first), (3, second), (4, "other")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for name, stage in corpus_pipeline.STAGES[1:3]:
+        got = sorted((r.doc_id, " ".join(r.text.split())) for r in stage(spark, docs, small_dir).collect())
+        assert got == [(1, first), (1, second), (4, "other")], name
