@@ -280,26 +280,32 @@ def shard_moments(
     them stably), so only one small row per group and partition is shuffled.
     Wider feature sets use ``wide_moments``.
     """
-    d = len(features)
-    if d > EXPRESSION_MAX_DIM:
+    if len(features) > EXPRESSION_MAX_DIM:
         return wide_moments(df, features, group_cols)
+    rows = moments_frame(df, features, group_cols).collect()
+    return [{**{g: r[g] for g in group_cols}, **moments_of(r, len(features))} for r in rows]
+
+
+def moments_frame(df: DataFrame, features: Sequence[str], group_cols: Sequence[str]) -> DataFrame:
+    """One row per group with its moments as columns, for ``moments_of``."""
+    d = len(features)
     aggs = [F.count(F.lit(1)).alias("_n")]
     aggs += [F.avg(f).alias(f"_m{i}") for i, f in enumerate(features)]
     for i in range(d):
         for j in range(i, d):
             aggs.append(F.covar_pop(features[i], features[j]).alias(f"_c{i}_{j}"))
-    rows = df.groupBy(*group_cols).agg(*aggs).collect()
-    out = []
-    for r in rows:
-        n = int(r["_n"])
-        mean = np.array([r[f"_m{i}"] for i in range(d)], dtype=float)
-        cov = np.zeros((d, d))
-        for i in range(d):
-            for j in range(i, d):
-                v = r[f"_c{i}_{j}"]
-                cov[i, j] = cov[j, i] = 0.0 if v is None else float(v)
-        out.append({**{g: r[g] for g in group_cols}, "n": n, "mean": mean, "cov": cov})
-    return out
+    return df.groupBy(*group_cols).agg(*aggs)
+
+
+def moments_of(row, d: int) -> dict:
+    """Count, mean and covariance from a row of ``moments_frame``."""
+    mean = np.array([row[f"_m{i}"] for i in range(d)], dtype=float)
+    cov = np.zeros((d, d))
+    for i in range(d):
+        for j in range(i, d):
+            v = row[f"_c{i}_{j}"]
+            cov[i, j] = cov[j, i] = 0.0 if v is None else float(v)
+    return {"n": int(row["_n"]), "mean": mean, "cov": cov}
 
 
 def wide_moments(df: DataFrame, features: Sequence[str], group_cols: Sequence[str]) -> list[dict]:
@@ -456,10 +462,11 @@ def joined_score_columns(features: Sequence[str], k: int) -> list[Column]:
     x = "array(" + ", ".join(f"CAST(`{f}` AS DOUBLE)" for f in features) + ")"
     out = []
     for m in range(k):
+        # Lambda variables hide columns of the same name, so they take names no feature has.
         inner = (
-            f"aggregate(sequence(0, i), CAST(0 AS DOUBLE), (a, j) -> a + "
-            f"element_at(_inverses[{m}], i * {d} + j + 1) * (element_at({x}, j + 1) - element_at(_means[{m}], j + 1)))"
+            f"aggregate(sequence(0, _row), CAST(0 AS DOUBLE), (_sum, _at) -> _sum + "
+            f"element_at(_inverses[{m}], _row * {d} + _at + 1) * (element_at({x}, _at + 1) - element_at(_means[{m}], _at + 1)))"
         )
-        quad = f"aggregate(sequence(0, {d - 1}), CAST(0 AS DOUBLE), (acc, i) -> acc + pow({inner}, 2))"
+        quad = f"aggregate(sequence(0, {d - 1}), CAST(0 AS DOUBLE), (_total, _row) -> _total + pow({inner}, 2))"
         out.append(F.expr(f"_consts[{m}] - 0.5 * {quad}"))
     return out

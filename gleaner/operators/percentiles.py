@@ -9,11 +9,12 @@ Two routes give the same numbers:
   aggregate, which holds one group's distinct values in one task;
 * larger groups are bracketed: ``percentile_approx`` gives two values around
   each target rank, one pass counts the rows below the bracket, and only the
-  few values inside it are ranked exactly.
+  few values inside it are ranked exactly. Where each group has its own
+  fractions, the bracket lies between two of GRID_STEPS evenly spaced quantiles.
 
 Ranking a whole group (range-partitioned on (group, value), counted per
 partition, prefix-summed on the driver, picked in one streaming pass) is the
-fallback, and the route for per-group fractions.
+fallback. Null is a group like any other on every route.
 
 No route sorts a whole group in one task, so a group holding a third of all
 rows is as safe as a small one.
@@ -31,11 +32,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from gleaner.session import join_small, run_dir, ship_package
+from gleaner.session import join_groups, run_dir, ship_package
 
 MAX_EXACT_GROUP = 1_000_000
 ROWS_PER_RANGE_PARTITION = 1_000_000
 BRACKET_ACCURACY = 100_000
+GRID_STEPS = 256
 
 
 def _long(df: DataFrame, group_cols: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
@@ -101,19 +103,16 @@ def _by_aggregate(df, value_cols, fractions, group_cols) -> DataFrame:
 
 
 def percentiles_per_group(
-    df: DataFrame,
-    value_cols: Sequence[str],
-    group_fractions: dict[tuple, Sequence[float]],
-    group_cols: Sequence[str],
+    df: DataFrame, value_cols: Sequence[str], group_fractions: DataFrame, group_cols: Sequence[str]
 ) -> DataFrame:
-    """Exact percentiles where each group has its own fractions (keyed by the
-    tuple of group values; all groups need the same number of fractions).
-    Always the range-partitioned route, since the fractions are data."""
-    sizes = {len(v) for v in group_fractions.values()}
-    if len(sizes) > 1:
-        raise ValueError("every group needs the same number of fractions")
-    width = sizes.pop() if sizes else 0
-    return _by_ranges(df, value_cols, [0.0] * width, list(group_cols), group_fractions)
+    """As ``percentiles`` where each group has its own fractions.
+
+    ``group_fractions`` holds ``group_cols`` and the array ``fractions``, equally long
+    in every row; groups without a row there get none here. Nothing is collected, so
+    there may be any number of groups.
+    """
+    width = group_fractions.select(F.max(F.size("fractions"))).first()[0] or 0
+    return _by_bracket(df, value_cols, [None] * width, list(group_cols), own=group_fractions)
 
 
 def _ranks_of(fractions, n):
@@ -181,34 +180,7 @@ def _result(df, group_cols, rows) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, schema)
 
 
-def _by_ranges(df, value_cols, fractions, group_cols, group_fractions=None) -> DataFrame:
-    """Exact percentiles by ranking every value (range partitioning)."""
-    ship_package(df.sparkSession)
-    long = _long(df, group_cols, value_cols)
-    keys = [*group_cols, "key"]
-
-    def own(key):
-        return fractions if group_fractions is None else group_fractions.get(key[:-1])
-
-    def ranks_for(key, n):
-        f = own(key)
-        return [] if f is None else [r for _, lo, hi, _ in _ranks_of(f, n) for r in (lo, hi)]
-
-    sizes, values = _values_at_ranks(long, keys, ranks_for)
-    rows = []
-    for key, n in sizes.items():
-        f = own(key)
-        if f is None:
-            continue
-        vals = []
-        for _, lo, hi, w in _ranks_of(f, n):
-            a, b = values[(key, lo)], values[(key, hi)]
-            vals.append(a + (b - a) * w)
-        rows.append((*key, n, vals))
-    return _result(df, group_cols, rows)
-
-
-def _by_bracket(df, value_cols, fractions, group_cols, accuracy: int = BRACKET_ACCURACY) -> DataFrame:
+def _by_bracket(df, value_cols, fractions, group_cols, accuracy: int = BRACKET_ACCURACY, own: DataFrame | None = None) -> DataFrame:
     """Exact percentiles of large groups without sorting them.
 
     ``percentile_approx`` (rank error at most n / accuracy) brackets each target
@@ -217,6 +189,10 @@ def _by_bracket(df, value_cols, fractions, group_cols, accuracy: int = BRACKET_A
     by value and ranked. Columns stay side by side throughout, so no row is
     copied per column. A bracket that misses its rank falls back to ranking the
     whole group.
+
+    With ``own``, a table of each group's fractions, the quantiles are a fixed grid,
+    because their ranks must be constants, and the bracket takes one step of it more
+    on both sides than needed, far beyond the rank error.
     """
     spark = df.sparkSession
     work = run_dir(spark, "percentiles")
@@ -224,21 +200,36 @@ def _by_bracket(df, value_cols, fractions, group_cols, accuracy: int = BRACKET_A
     cuts = [(i, j) for i in range(len(value_cols)) for j in range(len(fractions))]
     rows = df.select(*group_cols, *[F.col(v).cast("double").alias(f"_v{i}") for i, v in enumerate(value_cols)])
 
-    probes = F.array(*[F.lit(min(1.0, max(0.0, f + d))) for f in fractions for d in (-eps, eps)])
+    if own is None:
+        probes = F.array(*[F.lit(min(1.0, max(0.0, f + d))) for f in fractions for d in (-eps, eps)])
+    else:
+        probes = F.array(*[F.lit(step / GRID_STEPS) for step in range(GRID_STEPS + 1)])
     aggs = []
     for i in range(len(value_cols)):
         v = F.col(f"_v{i}")
-        aggs += [F.min(v).alias(f"_low{i}"), F.max(v).alias(f"_high{i}"), F.percentile_approx(v, probes, accuracy).alias(f"_q{i}")]
+        aggs += [F.min(v).alias(f"_low{i}"), F.max(v).alias(f"_high{i}"), F.percentile_approx(v, probes, accuracy).alias(f"_q{i}"), F.count(v).alias(f"_size{i}")]
     ends = []
     for i, j in cuts:
-        first = F.col(f"_low{i}") if fractions[j] <= eps else F.col(f"_q{i}")[2 * j]
-        last = F.col(f"_high{i}") if fractions[j] >= 1 - eps else F.col(f"_q{i}")[2 * j + 1]
-        ends += [first.alias(f"_a{i}_{j}"), last.alias(f"_b{i}_{j}")]
-    brackets = rows.groupBy(*group_cols).agg(*aggs).select(*group_cols, *ends)
+        if own is None:
+            first, last = F.lit(fractions[j] <= eps), F.lit(fractions[j] >= 1 - eps)
+            below, above = F.col(f"_q{i}")[2 * j], F.col(f"_q{i}")[2 * j + 1]
+        else:
+            step = F.floor(F.get("fractions", F.lit(j)) * GRID_STEPS).cast("int")
+            first, last = step < 2, step > GRID_STEPS - 3
+            below, above = F.get(f"_q{i}", step - 1), F.get(f"_q{i}", step + 2)
+        # In a small group the next rank may lie beyond the next quantile.
+        small = F.col(f"_size{i}") < (4 / eps if own is None else 4 * GRID_STEPS)
+        ends.append(F.when(small | first, F.col(f"_low{i}")).otherwise(below).alias(f"_a{i}_{j}"))
+        ends.append(F.when(small | last, F.col(f"_high{i}")).otherwise(above).alias(f"_b{i}_{j}"))
+    brackets = rows.groupBy(*group_cols).agg(*aggs)
+    if own is not None:
+        brackets = join_groups(brackets, own.select(*group_cols, "fractions"), group_cols)
+        ends += [F.get("fractions", F.lit(j)).alias(f"_f{j}") for j in range(len(fractions))]
+    brackets = brackets.select(*group_cols, *ends)
     brackets.write.parquet(f"{work}/brackets")
     brackets = spark.read.schema(brackets.schema).parquet(f"{work}/brackets")
     if group_cols:
-        rows = join_small(rows, brackets, group_cols, brackets.count(), 16 * len(cuts) + 64)
+        rows = join_groups(rows, brackets, group_cols, brackets.count(), 16 * len(cuts) + 64)
     else:
         only = brackets.first()
         rows = rows.select("*", *[F.lit(only[c]).cast("double").alias(c) for c in brackets.columns])
@@ -246,7 +237,10 @@ def _by_bracket(df, value_cols, fractions, group_cols, accuracy: int = BRACKET_A
     def v(i):
         return F.col(f"_v{i}")
 
-    below = rows.groupBy(*group_cols).agg(
+    def fraction(j):
+        return F.lit(fractions[j]) if own is None else F.col(f"_f{j}")
+
+    below = rows.groupBy(*group_cols, *[f"_f{j}" for j in range(len(fractions)) if own is not None]).agg(
         *[F.count(v(i)).alias(f"_n{i}") for i in range(len(value_cols))],
         *[F.count_if(v(i) < F.col(f"_a{i}_{j}")).alias(f"_c{i}_{j}") for i, j in cuts],
     )
@@ -260,7 +254,7 @@ def _by_bracket(df, value_cols, fractions, group_cols, accuracy: int = BRACKET_A
                         F.lit(j).alias("cut"),
                         F.col(f"_n{i}").alias("n"),
                         F.col(f"_c{i}_{j}").alias("below"),
-                        ((F.col(f"_n{i}") - 1) * F.lit(fractions[j])).alias("at"),
+                        ((F.col(f"_n{i}") - 1) * fraction(j)).alias("at"),
                     )
                     for i, j in cuts
                 ]
@@ -278,7 +272,7 @@ def _by_bracket(df, value_cols, fractions, group_cols, accuracy: int = BRACKET_A
     inner = inner.groupBy(*group_cols, "key", "cut", "v").agg(F.count(F.lit(1)).alias("c"))
     upto = F.sum("c").over(Window.partitionBy(*group_cols, "key", "cut").orderBy("v"))
     keys = [*group_cols, "key", "cut"]
-    ranked = below.join(inner.withColumn("upto", upto), keys, "left")
+    ranked = join_groups(below, inner.withColumn("upto", upto), keys, how="left")
 
     def value_at(rank):
         local = rank - F.col("below")
@@ -298,8 +292,10 @@ def _by_bracket(df, value_cols, fractions, group_cols, accuracy: int = BRACKET_A
     count = missed.count()
     if not count:
         return result
+    if own is not None:
+        raise RuntimeError(f"the quantiles of {count} groups are further off than their accuracy allows")
     ship_package(spark)
-    long = join_small(_long(df, group_cols, value_cols), missed, [*group_cols, "key"], count, 64)
+    long = join_groups(_long(df, group_cols, value_cols), missed, [*group_cols, "key"], count, 64)
     whole = _result(df, group_cols, _by_ranges_long(long, [*group_cols, "key"], fractions))
     return result.where(~F.exists("values", lambda x: x.isNull())).unionByName(whole)
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from gleaner.functions.labels import NEGATIVE, POSITIVE, UNLABELED
 from gleaner.operators.mixture import GaussianEnsemble
 from gleaner.operators.percentiles import percentiles
-from gleaner.session import join_small, run_dir
+from gleaner.session import join_groups, run_dir
 
 UNANIMOUS = "unanimous"
 MAJORITY = "majority"
@@ -143,7 +143,7 @@ def votes_from_cuts(
         wide, path = _wide_cuts(cuts, k, group_cols), f"{run_dir(spark, 'cutoffs')}/cuts"
         wide.write.parquet(path)
         wide = spark.read.schema(wide.schema).parquet(path)
-        frame = join_small(unlabeled_scored, wide, list(group_cols), wide.count(), 16 * k + 64, "left")
+        frame = join_groups(unlabeled_scored, wide, group_cols, wide.count(), 16 * k + 64, "left")
         lows = [F.col(f"_low_{m}") for m in range(k)]
         highs = [F.col(f"_high_{m}") for m in range(k)]
     cols = vote_columns(k, lows, highs, voting)

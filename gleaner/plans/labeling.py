@@ -12,6 +12,7 @@ import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +26,10 @@ from gleaner.operators.mixture import (
     gaussians_from_stats,
     shard_moments,
 )
-from gleaner.operators.checks import TrainingTableError
-from gleaner.operators.mixture import joined_score_columns, member_parameters
+from gleaner.operators.mixture import joined_score_columns, member_parameters, moments_frame, moments_of
 from gleaner.operators.percentiles import percentiles_per_group
 from gleaner.operators.pseudolabel import UNANIMOUS, emit_labels, pseudo_label, score_names, votes_from_cuts
-from gleaner.session import join_small, run_dir, save_table
+from gleaner.session import join_groups, run_dir, save_table, ship_package
 
 POINT_FEATURES = [f"f{i:02d}" for i in range(1, 11)]
 OBSERVATION_FEATURES = ["amount", "latency_ms", "balance_delta", "item_count", "retry_count"]
@@ -135,10 +135,51 @@ def label_rows(
     return LabelRun(labelled, ensemble, positive, negative, unlabeled, low, high, warned, cached)
 
 
+@dataclass
+class GroupedRun:
+    """Labelled rows, and per group its class counts, percentiles and ensemble;
+    ``reason`` tells why a group could not be labelled, else it is null."""
+
+    labelled: DataFrame
+    models: DataFrame
+
+
+MODEL_FIELDS = (
+    "positive long, negative long, unlabeled long, low_pct double, high_pct double, reason string, "
+    "_consts array<double>, _means array<array<double>>, _inverses array<array<double>>, covariances array<array<double>>"
+)
+
+
+def fit_groups(
+    stats: DataFrame, features: Sequence[str], group_cols: Sequence[str], k: int, reg_covar: float, both_classes: bool
+) -> DataFrame:
+    """One ensemble per group from its moments per label and member (``moments_frame``)."""
+    types = ", ".join(f"`{c}` {stats.schema[c].dataType.simpleString()}" for c in group_cols)
+    features, group_cols = list(features), list(group_cols)
+    names = [*group_cols, *[f.split()[0] for f in MODEL_FIELDS.split(", ")]]
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        found = [{"label": r["label"], "_member": None if pd.isna(r["_member"]) else int(r["_member"]), **moments_of(r, len(features))} for r in rows.to_dict("records")]
+        counts = [sum(s["n"] for s in found if s["label"] == label) for label in (POSITIVE, NEGATIVE, UNLABELED)]
+        model = [None] * 7
+        try:
+            enforce(training_table_checks(sum(counts), counts[0], counts[1], k))
+            if both_classes and not (counts[0] and counts[1]):
+                raise ValueError("a class has no labelled rows")
+            ensemble = gaussians_from_stats(found, features, k, reg_covar, "label", "_member")
+            covariances = [member[0].cov.reshape(-1).tolist() for member in ensemble.members]
+            model = [*thresholds_from_counts(*counts[:2]), None, *member_parameters(ensemble), covariances]
+        except ValueError as problem:
+            model[2] = str(problem)
+        return pd.DataFrame([(*rows[group_cols].iloc[0], *counts, *model)], columns=names)
+
+    return stats.groupBy(*group_cols).applyInPandas(fit, f"{types}, {MODEL_FIELDS}")
+
+
 def label_rows_per_group(
     rows: DataFrame,
     *,
-    group_col: str,
+    group_cols: Sequence[str],
     hash_id: Column,
     keep_cols: Sequence[str],
     features: Sequence[str],
@@ -147,66 +188,59 @@ def label_rows_per_group(
     reg_covar: float = 1e-6,
     shared_negatives: bool = True,
     seed: int = 42,
-) -> tuple[DataFrame, dict]:
-    """``label_rows`` run independently within each value of ``group_col``:
-    each group gets its own checks, thresholds, ensemble and cut-offs, as if
-    it were the only data.
-
-    All groups share the same few jobs: one grouped moments aggregate, a join
-    of every row to its group's parameters (a table of K means and inverse
-    Cholesky factors per group, broadcast only when its size is small), and per-group exact
-    cut-offs by ranks. Returns the labelled rows and the groups that could
-    not be labelled, with the reason.
+    both_classes: bool = False,
+    keep_truth: bool = False,
+) -> GroupedRun:
+    """``label_rows`` run independently within each group: each gets its own checks,
+    thresholds, ensemble and cut-offs, as if it were the only data. Null is a group.
+
+    All groups share the same few jobs: one grouped moments aggregate, a fit of each
+    group's ensemble in a task, a join of every row to its group's parameters (K means
+    and inverse Cholesky factors, broadcast only when the table is small), and exact
+    cut-offs at each group's own percentiles. Nothing is collected, so there may be any
+    number of groups. With ``both_classes``, a group needs rows of both; with
+    ``keep_truth``, the labelled rows of groups that could not be labelled pass as well.
     """
+    spark = rows.sparkSession
+    ship_package(spark)
     lab = F.col(label_col)
     member = assign_member(lab, hash_id, k, shared_negatives, seed)
-    carry = list(dict.fromkeys([group_col, *keep_cols]))
-    staged = rows.select(*carry, lab.alias("label"), *[F.col(f) for f in features], member.alias("_member"))
-    stats = shard_moments(staged, features, [group_col, "label", "_member"])
-    per_group: dict = {}
-    for s in stats:
-        per_group.setdefault(s[group_col], []).append(s)
-    params, fractions, failed = [], {}, {}
-    for g, st in per_group.items():
-        pos = sum(s["n"] for s in st if s["label"] == POSITIVE)
-        neg = sum(s["n"] for s in st if s["label"] == NEGATIVE)
-        unl = sum(s["n"] for s in st if s["label"] == UNLABELED)
-        try:
-            enforce(training_table_checks(pos + neg + unl, pos, neg, k))
-            low, high = thresholds_from_counts(pos, neg)
-            ens = gaussians_from_stats(st, features, k, reg_covar, "label", "_member")
-        except (TrainingTableError, ValueError) as exc:
-            failed[g] = str(exc)
-            continue
-        consts, means, inverses = member_parameters(ens)
-        params.append((g, consts, means, inverses))
-        fractions[(g,)] = [low / 100.0, high / 100.0]
-    group_type = rows.schema[group_col].dataType.simpleString()
-    table = rows.sparkSession.createDataFrame(
-        params,
-        f"`{group_col}` {group_type}, _consts array<double>, _means array<array<double>>, _inverses array<array<double>>",
-    )
-    labelled_groups = table.select(group_col)
-    d = len(features)
-    param_bytes = 8 * k * (1 + d + d * d) + 64
-    truth = join_small(
-        staged.where(F.col("label").isin(POSITIVE, NEGATIVE)), labelled_groups, group_col, len(params), 64
-    )
+    carry = list(dict.fromkeys([*group_cols, *keep_cols]))
+    staged = rows.select(*carry, lab.alias("label"), *[F.col(f) for f in features if f not in carry], member.alias("_member"))
+    models = fit_groups(moments_frame(staged, features, [*group_cols, "label", "_member"]), features, group_cols, k, reg_covar, both_classes)
+    path = f"{run_dir(spark, 'group_models')}/models"
+    models.write.parquet(path)
+    models = spark.read.schema(models.schema).parquet(path)
+    able = models.where("reason IS NULL")
+    count, d = able.count(), len(features)
+    truth = staged.where(F.col("label").isin(POSITIVE, NEGATIVE))
+    if not keep_truth:
+        truth = join_groups(truth, able.select(*group_cols), group_cols, count)
     truth = truth.select(
         *carry, F.col("label").cast("int").alias("label"), F.lit(1.0).alias("alpha"), F.lit(0).cast("bigint").alias("is_pseudolabel")
     )
-    unlabeled = join_small(staged.where(F.col("label") == UNLABELED), table, group_col, len(params), param_bytes)
-    scores = joined_score_columns(features, k)
-    scored = unlabeled.select(*carry, *[c.alias(n) for c, n in zip(scores, score_names(k))])
-    long = percentiles_per_group(scored, score_names(k), fractions, [group_col])
-    cuts = long.select(
-        group_col,
+    parameters = able.select(*group_cols, "_consts", "_means", "_inverses")
+    unlabeled = join_groups(staged.where(F.col("label") == UNLABELED), parameters, group_cols, count, 8 * k * (1 + d + d * d) + 64)
+    scored = unlabeled.select(*carry, *[c.alias(n) for c, n in zip(joined_score_columns(features, k), score_names(k))])
+    fractions = able.select(*group_cols, F.array(F.col("low_pct") / 100, F.col("high_pct") / 100).alias("fractions"))
+    cuts = percentiles_per_group(scored, score_names(k), fractions, group_cols).select(
+        *group_cols,
         F.substring_index(F.col("key"), "_", -1).cast("int").alias("member"),
         F.col("values")[0].alias("low_cut"),
         F.col("values")[1].alias("high_cut"),
     )
-    voted = votes_from_cuts(scored, cuts, k, UNANIMOUS, [group_col])
-    return emit_labels(truth, voted, carry, 1.0, 1.0), failed
+    voted = votes_from_cuts(scored, cuts, k, UNANIMOUS, group_cols)
+    return GroupedRun(emit_labels(truth, voted, carry, 1.0, 1.0), models)
+
+
+def group_parameters(models: DataFrame, group_cols: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """The groups' ensembles as a parameter table: one row per group and member."""
+    members = F.arrays_zip(F.col("_means").alias("mean"), F.col("covariances").alias("covariance"))
+    long = models.where("reason IS NULL").select(*group_cols, F.posexplode(members).alias("member", "fit"))
+    return long.select(
+        *group_cols, "member", F.col("fit.mean").alias("mean"), F.col("fit.covariance").alias("covariance"),
+        F.array(*[F.lit(f) for f in features]).alias("feature_names"),
+    )
 
 
 def point_rows(points: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -284,12 +318,13 @@ def label_wide_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_run(spark, "label_wide_features", run, run.labelled.select("wide_id", "label", "alpha", "is_pseudolabel"))
 
 
-def observation_rows(observations: DataFrame) -> DataFrame:
+def observation_rows(observations: DataFrame, *extra: str) -> DataFrame:
     """Raw observations as labelling input: 'anomalous' / 'normal' labels and
     the five numeric columns as doubles, null and NaN as 0.0."""
     return observations.select(
         "obs_id",
         "account_id",
+        *extra,
         label_from_spellings("label", "anomalous", "normal").alias("label"),
         *[feature_value(f).alias(f) for f in OBSERVATION_FEATURES],
     )
@@ -328,3 +363,28 @@ def account_pseudo_label_share(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(pseudo & (F.col("label") == POSITIVE)).alias("pseudo_pos"),
         F.count_if(pseudo & (F.col("label") == NEGATIVE)).alias("pseudo_neg"),
     )
+
+
+MIN_COUNTRY_ROWS = 1000
+
+
+def country_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label the observations with an ensemble and percentiles of each country's own.
+    Countries with few rows, or without labelled rows of both classes, share one
+    ensemble; if they lack a class together, only their labelled rows pass. Writes the
+    labelled rows and one table with every group's ensemble."""
+    observations = spark.read.parquet(f"{data_dir}/observations.parquet")
+    rows = observation_rows(observations, "country")
+    sizes = rows.groupBy("country").agg(
+        ((F.count(F.lit(1)) < MIN_COUNTRY_ROWS) | (F.count_if(F.col("label") == POSITIVE) == 0) | (F.count_if(F.col("label") == NEGATIVE) == 0)).alias("shared")
+    )
+    grouped = join_groups(rows, sizes, ["country"]).withColumn("own_country", F.when(~F.col("shared"), F.col("country")))
+    groups = ["shared", "own_country"]
+    run = label_rows_per_group(
+        grouped, group_cols=groups, hash_id=F.col("obs_id"), keep_cols=["obs_id", "country"], features=OBSERVATION_FEATURES,
+        both_classes=True, keep_truth=True,
+    )
+    folder = run_dir(spark, "country_models")
+    save_table(group_parameters(run.models, groups, OBSERVATION_FEATURES), "country_ensembles", f"{folder}/ensembles")
+    written = save_table(run.labelled, "country_labelled", f"{folder}/labelled")
+    return written.groupBy("obs_id", "country", "shared", "label", "alpha", "is_pseudolabel").agg(F.count(F.lit(1)).alias("copies"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +78,24 @@ def join_small(
     return big.join(small, on, how)
 
 
+def join_groups(
+    left: DataFrame, right: DataFrame, cols: Sequence[str], rows: int | None = None, row_bytes: int = 64, how: str = "inner"
+) -> DataFrame:
+    """Join on group columns with null as a group of its own.
+
+    ``rows``, when known, is the size of ``right`` and decides on a broadcast as
+    in ``join_small``. The group columns of ``left`` are returned.
+    """
+    names = [f"_group_{i}" for i in range(len(cols))]
+    right = right.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(cols, names)], *[F.col(f"`{c}`") for c in right.columns if c not in cols])
+    same = F.lit(True)
+    for c, n in zip(cols, names):
+        same = same & F.col(f"`{c}`").eqNullSafe(F.col(n))
+    if rows is not None:
+        return join_small(left, right, same, rows, row_bytes, how).drop(*names)
+    return left.join(right, same, how).drop(*names)
+
+
 _SHIPPED: set[str] = set()
 
 
