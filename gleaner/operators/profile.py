@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from gleaner.operators.percentiles import percentiles
+from gleaner.operators.statistics import distinct_values
 
 NUMERIC_TYPES = (
     T.ByteType,
@@ -137,9 +138,7 @@ def approx_cardinality(df: DataFrame, cols: Sequence[str], rsd: float = 0.01) ->
 def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Exact distinct non-null values per column (whole values for structs and
     arrays; NaN is one value)."""
-    cols = list(cols if cols is not None else df.columns)
-    wide = df.agg(*[F.count_distinct(F.col(f"`{c}`")).alias(f"n_distinct__{i}") for i, c in enumerate(cols)])
-    return _longform(wide, cols, {"n_distinct": None})
+    return distinct_values(df, list(cols if cols is not None else df.columns))
 
 
 def _as_text(df: DataFrame, name: str) -> Column:
@@ -240,16 +239,6 @@ def column_roles(df: DataFrame, cols: Sequence[str] | None = None, categorical_c
 
 def uninformative_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Columns holding 0, 1 or as many distinct non-null values as there are rows."""
-    wide = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_distinct(F.col(f"`{c}`")).alias(f"n_distinct__{i}") for i, c in enumerate(cols)],
-    )
-    entries = F.array(
-        *[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"n_distinct__{i}").alias("n_distinct"))
-            for i, c in enumerate(cols)
-        ]
-    )
-    long = wide.select(F.col("_rows").alias("n_rows"), F.inline(entries))
+    long = distinct_values(df, cols).crossJoin(F.broadcast(df.agg(F.count(F.lit(1)).alias("n_rows"))))
     dropped = F.col("n_distinct").isin(0, 1) | (F.col("n_distinct") == F.col("n_rows"))
     return long.select("column_name", "n_distinct", "n_rows", dropped.alias("dropped"))

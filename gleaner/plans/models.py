@@ -30,6 +30,7 @@ from gleaner.operators.pseudolabel import (
     votes,
     with_scores,
 )
+from gleaner.session import run_dir
 
 POINT_FEATURES = [f"f{i:02d}" for i in range(1, 11)]
 
@@ -163,11 +164,14 @@ def _saved_pseudo_label(
     alpha: float,
     alpha_negative: float,
     group_cols: list[str] = (),
-    extra: list[str] = (),
+    points: DataFrame | None = None,
 ) -> DataFrame:
+    """Points labelled by the saved two-component ensemble. Scores are computed once and
+    released when the labelled rows are written."""
     ens = load_ensemble(spark, data_dir, "double_full")
-    rows = scoring_rows(_points(spark, data_dir), ens.feature_names, list(extra))
-    return pseudo_label_rows(
+    rows = scoring_rows(_points(spark, data_dir) if points is None else points, ens.feature_names, list(group_cols))
+    scores: list = []
+    labelled = pseudo_label_rows(
         rows,
         ens,
         ens.feature_names,
@@ -179,8 +183,13 @@ def _saved_pseudo_label(
         alpha=alpha,
         alpha_negative=alpha_negative,
         group_cols=group_cols,
-        persist_scores=False,
+        cached=scores,
     )
+    path = f"{run_dir(spark, 'pseudo_labels')}/labelled"
+    labelled.write.parquet(path)
+    for frame in scores:
+        frame.unpersist()
+    return spark.read.schema(labelled.schema).parquet(path)
 
 
 def pseudo_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,19 +202,13 @@ def pseudo_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudo_label_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unanimous pseudo-labels with cut-offs taken within each day of arrival."""
     pts = _points(spark, data_dir).withColumn("batch_id", (F.col("batch_no") / 24).cast("int"))
-    ens = load_ensemble(spark, data_dir, "double_full")
-    rows = scoring_rows(pts, ens.feature_names, ["batch_id"])
-    out = pseudo_label_rows(
-        rows, ens, ens.feature_names, "label", ["point_id"], 5.0, 95.0, group_cols=["batch_id"], persist_scores=False
-    )
+    out = _saved_pseudo_label(spark, data_dir, UNANIMOUS, 1.0, 1.0, ["batch_id"], pts)
     return out.select("point_id", "batch_id", "label", "alpha", "is_pseudolabel")
 
 
 def pseudo_label_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unanimous pseudo-labels with cut-offs taken within each business segment."""
-    out = _saved_pseudo_label(
-        spark, data_dir, UNANIMOUS, 1.0, 1.0, group_cols=["segment"], extra=["segment"]
-    )
+    out = _saved_pseudo_label(spark, data_dir, UNANIMOUS, 1.0, 1.0, ["segment"])
     return out.select("point_id", "segment", "label", "alpha", "is_pseudolabel")
 
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gleaner.operators import counts, profile
+from gleaner.operators import counts, profile, statistics
 from gleaner.session import run_dir, save_table
 
 NUMERIC_COLUMNS = ["amount", "latency_ms", "balance_delta", "item_count", "retry_count"]
 DISCRETE_COLUMNS = ["channel", "country", "device", "flagged"]
 POINT_FEATURES = [f"f{i:02d}" for i in range(1, 11)]
+APRIL = "timestamp_ntz'2026-04-01 00:00:00'"
 LABEL_SPELLINGS = ["anomalous", "normal", "unknown"]
 
 
@@ -110,52 +111,37 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of every column of the rows loaded before 2026-04-01.
 
     Numeric columns: mean, variance, min, max, median, log_shift, log_mean,
-    log_variance. Discrete columns (the integer ones included): n_distinct,
+    log_variance. Discrete columns (the integer ones included): cardinality,
     mode (text = value, number = count) and the top-5 vocabulary as
     ``top_1 .. top_5`` (text = value, number = count). A fixed number of
     scans, whatever the number of columns.
     """
-    obs = _observations(spark, data_dir).where(
-        F.col("loaded_at") < F.lit("2026-04-01 00:00:00").cast("timestamp_ntz")
-    )
-
-    def stats(frame: DataFrame, names: dict[str, str]) -> DataFrame:
-        entries = F.array(
-            *[
-                F.struct(F.lit(stat).alias("statistic"), F.col(col).cast("double").alias("number"))
-                for stat, col in names.items()
-            ]
-        )
-        return frame.select("column_name", F.inline(entries))
-
-    num = stats(
-        profile.numeric_profile(obs, NUMERIC_COLUMNS),
-        {"mean": "mean", "variance": "variance", "min": "min", "max": "max"},
-    )
-    med = profile.quantile_profile(obs, NUMERIC_COLUMNS, 2).where(F.col("fraction") == 0.5)
-    med = stats(med, {"median": "value"})
-    logs = stats(
-        profile.log_profile(obs, NUMERIC_COLUMNS),
-        {"log_shift": "shift", "log_mean": "log_mean", "log_variance": "log_variance"},
-    )
+    obs = _observations(spark, data_dir).where(f"loaded_at < {APRIL}")
     discrete = [*DISCRETE_COLUMNS, "item_count", "retry_count"]
-    distinct = stats(profile.distinct_counts(obs, discrete), {"n_distinct": "n_distinct"})
-    numbers = num.unionByName(med).unionByName(logs).unionByName(distinct)
-    numbers = numbers.withColumn("text", F.lit(None).cast("string"))
-    top = profile.top_k_vocabulary(obs, discrete, 5)
-    mode = top.where(F.col("rank") == 1).select(
+    chosen = dict.fromkeys((*statistics.MOMENTS, "median"), NUMERIC_COLUMNS) | dict.fromkeys(("cardinality", "vocabulary"), discrete)
+    found = statistics.profile_columns(statistics.ProfileRequest("observations", obs, chosen, top=5))
+    mode = found.where("statistic = 'top_1'").withColumn("statistic", F.lit("mode"))
+    logs = profile.log_profile(obs, NUMERIC_COLUMNS).select(
         "column_name",
-        F.lit("mode").alias("statistic"),
-        F.col("n").cast("double").alias("number"),
-        F.col("value").alias("text"),
+        F.expr("stack(3, 'log_shift', shift, 'log_mean', log_mean, 'log_variance', log_variance) AS (statistic, number)"),
+        F.lit(None).cast("string").alias("text"),
     )
-    vocab = top.select(
-        "column_name",
-        F.concat(F.lit("top_"), F.col("rank").cast("string")).alias("statistic"),
-        F.col("n").cast("double").alias("number"),
-        F.col("value").alias("text"),
-    )
-    return numbers.unionByName(mode).unionByName(vocab)
+    return found.unionByName(mode).unionByName(logs)
+
+
+def profile_chosen_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three tables profiled in one run, each under its own predicate and only by the
+    statistics asked for."""
+    wanted = [
+        ("points", "segment = 'retail'", ("mean", "variance", "median")),
+        ("wide_points", "label IN (0, 1)", ("cardinality", "min", "max")),
+        ("observations", f"loaded_at >= {APRIL}", ("cardinality", "vocabulary")),
+    ]
+    requests = [
+        statistics.ProfileRequest(name, spark.read.parquet(f"{data_dir}/{name}.parquet"), chosen, where)
+        for name, where, chosen in wanted
+    ]
+    return statistics.profile_tables(spark, requests)
 
 
 PROFILE_SCHEMA = (

@@ -78,7 +78,7 @@ def test_profile_under_a_predicate(spark, folder, obs):
                 "median": np.median(values), "log_mean": logs.mean(), "log_variance": logs.var(ddof=1)}
         assert np.allclose([got[c, s][0] for s in want], list(want.values()))
     for c in ["channel", "country", "device", "flagged", "item_count", "retry_count"]:
-        assert got[c, "n_distinct"][0] == as_text(part[c]).nunique()
+        assert got[c, "cardinality"][0] == as_text(part[c]).nunique()
         best = [(float(-n), v) for n, v in top(part[c], 5)]
         assert [got[c, f"top_{i + 1}"] for i in range(len(best))] == best and got[c, "mode"] == best[0]
 

@@ -21,6 +21,24 @@ def test_a_batch_split_over_two_triggers_equals_one_trigger(spark, small_dir, tm
     assert results[0] and results[0] == results[1]
 
 
+def test_late_rows_meet_those_whose_files_are_gone(spark, small_dir, tmp_path):
+    """Two deliveries, the first one moved away in between, equal one; rows without a batch
+    number are labelled as a batch."""
+    points = spark.read.parquet(f"{small_dir}/points.parquet").where("batch_no < 1500")
+    points = points.withColumn("batch_no", batches.F.when(points.point_id % 5 != 0, (points.batch_no / 500).cast("int")))
+    ensemble = GaussianEnsemble.from_frame(spark.read.parquet(f"{small_dir}/mixture_params.parquet"), "single_full")
+    out, source = f"{tmp_path}/out", tmp_path / "landing"
+    for part in range(2):
+        points.where(f"pmod(point_id, 2) = {part}").write.parquet(f"{source}/{part}")
+        batches.stream_pseudo_label(spark, f"{source}/*", points.schema, ensemble, out, f"{tmp_path}/state")
+        (source / str(part)).rename(tmp_path / f"archived-{part}")
+    columns = ["point_id", "batch_no", "label", "alpha", "is_pseudolabel"]
+    got = spark.read.parquet(out).select(columns).collect()
+    want = batches.label_point_batch(points, ensemble).select(columns).collect()
+    assert sorted(map(str, got)) == sorted(map(str, want))
+    assert any(r.batch_no is None and r.is_pseudolabel for r in got)
+
+
 def csv_text(shift):
     # Made-up measurements, a third of them labelled.
     rows = [",".join(f"{(i * k + shift) % 17 / 17}" for k in range(3, 9)) + f",{('1', '0', '')[i % 3]}" for i in range(90)]
