@@ -57,6 +57,29 @@ def smallest_k_bound(df: DataFrame, h: Column, ident: Column, k: int):
         keys.unpersist()
 
 
+def smallest_k_bounds(df: DataFrame, group: Column, h: Column, ident: Column, sizes: Sequence[int]) -> dict:
+    """For every group and each k of ``sizes``, the k-th smallest (h, id): {(group, k): bound}.
+
+    A group of at most k rows has the bound ``'all'``. All groups and sizes share one
+    histogram of hash buckets; only rows of the buckets that hold a bound are ranked.
+    """
+    keys = df.select(group.alias("g"), h.alias("h"), ident.alias("id")).where("g IS NOT NULL").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bucket = F.shiftright("h", BUCKET_BITS).alias("b")
+        high = keys.groupBy("g", bucket).agg(F.count(F.lit(1)).alias("n"))
+        high = high.withColumn("upto", F.sum("n").over(Window.partitionBy("g").orderBy("b")))
+        wanted = high.withColumn("k", F.explode(F.array(*[F.lit(k).cast("long") for k in sizes])))
+        places = wanted.where("k <= upto AND k > upto - n").select("g", "b", "k", (F.col("k") - F.col("upto") + F.col("n")).alias("need"))
+        # At most one row per group and size.
+        rank = F.row_number().over(Window.partitionBy("g", "k").orderBy("h", "id"))
+        near = keys.withColumn("b", bucket).join(F.broadcast(places), ["g", "b"]).withColumn("rank", rank).where("rank = need")
+        found = {(r["g"], r["k"]): (r["h"], r["id"]) for r in near.collect()}
+        groups = [r["g"] for r in keys.select("g").distinct().collect()]
+        return {(g, k): found.get((g, k), "all") for g in groups for k in sizes}
+    finally:
+        keys.unpersist()
+
+
 def _locate(counts: Sequence[tuple], k: int):
     """The key holding the k-th item and the rank of that item within it."""
     acc = 0

@@ -212,35 +212,25 @@ def fit_categories(
     ``max_categories - 1`` most frequent stay (ties by smaller value). Kept
     values are sorted, the rare bucket ``infrequent`` goes last, and the
     first is dropped; ``position`` numbers the remaining output columns from 0
-    (with ``include_dropped`` the dropped category is kept at position -1). One unpivot, one aggregate; the per-column window runs
-    over distinct values only.
+    (with ``include_dropped`` the dropped category is kept at position -1). One unpivot, one aggregate; windows see only
+    frequent values, at most ``1 / min_frequency`` of a column.
     """
     entries = F.array(*[F.struct(F.lit(n).alias("column_name"), category_value(n).alias("value")) for n in names])
     counts = df.select(F.inline(entries)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c"))
-    per_col = Window.partitionBy("column_name")
-    counts = counts.withColumn("_n", F.sum("c").over(per_col))
-    counts = counts.withColumn("_frequent", F.col("c") >= F.lit(min_frequency) * F.col("_n"))
-    counts = counts.withColumn(
-        "_freq_rank",
-        F.row_number().over(Window.partitionBy("column_name", "_frequent").orderBy(F.col("c").desc(), F.col("value"))),
-    )
-    counts = counts.withColumn("_n_frequent", F.count_if(F.col("_frequent")).over(per_col))
-    counts = counts.withColumn("_has_rare", F.count_if(~F.col("_frequent")).over(per_col) > 0)
-    if max_categories is None:
-        keep = F.col("_frequent")
-        has_bucket = F.col("_has_rare")
-    else:
-        total = F.col("_n_frequent") + F.col("_has_rare").cast("int")
-        capped = total > F.lit(max_categories)
-        keep = F.col("_frequent") & (~capped | (F.col("_freq_rank") <= F.lit(max_categories - 1)))
-        has_bucket = F.col("_has_rare") | capped
-    kept = counts.where(keep).select("column_name", "value", F.lit(0).alias("_last"))
-    bucket = (
-        counts.where(has_bucket)
-        .select("column_name")
-        .distinct()
-        .select("column_name", F.lit(INFREQUENT).alias("value"), F.lit(1).alias("_last"))
-    )
+    totals = counts.groupBy("column_name").agg(F.sum("c").alias("_n"), F.count(F.lit(1)).alias("_values"))
+    # One row per column: the table is as small as the list of names.
+    frequent = counts.join(F.broadcast(totals), "column_name").where(F.col("c") >= F.lit(min_frequency) * F.col("_n"))
+    sizes = totals.join(frequent.groupBy("column_name").agg(F.count(F.lit(1)).alias("_f")), "column_name", "left")
+    n_frequent = F.coalesce("_f", F.lit(0))
+    has_rare = F.col("_values") > n_frequent
+    capped = F.lit(False) if max_categories is None else n_frequent + has_rare.cast("int") > max_categories
+    sizes = sizes.select("column_name", capped.alias("_capped"), (has_rare | capped).alias("_has_bucket"))
+    rank = F.row_number().over(Window.partitionBy("column_name").orderBy(F.col("c").desc(), F.col("value")))
+    kept = frequent.withColumn("_rank", rank).join(F.broadcast(sizes), "column_name")
+    if max_categories is not None:
+        kept = kept.where(~F.col("_capped") | (F.col("_rank") <= max_categories - 1))
+    kept = kept.select("column_name", "value", F.lit(0).alias("_last"))
+    bucket = sizes.where("_has_bucket").select("column_name", F.lit(INFREQUENT).alias("value"), F.lit(1).alias("_last"))
     cats = kept.unionByName(bucket)
     order = Window.partitionBy("column_name").orderBy("_last", "value")
     cats = cats.withColumn("_pos", F.row_number().over(order) - 2)

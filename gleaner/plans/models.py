@@ -6,11 +6,15 @@ component); loading one collects K * C small rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.functions.features import feature_value
+from gleaner.functions.hashing import row_hash
 from gleaner.functions.labels import NEGATIVE, POSITIVE, UNLABELED, int_label
+from gleaner.operators.counts import label_counts, thresholds_from_counts
 from gleaner.operators.em import COVARIANCE_TYPES
 from gleaner.operators.em import fit_mixture_ensemble as fit_mixtures
 from gleaner.operators.mixture import (
@@ -18,7 +22,9 @@ from gleaner.operators.mixture import (
     assign_member,
     explode_shards,
     fit_gaussian_ensemble as fit_members,
+    gaussians_from_stats,
     long_parameters,
+    shard_moments,
 )
 from gleaner.operators.percentiles import percentiles
 from gleaner.operators.pseudolabel import (
@@ -30,6 +36,7 @@ from gleaner.operators.pseudolabel import (
     votes,
     with_scores,
 )
+from gleaner.operators.sampling import smallest_k_bounds, within_bound
 from gleaner.session import run_dir
 
 POINT_FEATURES = [f"f{i:02d}" for i in range(1, 11)]
@@ -79,6 +86,59 @@ def fit_gaussian_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cap_members(rows: DataFrame, member: Column, row_id: Column, sizes: Sequence[int], seed: int = 42) -> dict[int, Column]:
+    """For each size, the member of a row if it is among that many rows of the member with
+    the smallest (hash, id), else null; size 0 caps nothing. Rows shared by all members are
+    capped as a shard of their own."""
+    h = row_hash("shard", row_id, seed)
+    bounds = smallest_k_bounds(rows, member, h, row_id, [k for k in sizes if k])
+    capped = {0: member}
+    for k in sizes:
+        if k:
+            inside = F.lit(False)
+            for (m, size), bound in bounds.items():
+                if size == k:
+                    inside = inside | ((member == m) & within_bound(h, row_id, bound))
+            capped[k] = F.when(inside, member)
+    return {k: capped[k] for k in sizes}
+
+
+MEMBER_SIZES = (100, 1000, 10_000, 50_000, 0)
+
+
+def member_size_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows a member should train on: the ensemble fitted with fewer rows per
+    member, and how far its votes agree with those of the ensemble fitted on all (0)."""
+    rows = scoring_rows(_points(spark, data_dir), POINT_FEATURES)
+    label, row_id = F.col("label"), F.col("point_id")
+    totals = label_counts(rows).first()
+    low, high = thresholds_from_counts(totals["positive"], totals["negative"])
+    capped = cap_members(rows, assign_member(label, row_id, 5, shared_negatives=False), row_id, MEMBER_SIZES)
+    unlabeled = rows.where(label == UNLABELED)
+
+    def vote(size: int) -> tuple[int, DataFrame]:
+        stats = shard_moments(rows.select("label", capped[size].alias("member"), *POINT_FEATURES).where("member IS NOT NULL"), POINT_FEATURES, ["label", "member"])
+        ensemble = gaussians_from_stats(stats, POINT_FEATURES, 5)
+        voted = votes(with_scores(unlabeled, ensemble, POINT_FEATURES), ensemble.k, low, high, largest_group=totals["unlabeled"])
+        return sum(s["n"] for s in stats), voted.select("point_id", "win_low", "win_high")
+
+    whole = vote(0)[1].toDF("point_id", "all_low", "all_high").persist()
+    try:
+        out = []
+        for size in MEMBER_SIZES:
+            used, voted = vote(size)
+            wins = [F.col("win_low"), F.col("win_high")]
+            counts = [*wins, *[win & F.col(same) for win, same in zip(wins, ("all_low", "all_high"))]]
+            found = voted.join(whole, "point_id").agg(*[F.count_if(c) for c in counts]).first()
+            out.append((size, used, *found))
+    finally:
+        whole.unpersist()
+    return spark.createDataFrame(
+        out,
+        "max_rows long, training_rows long, pseudo_positives long, pseudo_negatives long, same_positives long, same_negatives long",
+    )
+
+
 # ------------------------------------------------------------------ scores and votes
 def score_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-density of every point under each member of the two-component ensemble."""

@@ -13,10 +13,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gleaner.functions.features import feature_value
 from gleaner.functions.labels import NEGATIVE, POSITIVE
 from gleaner.operators import classifier, metrics
 from gleaner.operators.counts import label_counts, thresholds_from_counts
@@ -135,12 +137,16 @@ def fit_and_test(
     name: str,
     folder: str,
     num_trees: int = classifier.NUM_TREES,
+    estimator: Estimator | None = None,
 ) -> TrainRun:
-    """Train the forest on ``labelled`` (weights in ``alpha``), save it, load it
+    """Train the forest, or another ``estimator``, on ``labelled`` (weights in ``alpha``), save it, load it
     back, and write its predictions and metrics for ``test``, whose first
     column is its id."""
     train_data = labelled.withColumn("label", F.col("label").cast("int"))
-    model = classifier.train_forest(train_data, features, num_trees=num_trees)
+    if estimator is None:
+        model = classifier.train_forest(train_data, features, num_trees=num_trees)
+    else:
+        model = classifier.train(classifier.classifier_pipeline(estimator, features), train_data)
     model_path = classifier.save_model(model, f"{folder}/classifier")
     saved = classifier.load_model(model_path)
     id_col = test.columns[0]
@@ -223,6 +229,30 @@ def pseudo_label_gain_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "run string, training_rows bigint, training_positives bigint, auc double")
 
 
+def choose_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a random forest and boosted trees on the rows of the label-only run, test both
+    on the separately labelled source (an error if it lacks a class), and keep a copy of
+    the one with the higher AUC."""
+    test = external_test_rows(spark.read.parquet(f"{data_dir}/holdout.parquet"))
+    test = test.select("holdout_id", "label", *[feature_value(f).alias(f) for f in POINT_FEATURES])
+    features = _point_rows(spark, data_dir).select("point_id", *POINT_FEATURES)
+    folder = run_dir(spark, "choose_classifier")
+    labelled = label_points(spark, data_dir, "choose_classifier").join(features, "point_id")
+    labelled = save_table(labelled, "choose_classifier_rows", f"{folder}/rows")
+    runs = {
+        name: fit_and_test(spark, labelled, test, POINT_FEATURES, f"choose_{name}", f"{folder}/{name}", estimator=estimator)
+        for name, estimator in (("random_forest", None), ("boosted_trees", classifier.boosted_trees()))
+    }
+    auc = {name: run.metrics.where("metric = 'auc'").first()["value"] for name, run in runs.items()}
+    best = max(auc, key=auc.get)
+    classifier.save_model(classifier.load_model(runs[best].model_path), f"{folder}/chosen")
+    rows = labelled.count()
+    return spark.createDataFrame(
+        [(name, rows, value, name == best) for name, value in auc.items()],
+        "classifier string, training_rows long, auc double, chosen boolean",
+    )
+
+
 def score_saved_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of label 1 for every point from the classifier that the
     PNU training run saved, loaded back from storage."""
