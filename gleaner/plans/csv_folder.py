@@ -8,14 +8,16 @@ are read by position. Row ids are ``file_name:line_no``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gleaner.functions.labels import NEGATIVE, POSITIVE, label_from_spellings
-from gleaner.plans.labeling import label_rows
-from gleaner.session import save_table
+from gleaner.functions.features import feature_value
+from gleaner.functions.labels import NEGATIVE, POSITIVE, int_label, label_from_spellings
+from gleaner.plans.labeling import POINT_FEATURES, label_rows
+from gleaner.session import run_dir, save_table
 from gleaner.sources import csv
 
 FEATURES = [f"x{i}" for i in range(1, 7)]
@@ -153,3 +155,20 @@ def load_feed(spark: SparkSession, root: str, table: str, path: str, mode: str)
     data = rows.select(*[F.col(f.name).cast(f.dataType) for f in LOAD_SCHEMA.fields])
     return save_table(data, table, path, mode="overwrite" if mode == "truncate" else "append")
 
+
+def label_positional_folders(spark: SparkSession, layouts: dict[int, csv.CsvLayout]) -> DataFrame:
+    """Label files of several layouts together, read by position alone: the rows of all of
+    them are one table to the ensemble. Returns point_id (the index), layout, label, alpha
+    and is_pseudolabel."""
+    parts = [csv.read_positional(spark, layout, POINT_FEATURES).withColumn("layout", F.lit(number)) for number, layout in layouts.items()]
+    rows = reduce(DataFrame.unionByName, parts).select(
+        F.col("row_index").cast("long").alias("point_id"),
+        "layout",
+        int_label(F.col("label").try_cast("int")).alias("label"),
+        *[feature_value(f).alias(f) for f in POINT_FEATURES],
+    )
+    run = label_rows(rows, hash_id=F.col("point_id"), keep_cols=["point_id", "layout"], features=POINT_FEATURES)
+    path = f"{run_dir(spark, 'positional_labels')}/labelled"
+    written = save_table(run.labelled, "positional_labelled", path)
+    run.release()
+    return written.select("point_id", "layout", "label", "alpha", "is_pseudolabel")

@@ -17,8 +17,10 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from gleaner.functions.features import feature_value
+from gleaner.functions.hashing import row_hash
 from gleaner.functions.labels import NEGATIVE, POSITIVE
 from gleaner.operators import classifier, metrics
 from gleaner.operators.counts import label_counts, thresholds_from_counts
@@ -27,7 +29,7 @@ from gleaner.operators.mixture import GaussianEnsemble
 from gleaner.operators.pseudolabel import MAJORITY, UNANIMOUS
 from gleaner.operators.pseudolabel import labeling_summary as summarize_labels
 from gleaner.operators.pseudolabel import votes, with_scores
-from gleaner.operators.sampling import flag_smallest
+from gleaner.operators.sampling import flag_smallest, ordered_positions
 from gleaner.plans.labeling import (
     OBSERVATION_FEATURES,
     POINT_FEATURES,
@@ -229,6 +231,61 @@ def pseudo_label_gain_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "run string, training_rows bigint, training_positives bigint, auc double")
 
 
+def train_in_row_batches(
+    spark: SparkSession,
+    rows: DataFrame,
+    name: str,
+    batch_rows: int,
+    id_col: str = "point_id",
+    features: Sequence[str] = tuple(POINT_FEATURES),
+    holdout_fraction: float = 0.2,
+) -> tuple[DataFrame, TrainRun]:
+    """Label a table in batches of ``batch_rows`` rows by id, each with cut-offs of its own,
+    and train one classifier on all of them.
+
+    ``rows`` are as in ``train_and_evaluate``. Test rows are an exact share of each batch's
+    labelled rows; one ensemble is fitted on all others. Returns the labelled training rows
+    with their batch_id, all rows' batches with ``is_test``, and the run.
+    """
+    folder, features = run_dir(spark, name), list(features)
+    known = F.col("label").isin(POSITIVE, NEGATIVE)
+    placed = ordered_positions(rows, [id_col]).withColumn("batch_id", F.expr(f"(position - 1) div {batch_rows}"))
+    # A window sees the labelled rows of one batch.
+    order = Window.partitionBy("batch_id", known).orderBy(row_hash("split", F.col(id_col)), id_col)
+    share = _exact(holdout_fraction)
+    tested = F.floor(F.count(F.lit(1)).over(Window.partitionBy("batch_id", known)) * share.numerator / share.denominator)
+    placed = placed.withColumn("is_test", known & (F.row_number().over(order) <= tested)).drop("position")
+    placed = save_table(placed, f"{name}_split", f"{folder}/split")
+    counts = label_counts(placed).first()
+    low, high = thresholds_from_counts(counts["positive"], counts["negative"])
+    run = label_rows(
+        placed.where("NOT is_test"), hash_id=F.col(id_col), keep_cols=[id_col, *features], features=features,
+        low_pct=low, high_pct=high, group_cols=["batch_id"],
+    )
+    path = f"{folder}/training_rows"
+    run.labelled.write.partitionBy("batch_id").parquet(path)
+    run.release()
+    labelled = spark.read.schema(run.labelled.schema).parquet(path)
+    trained = fit_and_test(spark, labelled, placed.where("is_test").select(id_col, "label", *features), features, name, folder)
+    return placed, trained
+
+
+def train_in_row_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points labelled in batches of 1,000 and one forest trained on all of them: per
+    batch its test and training rows and pseudo-labels, with the AUC over all test rows."""
+    placed, run = train_in_row_batches(spark, _point_rows(spark, data_dir), "row_batches", 1000)
+    tests = placed.groupBy("batch_id").agg(F.count_if("is_test").alias("test_rows"))
+    pseudo = F.col("is_pseudolabel") == 1
+    labelled = run.labelled.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("training_rows"),
+        F.count_if(pseudo & (F.col("label") == POSITIVE)).alias("pseudo_positives"),
+        F.count_if(pseudo & (F.col("label") == NEGATIVE)).alias("pseudo_negatives"),
+    )
+    classes = run.predictions.select("label").distinct().count()
+    auc = run.metrics.where("metric = 'auc'").first()["value"] if classes == 2 else None
+    return tests.join(labelled, "batch_id", "left").na.fill(0).withColumn("auc", F.lit(auc).cast("double"))
+
+
 def choose_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a random forest and boosted trees on the rows of the label-only run, test both
     on the separately labelled source (an error if it lacks a class), and keep a copy of
