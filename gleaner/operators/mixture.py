@@ -161,7 +161,7 @@ class GaussianEnsemble:
             # The same arithmetic as SQL text: one call per member instead
             # of one per operator, which costs seconds on the driver.
             names = [f"`{c.replace('`', '``')}`" for c in features]
-            return [F.expr(_member_sql(prepared, names)) for prepared in self._prepared()]
+            return [F.expr(sql) for sql in self.score_sql(names)]
         scores = []
         for prepared in self._prepared():
             logs = []
@@ -193,6 +193,10 @@ class GaussianEnsemble:
                 scores.append(top + F.log(total))
         return scores
 
+    def score_sql(self, features: Sequence[str]) -> list[str]:
+        """Each member's log-density as SQL over the features' own SQL."""
+        return [_member_sql(prepared, features) for prepared in self._prepared()]
+
     def _score_udf(self):
         ensemble = GaussianEnsemble(self.feature_names, self.members)
 

@@ -2,13 +2,14 @@
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from gleaner.functions.features import feature_value
 from gleaner.operators import metrics
 from gleaner.operators.sampling import smallest_k_bounds, within_bound
 from gleaner.plans import labeling, models, prepare, training
+from gleaner.plans.stages import PseudoLabeler
 from gleaner.sources import csv
 from tests.brute import fit_members, gaussian_logpdf, h, normal_label
 
@@ -100,3 +101,18 @@ def test_files_read_by_position(spark, tmp_path):
     for place in (4, -5, 3):
         with pytest.raises(ValueError, match="position"):
             csv.read_positional(spark, csv.CsvLayout(layout.root, 2, -1, place), ["p", "q"])
+
+
+def test_labelling_as_a_pipeline_stage(spark, small_dir, tmp_path):
+    """The stage labels as the label-only run does, before saving and after loading."""
+    points = spark.read.parquet(f"{small_dir}/points.parquet")
+    stage = PseudoLabeler(featureCols=models.POINT_FEATURES, idCol="point_id")
+    stage.save(str(tmp_path / "stage"))
+    model = Pipeline(stages=[PseudoLabeler.load(str(tmp_path / "stage"))]).fit(points)
+    model.save(str(tmp_path / "model"))
+    want = {(r.point_id, r.label) for r in labeling.label_rows(
+        labeling.point_rows(points), hash_id=F.col("point_id"), keep_cols=["point_id"], features=models.POINT_FEATURES
+    ).labelled.collect()}
+    for each in (model, PipelineModel.load(str(tmp_path / "model"))):
+        got = each.transform(points).where("pseudo_label IS NOT NULL").select("point_id", "pseudo_label").collect()
+        assert {tuple(r) for r in got} == want
