@@ -46,6 +46,8 @@ COMMENT_NAMES = {"comment", "comments", "disqus", "respond"}
 # A name such as has-sidebar or no-comments tells of the layout, not of the element: it is one word here.
 WORDS = re.compile("(?:has|no|with|without)[-_]+[a-z]+|[a-z]+")
 ARTICLE = {"article", "main"}
+# In an article, names on these describe the text rather than a part of the page.
+TEXT_TAGS = set("a b blockquote cite code dd dt em figcaption figure h1 h2 h3 h4 h5 h6 i img li p pre q span strong table td th tr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 
 ARTICLE_WEIGHT = 2  # of a line in an article or main element, against any other line
@@ -94,8 +96,13 @@ class PageLines(HTMLParser):
             return None if any(region.tag == tag for region in self.articles) else Region(tag, -1)
         if tag in ("html", "body"):
             return None
-        names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
-        words = APART_NAMES.intersection(WORDS.findall(names.lower())) if names else ()
+        if self.articles and tag in TEXT_TAGS:
+            return None
+        names = {name: WORDS.findall(value.lower()) for name, value in attrs if value and name in ("class", "id", "role")}
+        if self.articles and not (tag == "div" and APART_NAMES.issuperset(names.get("id", ()))):
+            # In an article, ids come from headings: only one made of such words alone counts.
+            names.pop("id", None)
+        words = APART_NAMES.intersection(word for found in names.values() for word in found)
         return Region(tag, self.within, not COMMENT_NAMES.isdisjoint(words)) if words else None
 
     def close_region(self, at: int) -> None:
@@ -181,6 +188,14 @@ class PageLines(HTMLParser):
         return [apart or within >= 0 and stands[within] for _, _, apart, _, within in self.lines]
 
 
+def smoothed(ratios: np.ndarray, articles: list) -> np.ndarray:
+    """Ratios with a Gaussian over neighbouring lines. Lines on both sides of an article's
+    border are no neighbours."""
+    weights = np.exp(-0.5 * (np.arange(-REACH, REACH + 1) / SMOOTHING) ** 2)
+    borders = [i for i in range(1, len(articles)) if articles[i] is not articles[i - 1]]
+    return np.concatenate([np.convolve(np.pad(part, REACH), weights / weights.sum(), "valid") for part in np.split(ratios, borders)])
+
+
 def clusters(smooth: np.ndarray, ratios: np.ndarray, threshold: float) -> np.ndarray:
     """Runs of lines above the threshold. Smoothing also lifts the last menu entry
     before a story and the first one after it, so runs end at lines that have some
@@ -208,18 +223,15 @@ def main_text(html: str) -> str:
         return ""
     apart = page.set_apart()
     ratios = np.array([0.0 if out else len(line[0]) / max(line[1], 1) for line, out in zip(lines, apart)])
-    weights = np.exp(-0.5 * (np.arange(-REACH, REACH + 1) / SMOOTHING) ** 2)
-    smooth = np.convolve(np.pad(ratios, REACH), weights / weights.sum(), "valid")
+    smooth = smoothed(ratios, [line[3] for line in lines])
     content = clusters(smooth * [ARTICLE_WEIGHT if line[3] else 1 for line in lines], ratios, min(smooth.std(), smooth.max()))
-    # An article is one text: with half of it in content lines, or half of the page's
-    # text in it, its short lines are content too.
-    size, found, total = Counter(), Counter(), 0
+    # An article is one text: with half of it in content lines, its short lines are content too.
+    size, found = Counter(), Counter()
     for (text, _, _, article, _), take, out in zip(lines, content, apart):
         if not out:
-            total += len(text)
             size[article] += len(text)
             found[article] += len(text) * bool(take)
-    whole = {article for article in size if article and 2 * max(found[article] / size[article], size[article] / total) >= 1}
+    whole = {article for article in size if article and 2 * found[article] >= size[article]}
     content = [take or line[3] in whole for line, take in zip(lines, content)]
     return " ".join([line[0] for line, take, out in zip(lines, content, apart) if take and not out])
 

@@ -62,6 +62,21 @@ def test_short_lines_of_an_article_stay(lines):
     assert html_text.main_text(page) == " ".join(lines)
 
 
+@pytest.mark.parametrize(
+    "part", ["<h2 id='cookies'>{}</h2>", "<p id='share-capital'>{}</p>", "<p class='notice'>{}</p>", "<section id='social-policy'><h2>{}</h2></section>", "<div id='share-price'>{}</div>"]
+)
+def test_names_of_an_article_s_own_text_do_not_hide_it(part):
+    page = f"<body>{MENU}<article><p>{LONG}</p>{part.format('Of interest')}<p>{LONG}</p><div id=comments>{LONG}</div></article>{MENU}</body>"
+    assert html_text.main_text(page) == f"{LONG} Of interest {LONG}"
+
+
+def test_ratios_decide_on_an_article_element():
+    """An element called main that holds most of the page's text, nearly all of it in links."""
+    links = "".join(f"<li><a href='/{i}'><b>Topic</b> <i>{i}</i></a></li>" for i in range(150))
+    page = f"<body><main><ul>{links}</ul></main><div>{f'<p>{LONG}</p>' * 6}</div></body>"
+    assert html_text.main_text(page) == " ".join([LONG] * 6)
+
+
 @pytest.mark.parametrize("page,text", [("", ""), ("plain text", "plain text"), ("<p", ""), ("<nav>x", ""), ("<p>a &eacute;&#x41;&nbsp; b", "a éA b"), ("a < b", "a < b")])
 def test_odd_pages(page, text):
     assert html_text.main_text(page) == text
