@@ -1,7 +1,7 @@
-"""A quality classifier on learned vectors of words and character n-grams.
+"""A quality classifier on learned vectors of word and character n-grams.
 
-Every word and every run of three or four bytes is hashed to one of 65,536
-learned vectors. A document is the average of its vectors, and a softmax layer
+Every word, every pair of neighbouring words and every run of three or four bytes is
+hashed to one of 65,536 learned vectors. A document is the average of its vectors, and a softmax layer
 turns that into the probability of good quality. Vectors and layer are trained
 together by stochastic gradient descent on a bounded sample of labelled
 documents; scoring covers every whole text. Because both steps are linear, a
@@ -27,21 +27,21 @@ NGRAMS = (3, 4)
 VECTOR_SIZE = 8
 
 TRAINING_DOCUMENTS = 6000  # largest number of labelled documents that training reads
-EPOCHS = 8
-VECTOR_STEP = 20.0  # steps of the vectors relative to those of the layer
-LEARNING_RATE = 0.5
+EPOCHS = 12
+VECTOR_STEP = 40.0  # steps of the vectors relative to those of the layer
+LEARNING_RATE = 1.0
 KEEP_SCORE = 0.3
 SEED = 11
 
 
 def features(text: str) -> list[np.ndarray]:
     """Buckets of a whole text, repeats included, one array per kind of feature:
-    words, pairs of neighbouring words, and byte n-grams of each size. Of a pair
-    only its pattern counts, whether a word follows itself or another one. Kinds
-    that a text is too short for are left out; an empty text has one bucket."""
+    words, pairs of neighbouring words, and byte n-grams of each size. Kinds that a text
+    is too short for are left out; an empty text has one bucket."""
     words = word_hashes(text)
     data = np.frombuffer(text.encode(), dtype=np.uint8).astype(np.uint32)
-    kinds = [(words >> np.uint64(64 - BUCKET_BITS)).astype(np.uint32), (words[1:] == words[:-1]).astype(np.uint32) + 1]
+    pairs = (words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:]) * np.uint64(0xD6E8FEB86659FD93)
+    kinds = [(hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.uint32) for hashes in (words, pairs)]
     factors = np.random.default_rng(SEED).integers(1, 2**31, (len(NGRAMS), max(NGRAMS)), dtype=np.uint32) * 2 + 1
     for row, size in zip(factors, NGRAMS):
         total = np.full(max(0, len(data) - size + 1), size, dtype=np.uint32)
@@ -70,9 +70,9 @@ class QualityModel:
         return float(1 / (1 + np.exp(-total)))
 
 
-def train(
+def learn(
     samples: list[tuple[np.ndarray, np.ndarray, int]], epochs: int = EPOCHS, rate: float = LEARNING_RATE
-) -> QualityModel:
+) -> tuple[np.ndarray, np.ndarray]:
     """Fit vectors and softmax layer to (distinct buckets, their shares, label)."""
     draw = np.random.default_rng(SEED)
     vectors = draw.uniform(-1 / VECTOR_SIZE, 1 / VECTOR_SIZE, (BUCKETS, VECTOR_SIZE)).astype(np.float32)
@@ -91,6 +91,12 @@ def train(
             layer -= np.outer(hidden, error)
             vectors[found] -= np.outer(weights * VECTOR_STEP, to_hidden)
             step += 1
+    return vectors, layer
+
+
+def train(samples: list[tuple[np.ndarray, np.ndarray, int]], epochs: int = EPOCHS, rate: float = LEARNING_RATE) -> QualityModel:
+    """A model that gives what the softmax gives for a document's average vector."""
+    vectors, layer = learn(samples, epochs, rate)
     return QualityModel(vectors @ (layer[:, 1] - layer[:, 0]))
 
 

@@ -19,6 +19,17 @@ def test_held_out_documents(spark, data_root):
     assert np.mean([r.predicted == r.quality for r in rows]) > 0.97
 
 
+def test_scores_are_the_softmax_of_average_vectors():
+    texts = ["plain words in a line " * 5, "### !!! $$$ %%% " * 4, "one", "", "é" * 50, "the the the"]
+    samples = [(*quality.shares(text), i % 2) for i, text in enumerate(texts)]
+    vectors, layer = quality.learn(samples, epochs=3)
+    model = quality.train(samples, epochs=3)
+    for text in texts:
+        average = np.mean([vectors[kind].mean(axis=0) for kind in quality.features(text)], axis=0)
+        odds = np.exp(average @ layer)
+        assert abs(model.score(text) - odds[1] / odds.sum()) < 1e-5
+
+
 def test_every_document_has_a_score(spark, small_dir):
     got = quality.document_quality(spark, small_dir)
     assert got.columns == ["doc_id", "held_out", "score", "predicted"]
