@@ -162,6 +162,11 @@ def exact_copies(
     )
 
 
+def whole_row(docs: DataFrame) -> Column:
+    """All columns, whatever their names, as the struct ``row``."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+
+
 def keep_rows(docs: DataFrame, decisions: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """``docs`` with one row for every id that ``decisions`` keeps.
 
@@ -187,20 +192,21 @@ def drop_copies(docs: DataFrame, find: Callable[[DataFrame, str], DataFrame], id
     an id repeats, every document gets a number in the order of the ids, and
     copies are found by these numbers, so different texts with one id all count.
     """
-    ident = F.col(f"`{id_col}`")
-    if docs.where(ident.isNotNull()).groupBy(ident).count().where("count > 1").isEmpty():
-        return keep_rows(docs, find(docs, id_col), id_col)
+    # Rows travel as one struct, so that their column names never meet those used here.
+    staged = docs.select(whole_row(docs), F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    if staged.where("id IS NOT NULL").groupBy("id").count().where("count > 1").isEmpty():
+        return keep_rows(staged, find(staged, "id"), "id").select("row.*")
     spark = docs.sparkSession
     work_dir = run_dir(spark, "numbered")
-    key = [ident.alias("_id"), sha256(normal_text(F.col(f"`{text_col}`"))).alias("_digest")]
-    numbers = docs.where(ident.isNotNull()).select(key).distinct().repartitionByRange("_id", "_digest").sortWithinPartitions("_id", "_digest")
-    numbers = numbers.withColumn("_number", F.monotonically_increasing_id())
+    staged = staged.withColumn("digest", sha256(normal_text(F.col("text"))))
+    numbers = staged.where("id IS NOT NULL").select("id", "digest").distinct().repartitionByRange("id", "digest").sortWithinPartitions("id", "digest")
+    numbers = numbers.withColumn("number", F.monotonically_increasing_id())
     numbers.write.parquet(f"{work_dir}/numbers")
     numbers = spark.read.schema(numbers.schema).parquet(f"{work_dir}/numbers")
-    numbered = docs.select("*", *key).join(numbers, ["_id", "_digest"], "left").drop("_id", "_digest")
+    numbered = staged.join(numbers, ["id", "digest"], "left").select("row", "number")
     numbered.write.parquet(f"{work_dir}/docs")
-    numbered = spark.read.schema(numbered.schema).parquet(f"{work_dir}/docs")
-    return keep_rows(numbered, find(numbered, "_number"), "_number").select(docs.columns)
+    numbered = spark.read.schema(numbered.schema).parquet(f"{work_dir}/docs").withColumn("text", F.col("row").getField(text_col))
+    return keep_rows(numbered, find(numbered, "number"), "number").select("row.*")
 
 
 def exact_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:

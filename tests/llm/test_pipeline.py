@@ -1,5 +1,7 @@
 """Every stage of the corpus pipeline on real tables and on odd rows."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from gleaner.llm import quality
 
@@ -22,13 +24,14 @@ def test_odd_rows(spark, small_dir, monkeypatch):
     text = " ".join(f"word{i}" for i in range(60))
     # Made-up rows: nulls, repeats, copies, an empty text, a column named like the decision.
     rows = [(1, text, True), (1, text, True), (2, text.replace(" ", "\n"), True), (3, text + " more", None), (None, text, True), (5, None, True), (6, "", None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, kept boolean")
+    extra = ["meta.lang", "_id", "_score", "score", "id", "row", "number", "digest"]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept boolean").select("*", *[F.lit(c).alias(c) for c in extra])
     for (name, stage), want in zip(corpus_pipeline.STAGES, [None, [None, 1, 3, 5], [None, 1, 5, 6], None]):
         got = stage(spark, docs, small_dir)
         assert stage(spark, docs.limit(0), small_dir).count() == 0, name
         if want:
             assert sorted((r.doc_id for r in got.collect()), key=lambda i: i or 0) == want, name
-            assert got.columns == docs.columns
+            assert got.columns == docs.columns and got.where(" AND ".join(f"`{c}` = '{c}'" for c in extra)).count() == got.count()
         else:
             got.collect()
 
