@@ -2,6 +2,9 @@
 
 Each stage works on all documents that the one before kept. Its result is
 written as Parquet and read again, so a lost executor costs one stage at most.
+
+Whole texts are read, however long. Further columns of any name pass all stages but the
+last unchanged, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -9,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleaner.llm.exact_dedup import drop_copies, exact_copies
+from gleaner.llm.exact_dedup import drop_copies, exact_copies, whole_row
 from gleaner.llm.near_dedup import near_duplicates
 from gleaner.llm.packing import pack_sequences
 from gleaner.llm.quality import KEEP_SCORE, fit_document_quality, score_quality
@@ -20,8 +23,9 @@ from gleaner.session import run_dir
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from the labels in ``sf_dir``.
     Repeated rows, null ids and null texts are scored like any other row."""
-    scored = score_quality(docs, fit_document_quality(docs, sf_dir), score_col="_score")
-    return scored.where(F.col("_score") >= KEEP_SCORE).select(docs.columns)
+    model = fit_document_quality(docs, sf_dir)
+    scored = score_quality(docs.select(whole_row(docs), "text"), model, score_col="score")
+    return scored.where(F.col("score") >= KEEP_SCORE).select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
