@@ -5,13 +5,13 @@ tokens of their own, so text next to a mark never shares a token with it.
 Inside roles and texts, ``<|`` becomes ``<\\|`` (and ``<\\|`` becomes ``<\\\\|``,
 and so on), which can be undone and never forms a mark or another control token.
 
-Each stretch of a conversation is rendered whole and encoded once. The loss mask
+A conversation is rendered whole and encoded once. The loss mask
 comes from the token offsets: the spans of the assistant's texts are sorted, and
 a binary search finds the span that a token may fall into.
 
-Very long conversations are cut between turns: a range partitioning by
-conversation and turn deals them to several tasks, and since every turn begins
-with a mark, the parts encode to the same tokens as the whole.
+Only conversations of more than PART_CHARS characters are cut, between turns: a range
+partitioning by conversation and turn deals them to several tasks, and since every turn
+begins with a mark, the parts encode to the same tokens as the whole.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleaner.session import ship_package
+from gleaner.session import join_groups, run_dir, ship_package
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
@@ -104,46 +104,51 @@ def format_conversations(
     Turns are ordered by ``turn_col`` (nulls first), equal ones by role and
     text; repeated rows are turns of their own. A null role or text is empty.
     Rows with a null conversation id form one conversation. The parts of a
-    conversation follow each other by first_turn and part; most have one. An
+    conversation follow each other by first_turn and part; all but very long ones have one. An
     empty table gives no rows. Other columns are not read.
     """
     ship_package(rows.sparkSession)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part = 0
-        for batch in batches:
-            turns, size, done = [], 0, []
-            conversation = first = None
+        turns, size, part, conversation, first = [], 0, 0, None, None
+        frame = lambda done: pd.DataFrame(done, columns=["conv_id", "first_turn", "part", "formatted", "token_ids", "loss_mask"])
 
-            def close():
-                formatted, spans = render(turns)
-                done.append((conversation, first, part, formatted, *encode(formatted, spans, vocabulary_path)))
+        def written() -> tuple:
+            formatted, spans = render(turns)
+            return conversation, first, part, formatted, *encode(formatted, spans, vocabulary_path)
 
+        for batch in batches:
+            # The last conversation may go on in the next batch.
+            done = []
             for conv, turn, role, text in batch.itertuples(index=False, name=None):
                 conv, turn = (None if pd.isna(x) else int(x) for x in (conv, turn))
                 if turns and (conv != conversation or size >= PART_CHARS):
-                    close()
-                    part += 1
-                    turns, size = [], 0
+                    done.append(written())
+                    turns, size, part = [], 0, part + 1
                 if not turns:
                     conversation, first = conv, turn
                 turns.append((role, text))
                 size += len(text)
-            if turns:
-                close()
-                part += 1
-            yield pd.DataFrame(done, columns=["conv_id", "first_turn", "part", "formatted", "token_ids", "loss_mask"])
+            yield frame(done)
+        if turns:
+            yield frame([written()])
 
     turns = rows.select(
         F.col(f"`{conv_col}`").cast("long").alias("conv"),
         F.col(f"`{turn_col}`").cast("long").alias("turn"),
         *[F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")).alias(n) for c, n in ((role_col, "role"), (text_col, "text"))],
     )
-    return (
-        turns.repartitionByRange("conv", "turn")
-        .sortWithinPartitions("conv", "turn", "role", "text")
-        .mapInPandas(write, PARTS)
-    )
+    order = ["conv", "turn", "role", "text"]
+    sizes = turns.groupBy("conv").agg(F.sum(F.length("text")).alias("chars"))
+    path = f"{run_dir(rows.sparkSession, 'conversations')}/long"
+    sizes.where(F.col("chars") > PART_CHARS).select("conv").write.parquet(path)
+    long = rows.sparkSession.read.schema("conv long").parquet(path)
+    count = long.count()
+    if not count:
+        return turns.repartition("conv").sortWithinPartitions(*order).mapInPandas(write, PARTS)
+    whole, cut = (join_groups(turns, long, ["conv"], count, 16, how) for how in ("left_anti", "left_semi"))
+    whole = whole.repartition("conv").sortWithinPartitions(*order).mapInPandas(write, PARTS)
+    return whole.unionByName(cut.repartitionByRange("conv", "turn").sortWithinPartitions(*order).mapInPandas(write, PARTS))
 
 
 def learned_texts(token_ids, loss_mask, path: str) -> list[str]:

@@ -48,16 +48,23 @@ def test_whole_table(spark, sf_dir):
     rows = spark.read.parquet(f"{sf_dir}/conversations.parquet")
     got = chat.conversation_digests(chat.format_conversations(rows, PATH), PATH)
     want = plain([tuple(r) for r in rows.select("conv_id", "turn", "role", "text").collect()])
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        # Arrow batches end inside conversations and cut none.
+        assert chat.format_conversations(rows, PATH).count() == len(want)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert rows_of(got.drop("formatted_chars").collect()) == rows_of(want)
 
 
 def test_one_long_conversation_in_parts_and_odd_rows(spark, monkeypatch):
-    rows = [(1, i, ("user", "assistant")[i % 2], f"turn {i} " + "long " * (i % 90)) for i in range(3000)]  # made-up turns
+    rows = [(1, i, ("user", "assistant")[i % 2], f"turn {i} " + "long " * (i % 90)) for i in range(6000)]  # made-up turns
     rows += [(2, 0, "assistant", None), (2, 0, "assistant", None), (3, None, None, "x"), (3, 1, "assistant", ""), (None, 0, "user", "a")]
     rows += [(4, 0, "assistant", "w " * 600_000), (4, 1, "assistant", "after")]
     frame = spark.createDataFrame([(*r, 0) for r in rows], "conv_id long, turn int, role string, text string, part int")
     parts = chat.format_conversations(frame, PATH).cache()
     assert parts.where("conv_id = 1").count() > 1
+    assert parts.where("conv_id IS NULL OR conv_id IN (2, 3)").count() == 3
     got = chat.conversation_digests(parts, PATH).drop("formatted_chars").collect()
     assert rows_of(got) == rows_of(plain(rows))
     assert chat.conversation_digests(chat.format_conversations(frame.limit(0), PATH), PATH).count() == 0
