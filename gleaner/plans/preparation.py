@@ -184,8 +184,9 @@ def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     ignored = ["note", "tags", "origin", "device"]
     kept = obs.drop(*[c for c in ignored if c in obs.columns])
     kept = transform.where_all(kept, ["retry_count <= 3"])
-    kept = kept.withColumn("label", label_from_spellings("label", "anomalous", "normal"))
-    return transform.filter_labels(kept, "label", [POSITIVE, NEGATIVE])
+    # By its raw spellings, so that the filter reaches the Parquet scan.
+    kept = kept.where(F.col("label").isin("anomalous", "normal"))
+    return kept.withColumn("label", label_from_spellings("label", "anomalous", "normal"))
 
 
 def scan_query(spark: SparkSession, data_dir: str) -> DataFrame:
