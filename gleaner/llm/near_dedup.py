@@ -28,9 +28,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.llm.components import connected_components
+from gleaner.llm.key_filter import rows_with_likely_keys
 from gleaner.llm.shingles import shingle_set, signature
 from gleaner.llm.text import whole_text
-from gleaner.session import join_small, run_dir, ship_package
+from gleaner.session import BROADCAST_LIMIT_BYTES, join_small, run_dir, ship_package
 
 CHUNKS = 13
 CHUNK_SYMBOLS = 5
@@ -174,7 +175,11 @@ def find_links(clusters: DataFrame, nodes: DataFrame, docs: DataFrame, work_dir:
     sizes = spark.read.schema("component long, parts long").parquet(f"{work_dir}/cluster-sizes")
     clusters.join(sizes, "component").write.parquet(f"{work_dir}/members")
     members = spark.read.schema("component long, id long, parts long").parquet(f"{work_dir}/members")
-    texts = join_small(docs, members, "id", members.count(), 48)
+    count = members.count()
+    if count * 48 > BROADCAST_LIMIT_BYTES:
+        # Texts without a possible partner are left out before the shuffle.
+        docs = rows_with_likely_keys(docs, members, "id")
+    texts = join_small(docs, members, "id", count, 48)
     similar = joined_in_blocks(texts, "component", F.col("parts"), "text", lambda rows: similar_texts(rows, width, percent))
     return connected_components(similar, f"{work_dir}/links")
 

@@ -71,7 +71,9 @@ def test_one_large_group_with_members_that_do_not_all_match(spark, monkeypatch):
     assert rows_of(got.collect()) == rows_of(plain(rows, 2))
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_odd_rows(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(near_dedup, "BROADCAST_LIMIT_BYTES", broadcast_bytes)
     text = " ".join(map(str, range(40)))
     rows = [(4, text), (4, text), (9, text.upper() + " "), (None, text), (None, "alone here"), (5, None), (6, ""), (7, " \n"),
             (8, "One"), (3, "one"), (10, "z " * 50_000), (2, "z  z")]
