@@ -11,7 +11,7 @@ partitioning.
   rows, no join back.
 * ``hash_positions`` gives every row its rank by (h, id): bucket counts are
   prefix-summed in a small table and rows are ranked only within their
-  bucket; repeated ids are numbered per input partition.
+  bucket; ids repeated very often are numbered per input partition.
 * ``ordered_positions`` does the same for an arbitrary order via range
   partitioning.
 """
@@ -121,10 +121,14 @@ def flag_smallest(
 
 
 def hash_positions(
-    df: DataFrame, purpose: str, id_col: str, position: str = "position", seed: int = 42
+    df: DataFrame, purpose: str, id_col: str, position: str = "position", seed: int = 42, bucket_rows: int = 1_000_000
 ) -> DataFrame:
     """Add the 1-based rank of each row by (h(purpose, id), id).
 
+    Rows are shuffled once, by 65,536 hash buckets, and ranked within them.
+    Only if a bucket exceeds ``bucket_rows``, as it does when many rows share
+    one id, are the rows ranked by their keys instead, as follows.
+
     Distinct keys are counted (map-side combined, so a hot id is one row per
     partition before the shuffle), prefix-summed within 65,536 hash buckets,
     and each row finds its start by a join on its key. Copies of one id tie
@@ -137,6 +141,9 @@ def hash_positions(
     # the equi-join with the bucket offsets never drops them.
     h = F.coalesce(row_hash(purpose, F.col(id_col), seed), F.lit(-1).cast("bigint"))
     keyed = df.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), BUCKET_BITS))
+    fullest = keyed.groupBy("_b").count().agg(F.max("count")).first()[0] or 0
+    if fullest <= bucket_rows:
+        return _ranked(keyed, "_b", [F.col("_h"), F.col(id_col)], position, 1 << BUCKET_BITS).drop("_h", "_b")
     key = ["_b", "_h", id_col]
     largest = keyed.groupBy(*key).count().agg(F.max("count")).first()[0]
     if largest is not None and largest > 1:
