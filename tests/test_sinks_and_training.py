@@ -1,6 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from gleaner.operators import classifier, metrics
 from gleaner.operators.checks import TrainingTableError, enforce, training_table_checks
@@ -96,6 +97,32 @@ def test_saved_model_scores_the_same(spark, small_dir):
     assert before == after == again
 
 
+def test_training_rows_are_dealt_out_evenly(spark):
+    parallelism = spark.sparkContext.defaultParallelism
+    first = spark.range(0, 1000 * parallelism, 1, parallelism).where("id < 1000").selectExpr("id % 2 AS label")
+    with classifier.training_rows(first, "label") as data:
+        sizes = [r["count"] for r in data.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000
+    assert max(sizes) <= 2 * 1000 / parallelism + 10
+
+
+def test_forest_fitted_in_parts_is_one_classifier(spark, monkeypatch, tmp_path):
+    rows = spark.range(600).selectExpr("id", "id % 10 / 10D AS x", "id % 7 / 7D AS y", "int(id % 10 > 6) AS label", "1D AS alpha")
+    monkeypatch.setattr(classifier, "ROW_TREES_PER_CORE", 600 * 8 // spark.sparkContext.defaultParallelism)
+    model = classifier.train_forest(rows, ["x", "y"], num_trees=20)
+    forests = model.stages[1:]
+    assert [f.getNumTrees for f in forests] == [6, 7, 7]
+    saved = classifier.load_model(classifier.save_model(model, str(tmp_path / "model")))
+    scored = classifier.predict_proba(saved, rows)
+    assert scored.columns == [*rows.columns, "prob"]
+    got = {r.id: r.prob for r in scored.collect()}
+    raw = model.transform(rows).collect()
+    for r in raw:
+        votes = sum(r[f.getRawPredictionCol()][1] for f in forests)
+        assert got[r.id] == pytest.approx(votes / 20)
+    assert all((got[r.id] > 0.5) == (r.label == 1) for r in raw)
+
+
 def test_pnu_and_pu_splits_partition_the_rows(spark, small_dir):
     pnu = preparation.split_pnu(spark, small_dir).toPandas()
     labelled = pnu[pnu.label.isin([0, 1])]
