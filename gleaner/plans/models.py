@@ -114,25 +114,31 @@ def member_size_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = label_counts(rows).first()
     low, high = thresholds_from_counts(totals["positive"], totals["negative"])
     capped = cap_members(rows, assign_member(label, row_id, 5, shared_negatives=False), row_id, MEMBER_SIZES)
-    unlabeled = rows.where(label == UNLABELED)
+    cached: list[DataFrame] = []
 
-    def vote(size: int) -> tuple[int, DataFrame]:
+    def vote(size: int, unlabeled: DataFrame, keep: Sequence[str]) -> tuple[int, DataFrame]:
         stats = shard_moments(rows.select("label", capped[size].alias("member"), *POINT_FEATURES).where("member IS NOT NULL"), POINT_FEATURES, ["label", "member"])
         ensemble = gaussians_from_stats(stats, POINT_FEATURES, 5)
-        voted = votes(with_scores(unlabeled, ensemble, POINT_FEATURES), ensemble.k, low, high, largest_group=totals["unlabeled"])
-        return sum(s["n"] for s in stats), voted.select("point_id", "win_low", "win_high")
+        # Cut-offs and votes read the scores several times.
+        scored = with_scores(unlabeled, ensemble, POINT_FEATURES).select(*keep, *score_names(ensemble.k)).persist()
+        cached.append(scored)
+        return sum(s["n"] for s in stats), votes(scored, ensemble.k, low, high, largest_group=totals["unlabeled"])
 
-    whole = vote(0)[1].toDF("point_id", "all_low", "all_high").persist()
+    wins, same = [F.col("win_low"), F.col("win_high")], ["all_low", "all_high"]
+    out = []
     try:
-        out = []
+        used, whole = vote(0, rows.where(label == UNLABELED).select(*POINT_FEATURES).hint("rebalance"), POINT_FEATURES)
+        # Each row carries its votes of the run on all rows to the other runs.
+        whole = whole.select("*", *[win.alias(name) for win, name in zip(wins, same)])
         for size in MEMBER_SIZES:
-            used, voted = vote(size)
-            wins = [F.col("win_low"), F.col("win_high")]
-            counts = [*wins, *[win & F.col(same) for win, same in zip(wins, ("all_low", "all_high"))]]
-            found = voted.join(whole, "point_id").agg(*[F.count_if(c) for c in counts]).first()
-            out.append((size, used, *found))
+            n, voted = vote(size, whole.select(*POINT_FEATURES, *same), same) if size else (used, whole)
+            found = voted.agg(*[F.count_if(c) for c in [*wins, *[win & F.col(name) for win, name in zip(wins, same)]]]).first()
+            out.append((size, n, *found))
+            if size:
+                cached.pop().unpersist()
     finally:
-        whole.unpersist()
+        for frame in cached:
+            frame.unpersist()
     return spark.createDataFrame(
         out,
         "max_rows long, training_rows long, pseudo_positives long, pseudo_negatives long, same_positives long, same_negatives long",

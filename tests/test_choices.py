@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from gleaner.functions.features import feature_value
-from gleaner.operators import metrics
+from gleaner.operators import metrics, pseudolabel
 from gleaner.operators.sampling import smallest_k_bounds, within_bound
 from gleaner.plans import labeling, models, prepare, training
 from gleaner.plans.stages import PseudoLabeler
@@ -116,3 +116,16 @@ def test_labelling_as_a_pipeline_stage(spark, small_dir, tmp_path):
     for each in (model, PipelineModel.load(str(tmp_path / "model"))):
         got = each.transform(points).where("pseudo_label IS NOT NULL").select("point_id", "pseudo_label").collect()
         assert {tuple(r) for r in got} == want
+
+
+def test_member_sizes_are_fitted_and_scored_once_each(spark, small_dir, monkeypatch):
+    cached = []
+
+    def votes(scored, *args, **kwargs):
+        cached.append(scored.is_cached)
+        return pseudolabel.votes(scored, *args, **kwargs)
+
+    monkeypatch.setattr(models, "votes", votes)
+    whole = {r.max_rows: r for r in models.member_size_study_job(spark, small_dir).collect()}[0]
+    assert cached == [True] * len(models.MEMBER_SIZES)
+    assert (whole.same_positives, whole.same_negatives) == (whole.pseudo_positives, whole.pseudo_negatives)
