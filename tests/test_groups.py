@@ -54,6 +54,9 @@ def test_each_group_is_labelled_as_if_alone(spark):
     assert rows_of(got) == rows_of(want)
     assert {r.g for r in run.models.where("reason IS NULL").collect()} == {"x", None}
     assert labeling.group_parameters(run.models, ["g"], features).count() == 10
+    assert run.scores.is_cached
+    run.release()
+    assert not run.scores.is_cached
 
 
 def test_countries_with_their_own_models(spark, sf_dir):
