@@ -106,6 +106,12 @@ def test_training_rows_are_dealt_out_evenly(spark):
     assert max(sizes) <= 2 * 1000 / parallelism + 10
 
 
+def test_tables_of_many_small_files_are_trained_on_in_few_partitions(spark):
+    parallelism = spark.sparkContext.defaultParallelism
+    with classifier.training_rows(spark.range(0, 1000, 1, 5 * parallelism).selectExpr("id % 2 AS label"), "label") as data:
+        assert data.rdd.getNumPartitions() == parallelism
+
+
 def test_forest_fitted_in_parts_is_one_classifier(spark, monkeypatch, tmp_path):
     rows = spark.range(600).selectExpr("id", "id % 10 / 10D AS x", "id % 7 / 7D AS y", "int(id % 10 > 6) AS label", "1D AS alpha")
     monkeypatch.setattr(classifier, "ROW_TREES_PER_CORE", 600 * 8 // spark.sparkContext.defaultParallelism)
