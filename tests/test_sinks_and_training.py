@@ -129,6 +129,22 @@ def test_forest_fitted_in_parts_is_one_classifier(spark, monkeypatch, tmp_path):
     assert all((got[r.id] > 0.5) == (r.label == 1) for r in raw)
 
 
+def test_large_forests_score_one_after_the_other(spark, monkeypatch):
+    rows = spark.range(600).selectExpr("id", "id % 10 / 10D AS x", "id % 7 / 7D AS y", "int(id % 10 > 6) AS label", "1D AS alpha")
+    monkeypatch.setattr(classifier, "ROW_TREES_PER_CORE", 1)
+    model = classifier.train_forest(rows, ["x", "y"], num_trees=20)
+    assert [f.getNumTrees for f in model.stages[1:]] == [6, 7, 7]
+
+    def shuffles(scored):
+        return scored._jdf.queryExecution().optimizedPlan().toString().count("RebalancePartitions")
+
+    together = classifier.predict_proba(model, rows)
+    monkeypatch.setattr(classifier, "NODES_PER_TASK", 1)
+    apart = classifier.predict_proba(model, rows)
+    assert (shuffles(together), shuffles(apart)) == (0, 2)
+    assert sorted(together.collect()) == sorted(apart.collect())
+
+
 def test_pnu_and_pu_splits_partition_the_rows(spark, small_dir):
     pnu = preparation.split_pnu(spark, small_dir).toPandas()
     labelled = pnu[pnu.label.isin([0, 1])]
